@@ -146,3 +146,35 @@ def block_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     files = landed_files(spark, folder)
     decoded = B.decode_blocks(B.scan_raw_blocks(files))
     return B.audit(files, decoded)
+
+
+# ---------------------------------------------------------------- explorer pages
+
+def _explorer_blocks(spark: SparkSession, folder: str):
+    from ledgerlens.sources import explorer as X
+
+    parsed = X.parse_pages(read_landed(spark, folder, "explorer_json", "path", "body"))
+    return X, parsed, X.explode_blocks(parsed)
+
+
+def scan_json_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """One typed row per block of every undamaged explorer page."""
+    X, _, blocks = _explorer_blocks(spark, folder)
+    return X.blocks_table(blocks).select(
+        "block_hash", "height", "ts", "n_tx", "tx_rows", "fee", "size", "main_chain", "path"
+    ).dropDuplicates(["block_hash"])
+
+
+def explorer_json_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Write blocks, transactions, inputs, outputs and damaged-page tables; return outputs."""
+    X, parsed, blocks = _explorer_blocks(spark, folder)
+    out = run_folder(spark, "explorer_json_ingest")
+    blocks = blocks.checkpoint()
+    X.blocks_table(blocks).dropDuplicates(["block_hash"]).write.parquet(f"{out}/blocks")
+    X.transactions_table(blocks).dropDuplicates(["tx_hash"]).write.parquet(f"{out}/transactions")
+    X.inputs_table(blocks).dropDuplicates(["tx_hash", "input_index"]).write.parquet(f"{out}/inputs")
+    X.outputs_table(blocks).dropDuplicates(["tx_hash", "output_n"]).write.parquet(f"{out}/outputs")
+    X.damaged_pages(parsed).write.parquet(f"{out}/damaged_pages")
+    return spark.read.parquet(f"{out}/outputs").select(
+        "block_hash", "block_height", "tx_hash", "tx_time", "output_n", "value", "address",
+        "script", "spent")
