@@ -96,7 +96,7 @@ def rows_of(frame, columns):
 
     out = []
     for rec in frame[list(columns)].itertuples(index=False, name=None):
-        out.append(tuple(None if v is pd.NaT else _norm(v) for v in rec))
+        out.append(tuple(None if v is pd.NaT or v is pd.NA else _norm(v) for v in rec))
     return out
 
 
