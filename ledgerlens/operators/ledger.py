@@ -338,3 +338,27 @@ WHERE ((ts AT TIME ZONE 'UTC') >= TIMESTAMP '2024-03-10 00:00:00'
        AND (ts AT TIME ZONE 'UTC') < TIMESTAMP '2024-03-11 00:00:00')
    OR height BETWEEN 834100 AND 834199
 """
+
+# DuckDB statement of the hash lookup with the list used by the lookup job.
+SELECT_TRANSACTIONS_SQL = """
+SELECT tx_hash, any_value(block_height) AS block_height, any_value(block_hash) AS block_hash,
+       any_value(ts) AT TIME ZONE 'UTC' AS ts, any_value(version) AS version,
+       any_value(lock_time) AS lock_time, any_value(segwit) AS segwit,
+       min(landed_at) AT TIME ZONE 'UTC' AS landed_at
+FROM ledger_tx WHERE right(tx_hash, 1) = '0' GROUP BY tx_hash
+"""
+
+# DuckDB statement of the 20 widest transactions by flow rows.
+def _fanout_sql() -> str:
+    return f"""
+WITH flows AS ({FLOW_ATTRIBUTION_SQL}),
+per_tx AS (SELECT tx_hash, count(DISTINCT input_index) AS resolved_inputs,
+                  count(DISTINCT output_index) AS paid_outputs, count(*) AS flow_rows
+           FROM flows GROUP BY tx_hash)
+SELECT (row_number() OVER (ORDER BY flow_rows DESC, tx_hash))::INTEGER AS rank, tx_hash,
+       resolved_inputs, paid_outputs, flow_rows
+FROM per_tx ORDER BY flow_rows DESC, tx_hash LIMIT 20
+"""
+
+
+WIDE_TRANSACTION_FANOUT_SQL = _fanout_sql()

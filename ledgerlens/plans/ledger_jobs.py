@@ -96,15 +96,16 @@ def select_blocks(spark: SparkSession, folder: str) -> DataFrame:
 def select_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Look up landed transactions by a list of hashes.
 
-    The list used here is every landed hash ending in '0' plus a few that match nothing
-    (wrong case, padded, truncated); the lookup itself accepts any list as a DataFrame.
+    The list used here is every landed hash ending in '0', listed twice, plus spellings
+    that must match nothing (upper case, padded with a space) and a few absent values;
+    the lookup itself accepts any list as a DataFrame.
     """
     tx = read_landed(spark, folder, "ledger_tx")
     landed = tx.select("tx_hash").filter(F.col("tx_hash").endswith("0"))
-    absent = spark.createDataFrame(
-        [("NOT-A-HASH",), ("",), ("0" * 63,)], "tx_hash string")
-    probes = tx.select(F.upper("tx_hash").alias("tx_hash")).filter(F.col("tx_hash").rlike("[A-F]")).limit(3)
-    hashes = landed.unionByName(landed).unionByName(absent).unionByName(probes)
+    near_misses = landed.select(F.upper("tx_hash").alias("tx_hash")).unionByName(
+        landed.select(F.concat("tx_hash", F.lit(" ")).alias("tx_hash")))
+    absent = spark.createDataFrame([("NOT-A-HASH",), ("",), ("0" * 63,)], "tx_hash string")
+    hashes = landed.unionByName(landed).unionByName(near_misses).unionByName(absent)
     return ledger.select_transactions(tx, hashes)
 
 
@@ -217,3 +218,58 @@ def merge_hourly_features(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship hourly ledger summary, written as CSV with a header."""
     path = f"{run_folder(spark, 'merge_hourly_features')}/csv"
     return exports.export_and_reload_csv(hourly_features(spark, folder), path)
+
+
+# ---------------------------------------------------------------- exports
+
+def features_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the hourly feature table as CSV with a header and read it back."""
+    path = f"{run_folder(spark, 'features_csv_roundtrip')}/features"
+    exports.write_features_csv(hourly_features(spark, folder), path, mode="errorifexists")
+    return exports.read_features_csv(spark, path)
+
+
+def flows_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Export flows as headerless CSV in the original column order and read them back."""
+    path = f"{run_folder(spark, 'flows_csv_roundtrip')}/flows"
+    exports.write_flows_csv(flows_from_landing(spark, folder), path)
+    return exports.read_flows_csv(spark, path)
+
+
+# ---------------------------------------------------------------- approximations and checks
+
+def approx_hourly_distinct_payees(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerlens.operators import approx
+
+    tx = read_landed(spark, folder, "ledger_tx", "tx_hash", "ts")
+    outs = read_landed(spark, folder, "tx_outputs", "tx_hash", "address")
+    return approx.hourly_distinct_payees(tx, outs)
+
+
+def approx_tx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerlens.operators import approx
+
+    tx = read_landed(spark, folder, "ledger_tx", "tx_hash", "ts")
+    outs = read_landed(spark, folder, "tx_outputs", "tx_hash", "output_index", "value")
+    return approx.value_quantiles(ledger.transaction_values(tx, outs))
+
+
+def approx_heavy_receivers(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerlens.operators import approx
+
+    outs = read_landed(spark, folder, "tx_outputs", "tx_hash", "output_index", "address")
+    return approx.heavy_receivers(outs, 0.01)
+
+
+def validate_ledger_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed key breaking a landing rule, also written to a quarantine table."""
+    from ledgerlens.operators.quality import landing_violations
+
+    bad = landing_violations(
+        read_landed(spark, folder, "ledger_tx", "tx_hash", "block_hash", "block_height"),
+        read_landed(spark, folder, "tx_inputs", "tx_hash", "input_index", "prev_tx_hash"),
+        read_landed(spark, folder, "tx_outputs", "tx_hash", "output_index"),
+        read_landed(spark, folder, "chain_blocks", "block_hash", "height", "main_chain"))
+    path = f"{run_folder(spark, 'validate_ledger_landing')}/quarantine"
+    bad.write.partitionBy("table_name").parquet(path)
+    return spark.read.parquet(path).select("table_name", "tx_hash", "item_index", "rule", "copies")

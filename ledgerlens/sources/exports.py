@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 # Text spelling of timestamps in CSV exports (UTC session time zone).
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -58,3 +58,49 @@ def export_and_reload_csv(df: DataFrame, path: str, single_file: bool = False,
     """Write ``df`` as CSV with a header and return what was written, read back typed."""
     (write_single_csv if single_file else write_csv)(df, path, header=True, mode=mode)
     return read_csv(df.sparkSession, path, df.schema, header=True)
+
+
+# Column order and types of a headerless flow export.
+FLOW_CSV_SCHEMA = StructType([
+    StructField("payer", StringType()), StructField("payee", StringType()),
+    StructField("value", DoubleType()), StructField("tx_hash", StringType()),
+    StructField("time", StringType())])
+# Flow time spelling in exports (UTC).
+FLOW_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
+
+
+def write_flows_csv(flows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Headerless CSV of payer, payee, value, tx_hash, time, in that order."""
+    out = flows.select("payer", "payee", "value", "tx_hash",
+                       F.date_format("ts", FLOW_TIME_FORMAT).alias("time"))
+    out.write.mode(mode).option("header", False).csv(path)
+
+
+def read_flows_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a headerless flow export with the fixed flow schema."""
+    return read_csv(spark, path, FLOW_CSV_SCHEMA, header=False)
+
+
+# Types of the hourly feature export; the bucket is text such as 2024-03-05-07.
+FEATURES_CSV_SCHEMA = StructType([
+    StructField("bucket", StringType()), StructField("num_tx", LongType()),
+    StructField("mean_tx_value", DoubleType()), StructField("max_tx_value", LongType()),
+    StructField("min_tx_value", LongType()), StructField("mean_degree", DoubleType()),
+    StructField("new_addresses", LongType())])
+
+
+def write_features_csv(feats: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """CSV with a header of the hourly feature table, bucket spelled yyyy-MM-dd-HH."""
+    from ledgerlens.functions.buckets import bucket_text
+
+    out = feats.withColumn("bucket", bucket_text("bucket", "hour"))
+    out.select(*FEATURES_CSV_SCHEMA.fieldNames()).write.mode(mode).option("header", True).csv(path)
+
+
+def read_features_csv(spark: SparkSession, path: str) -> DataFrame:
+    return read_csv(spark, path, FEATURES_CSV_SCHEMA, header=True)
+
+
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Any feature or training export with a header, types inferred (exploration only)."""
+    return spark.read.option("header", True).option("inferSchema", True).csv(path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duckdb_frame
-from ledgerlens.operators import features, graph, ledger
+from ledgerlens.operators import features, graph, ledger, quality
 from ledgerlens.plans import ledger_jobs as jobs
 
 CASES = [
@@ -33,6 +33,9 @@ CASES = [
     (jobs.hourly_transaction_features, features.HOURLY_TRANSACTION_FEATURES_SQL),
     (jobs.minute_transaction_features, features.MINUTE_TRANSACTION_FEATURES_SQL),
     (jobs.merge_hourly_features, features.MERGE_HOURLY_FEATURES_SQL),
+    (jobs.select_transactions, ledger.SELECT_TRANSACTIONS_SQL),
+    (jobs.wide_transaction_fanout, ledger.WIDE_TRANSACTION_FANOUT_SQL),
+    (jobs.validate_ledger_landing, quality.VALIDATE_LEDGER_LANDING_SQL),
 ]
 
 
