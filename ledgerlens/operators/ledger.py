@@ -7,7 +7,7 @@ output once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.sources.landing import distinct_inputs, distinct_outputs
@@ -27,25 +27,32 @@ def is_coinbase(prev_tx_hash: Column, prev_output_index: Column) -> Column:
 
 
 def _spent_outputs(outputs: DataFrame) -> DataFrame:
-    """Outputs keyed the way an input points at them."""
+    """Outputs keyed the way an input points at them (plain renames, so the outputs'
+    partitioning by (tx_hash, output_index) carries over to the join key)."""
     return outputs.select(
         F.col("tx_hash").alias("prev_tx_hash"),
-        F.col("output_index").cast("long").alias("prev_output_index"),
+        F.col("output_index").alias("prev_index"),
         F.col("value").alias("in_value"),
         F.col("address").alias("payer"),
     )
 
 
+def _input_key(inputs: DataFrame) -> DataFrame:
+    """Adds prev_index, the spent index as an int like output_index (null above 2^31 - 1,
+    as for a coinbase, which then matches nothing)."""
+    return inputs.withColumn("prev_index", F.col("prev_output_index").try_cast("int"))
+
+
 def resolve_inputs(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     """Give each input the value and address of the output it spends (inner join).
 
     Coinbase inputs and inputs whose spent output is not loaded drop out. Inputs and outputs
     are deduplicated on their keys first.
     """
-    ins = distinct_inputs(inputs).select(
-        "tx_hash", "input_index", "prev_tx_hash", "prev_output_index", "ts")
+    ins = _input_key(distinct_inputs(inputs).select(
+        "tx_hash", "input_index", "prev_tx_hash", "prev_output_index", "ts"))
     spent = _spent_outputs(distinct_outputs(outputs))
-    return ins.join(spent, ["prev_tx_hash", "prev_output_index"], "inner").select(
+    return ins.join(spent, ["prev_tx_hash", "prev_index"], "inner").select(
         "tx_hash", "input_index", "prev_tx_hash", "prev_output_index",
         F.col("in_value").alias("value"), F.col("payer").alias("address"), "ts")
 
@@ -53,13 +60,18 @@ def resolve_inputs(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
 def classify_inputs(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     """Every distinct input with its resolution: in_value and payer are null when unresolved.
 
-    Adds ``coinbase`` and ``resolved`` flags. The join is a left join on the spent output's
-    key, which is unique, so the row count equals the distinct input count.
+    Adds ``coinbase`` and ``resolved`` flags. Inputs are shuffled once, by the key of the
+    output they spend: the dedup (copies share that key) and the left join both run in
+    that partitioning, and the deduplicated outputs arrive partitioned by the same key, so
+    the join adds no shuffle of its own. The spent key is unique, so the row count equals
+    the distinct input count.
     """
-    ins = distinct_inputs(inputs).select(
-        "tx_hash", "input_index", "prev_tx_hash", "prev_output_index", "ts")
+    ins = (_input_key(inputs.select("tx_hash", "input_index", "prev_tx_hash",
+                                    "prev_output_index", "ts"))
+           .repartition("prev_tx_hash", "prev_index")
+           .dropDuplicates(["prev_tx_hash", "prev_index", "tx_hash", "input_index"]))
     spent = _spent_outputs(distinct_outputs(outputs))
-    return (ins.join(spent, ["prev_tx_hash", "prev_output_index"], "left")
+    return (ins.join(spent, ["prev_tx_hash", "prev_index"], "left").drop("prev_index")
             .withColumn("coinbase", is_coinbase(F.col("prev_tx_hash"), F.col("prev_output_index")))
             .withColumn("resolved", F.col("in_value").isNotNull()))
 
@@ -89,46 +101,63 @@ def attribute_flows(transactions: DataFrame, inputs: DataFrame, outputs: DataFra
     output sum to its value, so no fee is attributed. inputs_complete tells whether every
     input of the transaction resolved.
 
-    A transaction yields (resolved inputs) x (paid outputs) rows. To keep one huge transaction
-    from landing in a single task, its inputs are dealt round-robin into ``slices`` groups and
-    its outputs are copied once per slice; the join key is (tx_hash, slice). Ordinary
-    transactions have one slice, so nothing is copied for them.
+    Plan: inputs, paid outputs and transaction rows are stacked into one relation and
+    shuffled once by tx_hash; window aggregates over tx_hash give every row its
+    transaction's counts, S and ts. Both sides of the pairing are filters of that one
+    windowed relation and read the same columns of it, so they share its shuffle.
+
+    A transaction yields (resolved inputs) x (paid outputs) rows. The pairing joins on
+    (tx_hash, slice): a transaction wider than ``flow_rows_per_slice`` rows deals its
+    inputs round-robin into slices and copies its outputs once per slice, so no task
+    produces more than about ``flow_rows_per_slice`` rows of one transaction; every other
+    transaction has one slice and nothing is copied.
     """
-    tx = transactions.select("tx_hash", "ts").dropDuplicates(["tx_hash"])
     outs = distinct_outputs(outputs.select("tx_hash", "output_index", "value", "address"))
     classified = classify_inputs(inputs, outputs)
-
-    in_stats = classified.groupBy("tx_hash").agg(
-        F.count(F.lit(1)).alias("n_inputs"),
-        F.count("in_value").alias("n_resolved"),
-        F.sum("in_value").alias("s"),
-    )
-    paid = outs.filter(F.col("value") != 0)
-    out_stats = paid.groupBy("tx_hash").agg(F.count(F.lit(1)).alias("n_paid"))
-
-    pairs = F.col("n_resolved") * F.col("n_paid")
-    frame = (tx.join(in_stats, "tx_hash").join(out_stats, "tx_hash")
-             .filter((F.col("n_resolved") > 0) & (F.col("s") > 0))
-             .select("tx_hash", "ts", "s",
-                     (F.col("n_inputs") == F.col("n_resolved")).alias("inputs_complete"),
-                     F.least(F.col("n_resolved"),
-                             F.greatest(F.lit(1), F.ceil(pairs / F.lit(flow_rows_per_slice))))
-                     .cast("int").alias("slices")))
-
-    payers = (classified.filter(F.col("resolved"))
-              .select("tx_hash", "input_index", "in_value", "payer")
-              .join(frame, "tx_hash")
-              .withColumn("slice", F.pmod(F.col("input_index"), F.col("slices"))))
-    payees = (paid.join(frame.select("tx_hash", "slices"), "tx_hash")
-              .select("tx_hash", F.col("output_index"), F.col("value").alias("out_value"),
-                      F.col("address").alias("payee"),
-                      F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")))
-
+    no_ts = F.lit(None).cast("timestamp")
+    stacked = (
+        classified.select("tx_hash", F.lit("in").alias("side"), F.col("input_index").alias("idx"),
+                          F.col("in_value").alias("amount"), F.col("payer").alias("addr"), no_ts.alias("ts"))
+        .unionByName(outs.filter(F.col("value") != 0).select(
+            "tx_hash", F.lit("out").alias("side"), F.col("output_index").alias("idx"),
+            F.col("value").alias("amount"), F.col("address").alias("addr"), no_ts.alias("ts")))
+        .unionByName(transactions.select(
+            "tx_hash", F.lit("tx").alias("side"), F.lit(None).cast("int").alias("idx"),
+            F.lit(None).cast("long").alias("amount"), F.lit(None).cast("string").alias("addr"),
+            "ts")))
+    per_tx = Window.partitionBy("tx_hash")
+    is_in, is_out = F.col("side") == "in", F.col("side") == "out"
+    resolved_in = is_in & F.col("amount").isNotNull()
+    n_resolved = F.count_if(resolved_in).over(per_tx)
+    n_paid = F.count_if(is_out).over(per_tx)
+    windowed = stacked.select(
+        "tx_hash", "side", "idx", "amount", "addr",
+        F.max("ts").over(per_tx).alias("tx_ts"),
+        F.sum(F.when(resolved_in, F.col("amount"))).over(per_tx).alias("s"),
+        (F.count_if(is_in).over(per_tx) == n_resolved).alias("complete"),
+        F.least(n_resolved, F.greatest(F.lit(1), F.ceil(n_resolved * n_paid / F.lit(flow_rows_per_slice))))
+        .cast("int").alias("slices"),
+        (F.count_if(F.col("side") == "tx").over(per_tx) > 0).alias("landed"))
+    live = windowed.filter(F.col("landed") & (F.col("s") > 0))
+    shared = ["tx_ts", "s", "complete"]
+    payers = live.filter(is_in & F.col("amount").isNotNull()).select(
+        "tx_hash", F.pmod(F.col("idx"), F.col("slices")).alias("slice"),
+        F.col("idx").alias("input_index"), F.col("amount").alias("in_value"),
+        F.col("addr").alias("payer"), *shared)
+    payees = live.filter(is_out).select(
+        "tx_hash", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
+        F.col("idx").alias("output_index"), F.col("amount").alias("out_value"),
+        F.col("addr").alias("payee"), *[F.col(c).alias(f"{c}_out") for c in shared])
+    pairs = payers.join(payees, ["tx_hash", "slice"])
+    # Both sides carry the same transaction columns (equal by construction); reading them
+    # from both keeps the two filters on one windowed plan.
+    s_col = F.coalesce(F.col("s"), F.col("s_out"))
     value = (F.col("in_value").cast("double") * F.col("out_value").cast("double")
-             / F.col("s").cast("double"))
-    return payers.join(payees, ["tx_hash", "slice"]).select(
-        "tx_hash", "input_index", "output_index", "payer", "payee",
-        value.alias("value"), "ts", "inputs_complete")
+             / s_col.cast("double"))
+    return pairs.select(
+        "tx_hash", "input_index", "output_index", "payer", "payee", value.alias("value"),
+        F.coalesce("tx_ts", "tx_ts_out").alias("ts"),
+        (F.col("complete") & F.col("complete_out")).alias("inputs_complete"))
 
 
 def transaction_fees(transactions: DataFrame, inputs: DataFrame, outputs: DataFrame) -> DataFrame:

@@ -106,7 +106,7 @@ def _grid(estimator, spec: ModelSpec):
     return builder.build()
 
 
-def tune_model(train: DataFrame, spec: ModelSpec, feature_cols, parallelism: int = 4):
+def tune_model(train: DataFrame, spec: ModelSpec, feature_cols, parallelism: int = 8):
     """TrainValidationSplit on a seeded 80/20 split by RMSE; the winner is refitted on all rows.
 
     Returns (fitted PipelineModel, best parameter text).
