@@ -85,3 +85,32 @@ FROM ({HOURLY_TRANSACTION_FEATURES_SQL}) t JOIN ({HOURLY_ADDRESS_FEATURES_SQL})
 
 # DuckDB statement of the merged hourly feature table.
 MERGE_HOURLY_FEATURES_SQL = _merge_sql()
+
+
+def fee_stats(fees: DataFrame, unit: str = "hour", accuracy: int = 10_000) -> DataFrame:
+    """Per bucket of fully resolved transactions: count, exact mean, min, max and an
+    approximate median fee (rank error at most n / accuracy)."""
+    return (fees.groupBy(bucket("ts", unit).alias("bucket"))
+            .agg(F.count(F.lit(1)).alias("num_tx"), exact_mean("fee").alias("mean_fee"),
+                 F.min("fee").alias("min_fee"), F.max("fee").alias("max_fee"),
+                 F.percentile_approx("fee", 0.5, accuracy).alias("p50_fee")))
+
+
+def inflow_to(edges: DataFrame, receivers: DataFrame, max_receivers: int) -> DataFrame:
+    """Per bucket: flow value and edges paid to ``receivers`` (column address), and the
+    bucket's total flow value.
+
+    The receiver list is broadcast only under a stated bound: the caller passes the most
+    rows it can hold (for a share threshold t that is 1 / t), and the bound is checked.
+    """
+    n = receivers.count()
+    if n > max_receivers:
+        raise ValueError(f"{n} receivers exceed the stated bound of {max_receivers}")
+    marked = edges.join(F.broadcast(receivers.select(F.col("address").alias("dst"))
+                                    .withColumn("heavy", F.lit(True))), "dst", "left")
+    heavy = F.coalesce(F.col("heavy"), F.lit(False))
+    return (marked.groupBy("bucket").agg(
+        F.sum(F.when(heavy, F.col("value")).otherwise(0.0)).alias("inflow_value"),
+        F.count_if(heavy).alias("inflow_edges"),
+        F.sum("value").alias("total_value"))
+        .withColumn("inflow_share", F.col("inflow_value") / F.col("total_value")))

@@ -273,3 +273,25 @@ def validate_ledger_landing(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{run_folder(spark, 'validate_ledger_landing')}/quarantine"
     bad.write.partitionBy("table_name").parquet(path)
     return spark.read.parquet(path).select("table_name", "tx_hash", "item_index", "rule", "copies")
+
+
+# ---------------------------------------------------------------- chain features for models
+
+# Share of all addressed outputs that makes an address a heavy receiver.
+HEAVY_SHARE = 0.01
+
+
+def hourly_fee_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC hour: fee statistics of the fully resolved transactions."""
+    tx, ins, outs = landed_ledger(spark, folder)
+    return features.fee_stats(ledger.transaction_fees(tx, ins, outs))
+
+
+def exchange_inflow_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC hour: flow value received by heavy receivers (at least 1% of outputs)."""
+    from ledgerlens.operators import approx
+
+    heavy = approx.heavy_receivers(
+        read_landed(spark, folder, "tx_outputs", "tx_hash", "output_index", "address"), HEAVY_SHARE)
+    return features.inflow_to(edges_from_landing(spark, folder), heavy,
+                              max_receivers=int(1 / HEAVY_SHARE))

@@ -9,7 +9,7 @@ import pandas as pd
 from conftest import duckdb_frame
 from ledgerlens.operators import graph
 from ledgerlens.operators.components import connected_components
-from ledgerlens.operators.ledger import FLOW_ATTRIBUTION_SQL
+from ledgerlens.operators.ledger import FLOW_ATTRIBUTION_SQL, TRANSACTION_FEES_SQL
 from ledgerlens.plans import ledger_jobs as jobs
 
 
@@ -121,3 +121,32 @@ def test_degree_sums(spark, data_root):
     assert graph.in_degrees(edges).groupBy().sum("in_degree").first()[0] == n_edges
     assert (graph.new_addresses(edges).groupBy().sum("new_addresses").first()[0]
             == graph.address_vertices(edges).count())
+
+
+def test_fee_features_and_inflow(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    fees = jobs.hourly_fee_features(spark, folder).toPandas()
+    exact = duckdb_frame(folder, """
+WITH f AS (""" + TRANSACTION_FEES_SQL + """)
+SELECT date_trunc('hour', ts) AS bucket, count(*) AS n, avg(fee) AS mean_fee, min(fee) AS lo, max(fee) AS hi
+FROM f GROUP BY 1""")
+    both = fees.merge(exact, on="bucket")
+    assert len(both) == len(fees) == len(exact)
+    assert (both.num_tx == both.n).all() and (both.min_fee == both.lo).all()
+    assert ((both.mean_fee_x - both.mean_fee_y).abs() <= 1e-6 * both.mean_fee_y.abs().clip(lower=1)).all()
+    assert ((both.p50_fee >= both.lo) & (both.p50_fee <= both.hi)).all()
+
+    inflow = jobs.exchange_inflow_hourly(spark, folder).toPandas()
+    assert ((inflow.inflow_value <= inflow.total_value + 1e-6) & (inflow.inflow_value >= 0)).all()
+    assert inflow.inflow_edges.sum() > 0
+
+
+def test_pipeline_writes_and_matches_jobs(spark, data_root, tmp_path):
+    from ledgerlens.plans.pipeline import run_ledger_pipeline
+    from ledgerlens.sources.exports import read_csv
+
+    folder = str(data_root / "odd")
+    paths = run_ledger_pipeline(spark, folder, str(tmp_path / "out"))
+    direct = jobs.hourly_features(spark, folder)
+    written = read_csv(spark, paths["hourly_features"], direct.schema)
+    assert written.exceptAll(direct).count() == 0 and direct.exceptAll(written).count() == 0
