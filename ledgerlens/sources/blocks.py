@@ -98,10 +98,11 @@ def scan_raw_blocks(files: DataFrame) -> DataFrame:
 
 
 def _decode_batches(batches):
+    """Decode each block of each incoming Arrow batch; one output batch per block, so a
+    task holds one decoded block at a time however many blocks its input batch carries."""
     names = [f.name for f in DECODED_SCHEMA.fields]
-    arrow_schema = None
+    arrow_schema = _arrow_schema()
     for batch in batches:
-        rows = []
         for path, height, raw in zip(batch.column("path").to_pylist(),
                                      batch.column("height").to_pylist(),
                                      batch.column("raw").to_pylist()):
@@ -111,14 +112,10 @@ def _decode_batches(batches):
                 row["error"] = "non-hex text"
             else:
                 try:
-                    block = decode_block(raw)
-                    row.update(block)
+                    row.update(decode_block(raw))
                 except MalformedBlock as exc:
                     row["error"] = str(exc)
-            rows.append(row)
-        if arrow_schema is None:
-            arrow_schema = _arrow_schema()
-        yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
+            yield pa.RecordBatch.from_pylist([row], schema=arrow_schema)
 
 
 def _arrow_schema() -> pa.Schema:
