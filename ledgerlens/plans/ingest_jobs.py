@@ -70,7 +70,7 @@ def ingest_archive(files: DataFrame, out_dir: str) -> str:
     }
     for name, df in tables.items():
         (with_day(df).withColumn("ingest_run", F.lit(run_id))
-         .repartition("day").write.mode("append").partitionBy("day")
+         .repartitionByRange("day", "tx_hash").write.mode("append").partitionBy("day")
          .parquet(f"{out_dir}/{name}"))
     B.quarantine(decoded).withColumn("ingest_run", F.lit(run_id)).write.mode("append").parquet(
         f"{out_dir}/quarantine")

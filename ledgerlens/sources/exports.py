@@ -38,13 +38,17 @@ def with_day(df: DataFrame, ts: str = "ts") -> DataFrame:
     return df.withColumn("day", F.to_date(F.col(ts)))
 
 
-def write_by_day(df: DataFrame, path: str, ts: str = "ts", mode: str = "errorifexists") -> None:
+def write_by_day(df: DataFrame, path: str, ts: str = "ts", mode: str = "errorifexists",
+                 key: str = "tx_hash") -> None:
     """Write Parquet partitioned by the UTC day of ``ts``, so day filters prune files.
 
-    Rows are clustered by day before writing, so each task writes a few day folders instead
-    of one small file per day it happens to hold.
+    Rows are range-partitioned on (day, key) first: each task writes one contiguous slice
+    of one or two days, so files are few and large, and a busy day is spread over as many
+    tasks as its size needs instead of landing in one.
     """
-    (with_day(df, ts).repartition("day").write.mode(mode)
+    dated = with_day(df, ts)
+    order = ["day", key] if key in df.columns else ["day"]
+    (dated.repartitionByRange(*order).write.mode(mode)
      .partitionBy("day").parquet(path))
 
 
