@@ -2,10 +2,11 @@
 
 Pages come in two key spellings: lower-case keys ("prev_block") and keys with a capital
 first letter ("Prev_block"); only "blocks" and "type" are always lower case. The built-in
-JSON parser matches keys by exact case, so each page is parsed with the schema of its
-spelling and the result is cast to one shape. Unknown keys are ignored. A body
-that is not one complete JSON document is a damaged page: it yields no rows and is
-reported by path.
+JSON parser matches keys by exact case, so a page holding any capitalised key first has
+the first letter of every key lowered (one regular-expression pass per capital letter,
+JVM-side; a JSON string followed by a colon is always a key), then every page is parsed
+once with one schema. Unknown keys are ignored. A body that is not one complete JSON
+document is a damaged page: it yields no rows and is reported by path.
 """
 
 from __future__ import annotations
@@ -21,21 +22,13 @@ from pyspark.sql.types import (
     StructType,
 )
 
-# Keys that never change spelling.
-FIXED_KEYS = {"blocks", "type"}
-# A key of this shape means the page uses capitalised keys.
-CAPITALISED_KEY = r'"(Hash|Ver|Height|Time|Tx|Prev_block)"\s*:'
+# A key whose first letter is a capital.
+CAPITALISED_KEY = r'"[A-Z][A-Za-z0-9_]*"\s*:'
 
 
-def _spell(name: str, capitalised: bool) -> str:
-    if not capitalised or name in FIXED_KEYS:
-        return name
-    return name[:1].upper() + name[1:]
-
-
-def _schema(capitalised: bool) -> StructType:
+def _schema() -> StructType:
     def struct(fields):
-        return StructType([StructField(_spell(n, capitalised), t) for n, t in fields])
+        return StructType([StructField(n, t) for n, t in fields])
 
     output = struct([("type", LongType()), ("spent", BooleanType()), ("value", LongType()),
                      ("n", LongType()), ("tx_index", LongType()), ("script", StringType()),
@@ -57,27 +50,29 @@ def _schema(capitalised: bool) -> StructType:
     return StructType([StructField("blocks", ArrayType(block))])
 
 
-# The same document shape under both spellings; fields line up by position.
-PAGE = _schema(False)
-PAGE_CAPITALISED = _schema(True)
+# The page document under lower-case keys.
+PAGE = _schema()
 
 
 def field(struct: Column, name: str) -> Column:
     return struct[name]
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """(path, page, damaged): the parsed document under lower-case names, and whether the
-    body is not one valid JSON document.
+def lower_key_initials(body: Column) -> Column:
+    """The JSON text with the first letter of every key in lower case."""
+    out = body
+    for upper in "ABCDEFGHIJKLMNOPQRSTUVWXYZ":
+        out = F.regexp_replace(out, f'"{upper}([A-Za-z0-9_]*)"(\\s*):', f'"{upper.lower()}$1"$2:')
+    return out
 
-    A page is parsed once, with the schema of its own spelling; a capitalised page's struct
-    is cast by position to the lower-case names, so everything downstream sees one shape.
-    """
-    capitalised = F.col("body").rlike(CAPITALISED_KEY)
-    page = (F.when(capitalised, F.from_json("body", PAGE_CAPITALISED).cast(PAGE))
-            .otherwise(F.from_json("body", PAGE)))
-    return pages.select("path", page.alias("page"),
-                        F.try_parse_json("body").isNull().alias("damaged"))
+
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """(path, page, damaged): the parsed document under lower-case keys, and whether the
+    body is not one valid JSON document."""
+    body = F.col("body")
+    text = F.when(body.rlike(CAPITALISED_KEY), lower_key_initials(body)).otherwise(body)
+    return pages.select("path", F.from_json(text, PAGE).alias("page"),
+                        F.try_parse_json(body).isNull().alias("damaged"))
 
 
 def damaged_pages(parsed: DataFrame) -> DataFrame:
@@ -154,3 +149,39 @@ def read_pages(spark, glob: str) -> DataFrame:
     """(path, body) for every landed page file matching ``glob``."""
     return (spark.read.option("wholetext", True).text(glob)
             .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")))
+
+
+# DuckDB statement of the per-block scan of explorer pages, both key spellings.
+SCAN_JSON_BLOCKS_SQL = """
+WITH pages AS (SELECT path, body FROM explorer_json WHERE json_valid(body)),
+b AS (SELECT path, unnest(from_json(json_extract(body, '$.blocks'), '["JSON"]')) AS blk FROM pages)
+SELECT coalesce(blk->>'hash', blk->>'Hash') AS block_hash,
+       coalesce(blk->>'height', blk->>'Height')::BIGINT AS height,
+       to_timestamp(coalesce(blk->>'time', blk->>'Time')::BIGINT) AT TIME ZONE 'UTC' AS ts,
+       coalesce(blk->>'n_tx', blk->>'N_tx')::BIGINT AS n_tx,
+       json_array_length(coalesce(blk->'tx', blk->'Tx'))::INTEGER AS tx_rows,
+       coalesce(blk->>'fee', blk->>'Fee')::BIGINT AS fee,
+       coalesce(blk->>'size', blk->>'Size')::BIGINT AS size,
+       coalesce(blk->>'main_chain', blk->>'Main_chain')::BOOLEAN AS main_chain,
+       path
+FROM b
+"""
+
+# DuckDB statement of the output rows of explorer pages, both key spellings.
+EXPLORER_OUTPUTS_SQL = """
+WITH pages AS (SELECT path, body FROM explorer_json WHERE json_valid(body)),
+b AS (SELECT unnest(from_json(json_extract(body, '$.blocks'), '["JSON"]')) AS blk FROM pages),
+t AS (SELECT coalesce(blk->>'hash', blk->>'Hash') AS block_hash,
+             coalesce(blk->>'height', blk->>'Height')::BIGINT AS block_height,
+             unnest(from_json(coalesce(blk->'tx', blk->'Tx'), '["JSON"]')) AS tx FROM b),
+o AS (SELECT block_hash, block_height, coalesce(tx->>'hash', tx->>'Hash') AS tx_hash,
+             to_timestamp(coalesce(tx->>'time', tx->>'Time')::BIGINT) AT TIME ZONE 'UTC' AS tx_time,
+             unnest(from_json(coalesce(tx->'out', tx->'Out'), '["JSON"]')) AS out FROM t)
+SELECT DISTINCT block_hash, block_height, tx_hash, tx_time,
+       coalesce(out->>'n', out->>'N')::BIGINT AS output_n,
+       coalesce(out->>'value', out->>'Value')::BIGINT AS value,
+       coalesce(out->>'addr', out->>'Addr') AS address,
+       coalesce(out->>'script', out->>'Script') AS script,
+       coalesce(out->>'spent', out->>'Spent')::BOOLEAN AS spent
+FROM o
+"""

@@ -52,14 +52,27 @@ def test_both_spellings_and_damage(spark):
                          "Tx": [{"Hash": "t2", "Time": 60, "Out": [
                              {"type": 0, "N": 1, "Value": 8, "Script": "00", "Spent": True,
                               "Addr": "a"}]}]}]}
+    mixed = {"blocks": [{"hash": "h3", "Height": 7, "time": 0, "N_tx": 0, "tx": [
+        {"Hash": "t3", "time": 60, "Out": [{"type": 0, "n": 2, "Value": 9, "spent": False}]}]}]}
     pages = spark.createDataFrame(
         [("p1", json.dumps(lower, indent=2)), ("p2", json.dumps(upper, indent=2)),
-         ("p3", json.dumps(lower)[:-5])], "path string, body string")
+         ("p3", json.dumps(lower)[:-5]), ("p4", json.dumps(mixed))], "path string, body string")
     parsed = X.parse_pages(pages)
     blocks = {r["block_hash"]: (r["height"], r["tx_rows"], r["main_chain"])
               for r in X.blocks_table(X.explode_blocks(parsed)).collect()}
-    assert blocks == {"h1": (5, 1, True), "h2": (6, 1, False)}
+    assert blocks == {"h1": (5, 1, True), "h2": (6, 1, False), "h3": (7, 1, None)}
     outs = {(r["tx_hash"], r["output_n"], r["value"], r["address"])
             for r in X.outputs_table(X.explode_blocks(parsed)).collect()}
-    assert outs == {("t1", 0, 7, None), ("t2", 1, 8, "a")}
+    assert outs == {("t1", 0, 7, None), ("t2", 1, 8, "a"), ("t3", 2, 9, None)}
     assert [r["path"] for r in X.damaged_pages(parsed).collect()] == ["p3"]
+
+
+def test_jobs_match_sql(spark, data_root):
+    from conftest import assert_same_rows, duckdb_frame
+
+    for scale in ("sf0.01", "odd"):
+        folder = str(data_root / scale)
+        assert_same_rows(ingest_jobs.scan_json_blocks(spark, folder),
+                         duckdb_frame(folder, X.SCAN_JSON_BLOCKS_SQL))
+        assert_same_rows(ingest_jobs.explorer_json_ingest(spark, folder),
+                         duckdb_frame(folder, X.EXPLORER_OUTPUTS_SQL))
