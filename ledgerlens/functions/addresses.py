@@ -93,6 +93,7 @@ def encode_payload(kind: str, payload: bytes) -> str:
 
 @pandas_udf(StringType())
 def encode_payload_udf(kind: pd.Series, payload: pd.Series) -> pd.Series:
+    """Arrow-batched encode_payload over (kind, payload) columns."""
     return pd.Series([None if k is None or p is None or k == "other" else encode_payload(k, bytes(p))
                       for k, p in zip(kind, payload)], dtype=object)
 

@@ -20,6 +20,7 @@ class MalformedBlock(ValueError):
 
 
 def double_sha256(data: bytes) -> bytes:
+    """SHA-256 applied twice."""
     return hashlib.sha256(hashlib.sha256(data).digest()).digest()
 
 

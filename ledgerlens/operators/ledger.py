@@ -22,6 +22,7 @@ DEFAULT_FLOW_ROWS_PER_SLICE = 200_000
 
 
 def is_coinbase(prev_tx_hash: Column, prev_output_index: Column) -> Column:
+    """True for the coinbase marker (64 zeros, index 2^32 - 1)."""
     return (prev_tx_hash == F.lit(COINBASE_PREV_HASH)) & (
         prev_output_index == F.lit(COINBASE_PREV_INDEX))
 

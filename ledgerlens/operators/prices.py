@@ -43,10 +43,12 @@ def number_rows(df: DataFrame, newest_first: bool = False) -> DataFrame:
 
 
 def drop_unlabelled(labelled: DataFrame) -> DataFrame:
+    """Rows that have a next close."""
     return labelled.filter(F.col("future_price").isNotNull())
 
 
 def fill_unlabelled(labelled: DataFrame, value: float) -> DataFrame:
+    """The missing next close replaced by ``value``."""
     return labelled.fillna(float(value), subset=["future_price"])
 
 
@@ -123,6 +125,7 @@ def missing_value_counts(df: DataFrame) -> DataFrame:
 
 
 def is_numeric(df: DataFrame, name: str) -> bool:
+    """Whether column ``name`` of ``df`` is numeric."""
     return isinstance(df.schema[name].dataType, NumericType)
 
 

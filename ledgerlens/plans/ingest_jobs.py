@@ -92,6 +92,7 @@ def read_ingested(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs over a landing folder
 
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, body) rows of the landed block archive."""
     return read_landed(spark, folder, "block_files", "path", "body")
 
 
@@ -100,6 +101,7 @@ def _decoded_ok(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_raw_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per distinct non-empty landed block file: path, height and cleaned hex."""
     return B.scan_raw_blocks(landed_files(spark, folder))
 
 
@@ -117,32 +119,39 @@ def _ingest_and_read(spark: SparkSession, folder: str, job: str, table: str) ->
 
 
 def extract_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions of the decoded archive, written by day and read back."""
     return _ingest_and_read(spark, folder, "extract_transactions", "transactions")
 
 
 def extract_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Inputs of the decoded archive, written by day and read back."""
     return _ingest_and_read(spark, folder, "extract_inputs", "inputs")
 
 
 def extract_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Outputs of the decoded archive with standard addresses, written by day and read back."""
     return _ingest_and_read(spark, folder, "extract_outputs", "outputs").drop("ts")
 
 
 def extract_witnesses(spark: SparkSession, folder: str) -> DataFrame:
+    """Witness stack items of the SegWit inputs of the decoded archive."""
     return B.witnesses_table(_decoded_ok(spark, folder))
 
 
 def standard_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Script type and standard address of every decoded output."""
     outs = B.outputs_table(_decoded_ok(spark, folder), "standard")
     return outs.select("tx_hash", "output_index", "script_type", "address")
 
 
 def marker_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Address of every decoded output by the older marker rule."""
     outs = B.outputs_table(_decoded_ok(spark, folder), "marker")
     return outs.select("tx_hash", "output_index", "address")
 
 
 def block_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """One status per landed block file path: ok, empty or malformed, with copies."""
     files = landed_files(spark, folder)
     decoded = B.decode_blocks(B.scan_raw_blocks(files))
     return B.audit(files, decoded)

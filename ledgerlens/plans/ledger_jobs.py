@@ -30,11 +30,13 @@ def landed_ledger(spark: SparkSession, folder: str):
 
 
 def flows_from_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Flows of the landed ledger (lazy; see ledger.attribute_flows)."""
     tx, ins, outs = landed_ledger(spark, folder)
     return ledger.attribute_flows(tx, ins, outs)
 
 
 def edges_from_landing(spark: SparkSession, folder: str, unit: str = "hour") -> DataFrame:
+    """Payment-graph edges of the landed ledger, bucketed by ``unit``."""
     return graph.address_edges(flows_from_landing(spark, folder), unit)
 
 
@@ -62,21 +64,25 @@ def ledger_flow_attribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each landed input with the value and address of the output it spends."""
     _, ins, outs = landed_ledger(spark, folder)
     return ledger.resolve_inputs(ins, outs)
 
 
 def transaction_fees(spark: SparkSession, folder: str) -> DataFrame:
+    """Fee of every landed transaction whose inputs all resolve."""
     tx, ins, outs = landed_ledger(spark, folder)
     return ledger.transaction_fees(tx, ins, outs)
 
 
 def unresolved_inputs_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC hour: distinct inputs split into coinbase, resolved and unresolved."""
     _, ins, outs = landed_ledger(spark, folder)
     return ledger.input_resolution_by_bucket(ins, outs, "hour")
 
 
 def block_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per main-chain block: landed transactions and the value of their outputs."""
     blocks = read_landed(spark, folder, "chain_blocks", "block_hash", "height", "ts", "main_chain")
     tx = read_landed(spark, folder, "ledger_tx", "tx_hash", "block_hash")
     outs = read_landed(spark, folder, "tx_outputs", "tx_hash", "output_index", "value")
@@ -84,6 +90,7 @@ def block_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wide_transaction_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 transactions producing the most flow rows."""
     return ledger.wide_transaction_fanout(flows_from_landing(spark, folder), 20)
 
 
@@ -110,6 +117,7 @@ def select_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_heights(spark: SparkSession, folder: str) -> DataFrame:
+    """Every height of 833990..836020 with its block count, unique hash and main hash."""
     blocks = read_landed(spark, folder, "chain_blocks", "block_hash", "height", "main_chain")
     return ledger.resolve_heights(blocks, 833990, 836020)
 
@@ -117,51 +125,63 @@ def resolve_heights(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- payment graph
 
 def address_vertices(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct addresses of the payment graph."""
     return graph.address_vertices(edges_from_landing(spark, folder))
 
 
 def active_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (UTC hour, address) pairs of addresses paying or paid in the hour."""
     return graph.active_addresses(edges_from_landing(spark, folder))
 
 
 def address_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """The payment graph's edge list, one edge per flow, with its UTC hour."""
     return edges_from_landing(spark, folder).select(
         "tx_hash", "input_index", "output_index", "src", "dst", "bucket")
 
 
 def address_degrees(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole-graph degree (edge ends) of every address."""
     return graph.degrees(edges_from_landing(spark, folder))
 
 
 def address_in_degrees(spark: SparkSession, folder: str) -> DataFrame:
+    """Incoming edges of every address that is paid at least once."""
     return graph.in_degrees(edges_from_landing(spark, folder))
 
 
 def bucket_subgraph(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses of the 2024-03-10 12:00 UTC hour with their in-hour degree, out and in edges."""
     return graph.bucket_subgraph(edges_from_landing(spark, folder), SUBGRAPH_HOUR, "hour")
 
 
 def active_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """UTC hours holding at least one payment-graph edge."""
     return graph.active_buckets(edges_from_landing(spark, folder))
 
 
 def address_first_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest UTC hour in which each address pays or is paid."""
     return graph.address_first_seen(edges_from_landing(spark, folder))
 
 
 def top_addresses_by_degree(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 addresses with the most edge ends."""
     return graph.top_addresses_by_degree(edges_from_landing(spark, folder), 20)
 
 
 def address_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per address: first and last activity, edges and value each way, counterparties."""
     return graph.address_activity_profile(edges_from_landing(spark, folder))
 
 
 def self_loop_share_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC hour: edges and flow value that return to the paying address."""
     return graph.self_loop_share(edges_from_landing(spark, folder))
 
 
 def address_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected components of the payment graph, ignoring direction."""
     from ledgerlens.operators.components import connected_components
 
     return connected_components(edges_from_landing(spark, folder))
@@ -183,6 +203,7 @@ def hourly_transaction_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def minute_transaction_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC minute: transaction count and mean, largest and smallest value."""
     return _transaction_stats(spark, folder, "minute")
 
 
@@ -239,6 +260,7 @@ def flows_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- approximations and checks
 
 def approx_hourly_distinct_payees(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC hour: estimated distinct addresses paid (HyperLogLog++, 1% rsd)."""
     from ledgerlens.operators import approx
 
     tx = read_landed(spark, folder, "ledger_tx", "tx_hash", "ts")
@@ -247,6 +269,7 @@ def approx_hourly_distinct_payees(spark: SparkSession, folder: str) -> DataFrame
 
 
 def approx_tx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC hour: exact count and approximate p50, p90 and p99 of transaction value."""
     from ledgerlens.operators import approx
 
     tx = read_landed(spark, folder, "ledger_tx", "tx_hash", "ts")
@@ -255,6 +278,7 @@ def approx_tx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_heavy_receivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses receiving at least 1% of all addressed outputs, with their counts."""
     from ledgerlens.operators import approx
 
     outs = read_landed(spark, folder, "tx_outputs", "tx_hash", "output_index", "address")

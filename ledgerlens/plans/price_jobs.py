@@ -19,6 +19,7 @@ MODEL_SYMBOL = "BTCUSD"
 
 
 def bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed, deduplicated bars of the landed exports."""
     return prices.parse_bars(read_landed(spark, folder, "price_bars"))
 
 
@@ -38,25 +39,30 @@ def price_training_set(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fill_unlabelled(spark: SparkSession, folder: str) -> DataFrame:
+    """Training table keeping each feed's newest bar, labelled with FILL_PRICE."""
     return prices.training_table_filled(bars(spark, folder), FILL_PRICE)
 
 
 def ordered_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Train or test for every training row: the earlier 90% of each feed trains."""
     table = prices.training_table(bars(spark, folder))
     return prices.ordered_split(table, TRAIN_SHARE).select("venue", "id", "ts", "split")
 
 
 def scaled_price_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Bar features divided by their per-feed sample standard deviation."""
     table = prices.training_table(bars(spark, folder))
     return prices.scale_by_stddev(table).select(
         "venue", "id", *[f"{c}_scaled" for c in prices.BAR_COLUMNS])
 
 
 def price_feed_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Every missing hourly bar inside each feed's own time range."""
     return prices.feed_gaps(bars(spark, folder))
 
 
 def missing_value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Null (or NaN) counts of every column of the landed bar exports."""
     return prices.missing_value_counts(read_landed(spark, folder, "price_bars"))
 
 
@@ -101,18 +107,22 @@ def price_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_linear_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Tuned linear regression (50 points) of the next close, held-out report."""
     return _train_price_model(spark, folder, models.LINEAR)[0]
 
 
 def fit_random_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Tuned random forest (15 points) of the next close, held-out report."""
     return _train_price_model(spark, folder, models.RANDOM_FOREST)[0]
 
 
 def fit_decision_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Tuned regression tree (9 points) of the next close, held-out report."""
     return _train_price_model(spark, folder, models.DECISION_TREE)[0]
 
 
 def fit_gbt(spark: SparkSession, folder: str) -> DataFrame:
+    """Tuned gradient-boosted trees (36 points) of the next close, held-out report."""
     return _train_price_model(spark, folder, models.GBT)[0]
 
 

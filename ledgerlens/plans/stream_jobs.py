@@ -26,12 +26,14 @@ def _schema(spark: SparkSession, folder: str, name: str):
 
 
 def stream_block_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Block files ingested as a restartable file stream; one row per decoded block."""
     out = run_folder(spark, "stream_block_file_ingest")
     S.ingest_block_stream(spark, landed_glob(folder, "block_files"), out)
     return read_ingested(spark, out, "blocks").select(*B.BLOCK_COLUMNS)
 
 
 def stream_hourly_transaction_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly statistics kept as transactions land, late landings reported."""
     state = run_folder(spark, "stream_hourly_transaction_stats")
     outputs = read_landed(spark, folder, "tx_outputs", "tx_hash", "output_index", "value")
     S.hourly_stats_stream(spark, landed_glob(folder, "ledger_tx"), outputs, state,
@@ -40,6 +42,7 @@ def stream_hourly_transaction_stats(spark: SparkSession, folder: str) -> DataFra
 
 
 def stream_new_payees(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC hour, addresses first paid then, kept as (late) transactions land."""
     state = run_folder(spark, "stream_new_payees")
     outputs = read_landed(spark, folder, "tx_outputs", "tx_hash", "address")
     S.new_payees_stream(spark, landed_glob(folder, "ledger_tx"), outputs, state,
@@ -48,6 +51,7 @@ def stream_new_payees(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_flow_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """The flow table kept as transactions land, revised when spent outputs land later."""
     state = run_folder(spark, "stream_flow_attribution")
     inputs = read_landed(spark, folder, "tx_inputs")
     outputs = read_landed(spark, folder, "tx_outputs")
@@ -57,6 +61,7 @@ def stream_flow_attribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_ledger_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed transaction rows merged by tx_hash, latest landing wins."""
     target = run_folder(spark, "upsert_ledger_transactions")
     S.merge_stream(spark, landed_glob(folder, "ledger_tx"), target,
                    _schema(spark, folder, "ledger_tx"))

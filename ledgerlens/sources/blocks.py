@@ -150,6 +150,7 @@ def quarantine(decoded: DataFrame) -> DataFrame:
 
 
 def blocks_table(ok: DataFrame) -> DataFrame:
+    """Header columns of the decoded blocks."""
     return ok.select(*BLOCK_COLUMNS)
 
 
@@ -166,6 +167,7 @@ def transactions_table(ok: DataFrame) -> DataFrame:
 
 
 def inputs_table(ok: DataFrame) -> DataFrame:
+    """One row per input of the decoded blocks, numbered from 0 within its transaction."""
     tx = ok.select("ts", F.explode("txs").alias("tx"))
     ins = tx.select("ts", F.col("tx.tx_hash").alias("tx_hash"),
                     F.posexplode("tx.inputs").alias("input_index", "i"))

@@ -55,6 +55,7 @@ PAGE = _schema()
 
 
 def field(struct: Column, name: str) -> Column:
+    """A field of a parsed page struct."""
     return struct[name]
 
 
@@ -76,6 +77,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def damaged_pages(parsed: DataFrame) -> DataFrame:
+    """(path, reason) of every page that is not one complete JSON document."""
     return parsed.filter(F.col("damaged") | F.col("page.blocks").isNull()).select(
         "path", F.lit("not one complete JSON document").alias("reason"))
 
@@ -87,6 +89,7 @@ def explode_blocks(parsed: DataFrame) -> DataFrame:
 
 
 def blocks_table(blocks: DataFrame) -> DataFrame:
+    """One typed row per block of the exploded pages."""
     b = F.col("b")
     return blocks.select(
         field(b, "hash").alias("block_hash"), field(b, "height").alias("height"),
@@ -106,6 +109,7 @@ def _transactions(blocks: DataFrame) -> DataFrame:
 
 
 def transactions_table(blocks: DataFrame) -> DataFrame:
+    """One typed row per transaction of the exploded pages."""
     t = F.col("t")
     return _transactions(blocks).select(
         "block_hash", "block_height", field(t, "hash").alias("tx_hash"),
@@ -118,6 +122,7 @@ def transactions_table(blocks: DataFrame) -> DataFrame:
 
 
 def inputs_table(blocks: DataFrame) -> DataFrame:
+    """One row per input, numbered from 0, with its previous output as stated."""
     t = F.col("t")
     ins = _transactions(blocks).select(
         field(t, "hash").alias("tx_hash"),
@@ -132,6 +137,7 @@ def inputs_table(blocks: DataFrame) -> DataFrame:
 
 
 def outputs_table(blocks: DataFrame) -> DataFrame:
+    """One row per output with its block and transaction."""
     t = F.col("t")
     outs = _transactions(blocks).select(
         "block_hash", "block_height", field(t, "hash").alias("tx_hash"),

@@ -102,6 +102,7 @@ def write_features_csv(feats: DataFrame, path: str, mode: str = "errorifexists")
 
 
 def read_features_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the hourly feature export with its declared types."""
     return read_csv(spark, path, FEATURES_CSV_SCHEMA, header=True)
 
 

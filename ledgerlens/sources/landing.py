@@ -15,6 +15,7 @@ LANDED_TABLES = (
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of a landed table's Parquet dataset."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

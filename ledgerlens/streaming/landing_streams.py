@@ -114,6 +114,7 @@ def hourly_stats_stream(spark: SparkSession, tx_source: str, outputs: DataFrame,
 
 
 def hourly_stats_result(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The hourly statistics table from the per-batch partial aggregates."""
     partials = spark.read.parquet(f"{state_dir}/partials")
     n = F.sum("num_tx")
     return partials.groupBy("bucket").agg(
@@ -146,6 +147,7 @@ def new_payees_stream(spark: SparkSession, tx_source: str, outputs: DataFrame, s
 
 
 def new_payees_result(spark: SparkSession, state_dir: str) -> DataFrame:
+    """New payees per UTC hour from the per-batch first-payment state."""
     state = (spark.read.parquet(f"{state_dir}/first_paid")
              .groupBy("address").agg(F.min("first_paid").alias("first_paid")))
     return (state.groupBy(F.date_trunc("hour", "first_paid").alias("bucket"))
