@@ -48,25 +48,27 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (once per application).
+    """Make this package importable in Python workers of a local-mode session.
 
-    Stages that run Python on executors (the block decoder, the address encoders) need
-    the package there. It is zipped on the driver and distributed with addPyFile, which
-    copies it to every executor through Spark's own file distribution.
+    Stages that run Python on executors (the block decoder, the address encoders) need the
+    package there. On a cluster it is deployed with the application (spark-submit
+    --py-files or an installed wheel) and nothing happens here. In local mode the worker
+    processes do not see the driver's import path, so the package is zipped once on this
+    machine and added with addPyFile.
     """
     import os
     import tempfile
     import zipfile
 
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="ledgerlens-pyfiles-"), "ledgerlens.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(package_dir):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
