@@ -7,7 +7,7 @@ output once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.sources.landing import distinct_inputs, distinct_outputs
@@ -50,8 +50,10 @@ def resolve_inputs(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     Coinbase inputs and inputs whose spent output is not loaded drop out. Inputs and outputs
     are deduplicated on their keys first.
     """
-    ins = _input_key(distinct_inputs(inputs).select(
-        "tx_hash", "input_index", "prev_tx_hash", "prev_output_index", "ts"))
+    ins = (inputs.select("tx_hash", "input_index", "prev_tx_hash", "prev_output_index", "ts")
+           .filter(~is_coinbase(F.col("prev_tx_hash"), F.col("prev_output_index"))))
+    ins = _input_key(ins).repartition("prev_tx_hash", "prev_index").dropDuplicates(
+        ["prev_tx_hash", "prev_index", "tx_hash", "input_index"])
     spent = _spent_outputs(distinct_outputs(outputs))
     return ins.join(spent, ["prev_tx_hash", "prev_index"], "inner").select(
         "tx_hash", "input_index", "prev_tx_hash", "prev_output_index",
@@ -61,20 +63,30 @@ def resolve_inputs(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
 def classify_inputs(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     """Every distinct input with its resolution: in_value and payer are null when unresolved.
 
-    Adds ``coinbase`` and ``resolved`` flags. Inputs are shuffled once, by the key of the
-    output they spend: the dedup (copies share that key) and the left join both run in
-    that partitioning, and the deduplicated outputs arrive partitioned by the same key, so
-    the join adds no shuffle of its own. The spent key is unique, so the row count equals
-    the distinct input count.
+    Adds ``coinbase`` and ``resolved`` flags. Coinbase inputs all carry the same spent-output
+    key and never resolve, so they skip the resolution shuffle (that key would otherwise
+    send every coinbase to one task) and are deduplicated by their own key. The others are
+    shuffled once, by the key of the output they spend: the dedup (copies share that key)
+    and the left join both run in that partitioning, and the deduplicated outputs arrive
+    partitioned by the same key, so the join adds no shuffle of its own. A spent key is
+    unique, so the row count equals the distinct input count.
     """
-    ins = (_input_key(inputs.select("tx_hash", "input_index", "prev_tx_hash",
-                                    "prev_output_index", "ts"))
-           .repartition("prev_tx_hash", "prev_index")
-           .dropDuplicates(["prev_tx_hash", "prev_index", "tx_hash", "input_index"]))
+    ins = inputs.select("tx_hash", "input_index", "prev_tx_hash", "prev_output_index", "ts")
+    cb = is_coinbase(F.col("prev_tx_hash"), F.col("prev_output_index"))
+    coinbase = (ins.filter(cb).dropDuplicates(["tx_hash", "input_index"])
+                .select("tx_hash", "input_index", "prev_tx_hash", "prev_output_index", "ts",
+                        F.lit(None).cast("long").alias("in_value"),
+                        F.lit(None).cast("string").alias("payer"),
+                        F.lit(True).alias("coinbase"), F.lit(False).alias("resolved")))
+    spending = (_input_key(ins.filter(~cb))
+                .repartition("prev_tx_hash", "prev_index")
+                .dropDuplicates(["prev_tx_hash", "prev_index", "tx_hash", "input_index"]))
     spent = _spent_outputs(distinct_outputs(outputs))
-    return (ins.join(spent, ["prev_tx_hash", "prev_index"], "left").drop("prev_index")
-            .withColumn("coinbase", is_coinbase(F.col("prev_tx_hash"), F.col("prev_output_index")))
-            .withColumn("resolved", F.col("in_value").isNotNull()))
+    resolved = (spending.join(spent, ["prev_tx_hash", "prev_index"], "left").drop("prev_index")
+                .select("tx_hash", "input_index", "prev_tx_hash", "prev_output_index", "ts",
+                        "in_value", "payer", F.lit(False).alias("coinbase"),
+                        F.col("in_value").isNotNull().alias("resolved")))
+    return resolved.unionByName(coinbase)
 
 
 def transaction_values(transactions: DataFrame, outputs: DataFrame) -> DataFrame:
@@ -102,10 +114,11 @@ def attribute_flows(transactions: DataFrame, inputs: DataFrame, outputs: DataFra
     output sum to its value, so no fee is attributed. inputs_complete tells whether every
     input of the transaction resolved.
 
-    Plan: inputs, paid outputs and transaction rows are stacked into one relation and
-    shuffled once by tx_hash; window aggregates over tx_hash give every row its
-    transaction's counts, S and ts. Both sides of the pairing are filters of that one
-    windowed relation and read the same columns of it, so they share its shuffle.
+    Plan: inputs, paid outputs and transaction rows are stacked into one relation; a
+    grouped aggregate over tx_hash gives each transaction its counts, S and ts, and is
+    joined back to the stacked rows. That joined relation is checkpointed (eagerly, to
+    the shared checkpoint folder): both sides of the pairing read it, so the resolution
+    and aggregation run once, and the flows' lineage starts there.
 
     A transaction yields (resolved inputs) x (paid outputs) rows. The pairing joins on
     (tx_hash, slice): a transaction wider than ``flow_rows_per_slice`` rows deals its
@@ -126,20 +139,21 @@ def attribute_flows(transactions: DataFrame, inputs: DataFrame, outputs: DataFra
             "tx_hash", F.lit("tx").alias("side"), F.lit(None).cast("int").alias("idx"),
             F.lit(None).cast("long").alias("amount"), F.lit(None).cast("string").alias("addr"),
             "ts")))
-    per_tx = Window.partitionBy("tx_hash")
     is_in, is_out = F.col("side") == "in", F.col("side") == "out"
     resolved_in = is_in & F.col("amount").isNotNull()
-    n_resolved = F.count_if(resolved_in).over(per_tx)
-    n_paid = F.count_if(is_out).over(per_tx)
-    windowed = stacked.select(
-        "tx_hash", "side", "idx", "amount", "addr",
-        F.max("ts").over(per_tx).alias("tx_ts"),
-        F.sum(F.when(resolved_in, F.col("amount"))).over(per_tx).alias("s"),
-        (F.count_if(is_in).over(per_tx) == n_resolved).alias("complete"),
+    # Per-transaction counts, S and ts as a grouped aggregate (partial aggregation before
+    # the shuffle), joined back on tx_hash; a transaction holding a large share of all rows
+    # is then a skewed join partition, which adaptive execution splits.
+    n_resolved, n_paid = F.count_if(resolved_in), F.count_if(is_out)
+    stats = stacked.groupBy("tx_hash").agg(
+        F.max("ts").alias("tx_ts"),
+        F.sum(F.when(resolved_in, F.col("amount"))).alias("s"),
+        (F.count_if(is_in) == n_resolved).alias("complete"),
         F.least(n_resolved, F.greatest(F.lit(1), F.ceil(n_resolved * n_paid / F.lit(flow_rows_per_slice))))
         .cast("int").alias("slices"),
-        (F.count_if(F.col("side") == "tx").over(per_tx) > 0).alias("landed"))
-    live = windowed.filter(F.col("landed") & (F.col("s") > 0))
+        (F.count_if(F.col("side") == "tx") > 0).alias("landed"))
+    joined = stacked.filter(F.col("side") != "tx").drop("ts").join(stats, "tx_hash")
+    live = joined.filter(F.col("landed") & (F.col("s") > 0)).checkpoint()
     shared = ["tx_ts", "s", "complete"]
     payers = live.filter(is_in & F.col("amount").isNotNull()).select(
         "tx_hash", F.pmod(F.col("idx"), F.col("slices")).alias("slice"),
@@ -148,17 +162,13 @@ def attribute_flows(transactions: DataFrame, inputs: DataFrame, outputs: DataFra
     payees = live.filter(is_out).select(
         "tx_hash", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
         F.col("idx").alias("output_index"), F.col("amount").alias("out_value"),
-        F.col("addr").alias("payee"), *[F.col(c).alias(f"{c}_out") for c in shared])
+        F.col("addr").alias("payee"))
     pairs = payers.join(payees, ["tx_hash", "slice"])
-    # Both sides carry the same transaction columns (equal by construction); reading them
-    # from both keeps the two filters on one windowed plan.
-    s_col = F.coalesce(F.col("s"), F.col("s_out"))
     value = (F.col("in_value").cast("double") * F.col("out_value").cast("double")
-             / s_col.cast("double"))
+             / F.col("s").cast("double"))
     return pairs.select(
         "tx_hash", "input_index", "output_index", "payer", "payee", value.alias("value"),
-        F.coalesce("tx_ts", "tx_ts_out").alias("ts"),
-        (F.col("complete") & F.col("complete_out")).alias("inputs_complete"))
+        F.col("tx_ts").alias("ts"), F.col("complete").alias("inputs_complete"))
 
 
 def transaction_fees(transactions: DataFrame, inputs: DataFrame, outputs: DataFrame) -> DataFrame:
