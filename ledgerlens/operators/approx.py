@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.buckets import bucket
+from ledgerlens.session import materialize
 from ledgerlens.sources.landing import distinct_outputs
 
 # Relative standard deviation of the distinct-count sketch. At 1% the stated 10% bound is
@@ -49,11 +50,12 @@ def heavy_receivers(outputs: DataFrame, min_share: float = 0.01) -> DataFrame:
 
     The per-address counts are a grouped count with map-side partial aggregation, so the
     heaviest address costs one row per task in the shuffle; the counts are exact, which is
-    within any stated error. The counts are checkpointed once; their sum N comes back to
-    the driver as one number and the threshold filter runs on the checkpointed counts.
+    within any stated error. The counts are written once; their sum N comes back to
+    the driver as one number and the threshold filter runs on the written counts.
     """
     outs = distinct_outputs(outputs.select("tx_hash", "output_index", "address")).filter(
         F.col("address").isNotNull())
-    counts = outs.groupBy("address").agg(F.count(F.lit(1)).alias("est_outputs")).checkpoint()
+    counts = materialize(outs.groupBy("address").agg(F.count(F.lit(1)).alias("est_outputs")),
+                         "receiver_counts")
     n = counts.agg(F.sum("est_outputs")).first()[0] or 0
     return counts.filter(F.col("est_outputs") >= F.lit(min_share * n))

@@ -5,8 +5,8 @@ Vassilvitskii, "Connected Components in MapReduce and Beyond", SoCC 2014). Each
 grouped minimum and a join, so no node's neighbour list is ever gathered in one place, and
 the number of rounds grows with the logarithm of the component size, not its diameter.
 When nothing changes the edges form one star per component, centred on its smallest
-address. Each round's edge set is checkpointed to the shared checkpoint folder, which
-keeps the lineage short and lets a lost executor recompute only the current round.
+address. Each round's edge set is written below the shared checkpoint folder, which
+keeps the lineage to one round and lets a lost executor recompute only that round.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.session import checkpoint_root
+from ledgerlens.session import materialize
 
 
 def _undirected_pairs(edges: DataFrame) -> DataFrame:
@@ -42,8 +42,11 @@ def _small_star(pairs: DataFrame) -> DataFrame:
 
 
 def _same(a: DataFrame, b: DataFrame) -> bool:
-    """Exact equality of two distinct edge sets."""
-    return a.count() == b.count() and a.join(b, ["u", "v"], "left_anti").isEmpty()
+    """Exact equality of two distinct edge sets, as one job: no pair on one side only."""
+    left = a.withColumn("in_a", F.lit(True))
+    right = b.withColumn("in_b", F.lit(True))
+    return (left.join(right, ["u", "v"], "full_outer")
+            .filter(F.col("in_a").isNull() | F.col("in_b").isNull()).isEmpty())
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -51,12 +54,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     component is the smallest address of the component in binary order.
     """
-    checkpoint_root(edges.sparkSession)  # the rounds are checkpointed; fail early if unset
     vertices = (edges.select(F.explode(F.array("src", "dst")).alias("address")).distinct())
-    pairs = _undirected_pairs(edges).checkpoint()
+    pairs = materialize(_undirected_pairs(edges), "component_pairs")
     while True:
-        after_large = _large_star(pairs).checkpoint()
-        after_small = _small_star(after_large).checkpoint()
+        after_small = materialize(_small_star(_large_star(pairs)), "component_pairs")
         if _same(after_small, pairs):
             break
         pairs = after_small

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.session import materialize
 from ledgerlens.sources.landing import distinct_inputs, distinct_outputs
 
 # A coinbase input spends nothing: its previous hash is 64 zeros and its index is 2^32 - 1.
@@ -116,8 +117,8 @@ def attribute_flows(transactions: DataFrame, inputs: DataFrame, outputs: DataFra
 
     Plan: inputs, paid outputs and transaction rows are stacked into one relation; a
     grouped aggregate over tx_hash gives each transaction its counts, S and ts, and is
-    joined back to the stacked rows. That joined relation is checkpointed (eagerly, to
-    the shared checkpoint folder): both sides of the pairing read it, so the resolution
+    joined back to the stacked rows. That joined relation is written once (below the
+    shared checkpoint folder): both sides of the pairing read it, so the resolution
     and aggregation run once, and the flows' lineage starts there.
 
     A transaction yields (resolved inputs) x (paid outputs) rows. The pairing joins on
@@ -153,7 +154,7 @@ def attribute_flows(transactions: DataFrame, inputs: DataFrame, outputs: DataFra
         .cast("int").alias("slices"),
         (F.count_if(F.col("side") == "tx") > 0).alias("landed"))
     joined = stacked.filter(F.col("side") != "tx").drop("ts").join(stats, "tx_hash")
-    live = joined.filter(F.col("landed") & (F.col("s") > 0)).checkpoint()
+    live = materialize(joined.filter(F.col("landed") & (F.col("s") > 0)), "flow_sides")
     shared = ["tx_ts", "s", "complete"]
     payers = live.filter(is_in & F.col("amount").isNotNull()).select(
         "tx_hash", F.pmod(F.col("idx"), F.col("slices")).alias("slice"),

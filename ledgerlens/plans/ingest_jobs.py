@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from ledgerlens.session import run_folder
+from ledgerlens.session import materialize, run_folder
 from ledgerlens.sources import blocks as B
 from ledgerlens.sources.exports import with_day
 from ledgerlens.sources.landing import read_landed
@@ -59,8 +59,8 @@ def ingest_archive(files: DataFrame, out_dir: str) -> str:
     if done is not None:
         todo = todo.join(done, "path", "left_anti")
     # Decoding is the expensive Python stage: do it once and let the five writers read
-    # the checkpointed result.
-    decoded = B.decode_blocks(todo).checkpoint()
+    # the written result.
+    decoded = materialize(B.decode_blocks(todo), "decoded_blocks")
     ok = B.decoded_ok(decoded)
     tables = {
         "transactions": B.transactions_table(ok),
@@ -70,7 +70,7 @@ def ingest_archive(files: DataFrame, out_dir: str) -> str:
     }
     for name, df in tables.items():
         (with_day(df).withColumn("ingest_run", F.lit(run_id))
-         .repartitionByRange("day", "tx_hash").write.mode("append").partitionBy("day")
+         .hint("rebalance", "day").write.mode("append").partitionBy("day")
          .parquet(f"{out_dir}/{name}"))
     B.quarantine(decoded).withColumn("ingest_run", F.lit(run_id)).write.mode("append").parquet(
         f"{out_dir}/quarantine")
@@ -178,7 +178,7 @@ def explorer_json_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Write blocks, transactions, inputs, outputs and damaged-page tables; return outputs."""
     X, parsed, blocks = _explorer_blocks(spark, folder)
     out = run_folder(spark, "explorer_json_ingest")
-    blocks = blocks.checkpoint()
+    blocks = materialize(blocks, "explorer_blocks")
     X.blocks_table(blocks).dropDuplicates(["block_hash"]).write.parquet(f"{out}/blocks")
     X.transactions_table(blocks).dropDuplicates(["tx_hash"]).write.parquet(f"{out}/transactions")
     X.inputs_table(blocks).dropDuplicates(["tx_hash", "input_index"]).write.parquet(f"{out}/inputs")

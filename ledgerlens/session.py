@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall clock for hour and minute buckets, and adaptive
 # execution so shuffle sizes and skewed joins are re-planned at run time.
@@ -73,3 +73,15 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
+
+    Used where a result feeds several later steps or an iteration: the plan runs once,
+    the files are columnar and compressed, and the lineage of what follows starts at the
+    written table, so a lost executor recomputes only from there.
+    """
+    path = run_folder(df.sparkSession, f"stage/{label}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -38,17 +38,14 @@ def with_day(df: DataFrame, ts: str = "ts") -> DataFrame:
     return df.withColumn("day", F.to_date(F.col(ts)))
 
 
-def write_by_day(df: DataFrame, path: str, ts: str = "ts", mode: str = "errorifexists",
-                 key: str = "tx_hash") -> None:
+def write_by_day(df: DataFrame, path: str, ts: str = "ts", mode: str = "errorifexists") -> None:
     """Write Parquet partitioned by the UTC day of ``ts``, so day filters prune files.
 
-    Rows are range-partitioned on (day, key) first: each task writes one contiguous slice
-    of one or two days, so files are few and large, and a busy day is spread over as many
-    tasks as its size needs instead of landing in one.
+    The rebalance hint clusters rows by day without a sampling pass: adaptive execution
+    splits a busy day over several tasks and merges quiet days, so files come out near the
+    advisory partition size instead of one per task and day.
     """
-    dated = with_day(df, ts)
-    order = ["day", key] if key in df.columns else ["day"]
-    (dated.repartitionByRange(*order).write.mode(mode)
+    (with_day(df, ts).hint("rebalance", "day").write.mode(mode)
      .partitionBy("day").parquet(path))
 
 

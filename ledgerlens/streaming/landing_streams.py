@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlens.operators import ledger
+from ledgerlens.session import materialize
 from ledgerlens.plans.ingest_jobs import ingest_archive, read_if_present
 
 # A transaction counts towards its hour when it first lands before the hour's end plus
@@ -92,7 +93,7 @@ def hourly_stats_stream(spark: SparkSession, tx_source: str, outputs: DataFrame,
         seen = _earlier_batches(spark, state_dir, "seen", batch_id)
         if seen is not None:
             firsts = firsts.join(seen.select("tx_hash"), "tx_hash", "left_anti")
-        firsts = firsts.checkpoint()
+        firsts = materialize(firsts, "first_landings")
         firsts.select("tx_hash", "ts", "landed_at").write.mode("overwrite").parquet(
             _batch_dir(state_dir, "seen", batch_id))
         bucket = F.date_trunc("hour", "ts")
@@ -169,7 +170,7 @@ def flow_stream(spark: SparkSession, tx_source: str, inputs: DataFrame, outputs:
     outs_all = outputs.select("tx_hash", "output_index", "value", "address")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        landed = batch.select("tx_hash", "ts").dropDuplicates(["tx_hash"]).checkpoint()
+        landed = materialize(batch.select("tx_hash", "ts").dropDuplicates(["tx_hash"]), "landed_tx")
         keys = landed.select("tx_hash")
         landed.write.mode("overwrite").parquet(_batch_dir(state_dir, "tx", batch_id))
         ins_all.join(keys, "tx_hash", "left_semi").write.mode("overwrite").parquet(
@@ -183,7 +184,7 @@ def flow_stream(spark: SparkSession, tx_source: str, inputs: DataFrame, outputs:
         outs = spark.read.parquet(f"{state_dir}/outputs").filter(upto).drop("batch_id")
         spenders = (ins.join(keys.withColumnRenamed("tx_hash", "prev_tx_hash"), "prev_tx_hash",
                              "left_semi").select("tx_hash"))
-        affected = keys.unionByName(spenders).distinct().checkpoint()
+        affected = materialize(keys.unionByName(spenders).distinct(), "affected_tx")
         affected.write.mode("overwrite").parquet(_batch_dir(state_dir, "affected", batch_id))
         flows = ledger.attribute_flows(
             tx.join(affected, "tx_hash", "left_semi"),
