@@ -43,6 +43,26 @@ def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+# Most keys a batch may broadcast when it probes the stored state; above this the probe
+# falls back to a shuffled join. Batches are sized by maxFilesPerTrigger, so this is the
+# bound that keeps the probe a map-side filter over the state.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def rows_with_keys(state: DataFrame, keys: DataFrame, key: str,
+                   max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Rows of ``state`` whose ``key`` is among ``keys`` (one column named ``key``).
+
+    The key set comes from one batch. Its size is counted first: under the bound it is
+    broadcast and the state is filtered where it is read, without shuffling the state;
+    above the bound both sides are shuffled.
+    """
+    distinct = keys.select(key).distinct()
+    if distinct.count() <= max_broadcast:
+        distinct = F.broadcast(distinct)
+    return state.join(distinct, key, "left_semi")
+
+
 def _batch_dir(root: str, table: str, batch_id: int) -> str:
     return f"{root}/{table}/batch_id={batch_id}"
 
@@ -92,7 +112,9 @@ def hourly_stats_stream(spark: SparkSession, tx_source: str, outputs: DataFrame,
                                               F.first("ts").alias("ts"))
         seen = _earlier_batches(spark, state_dir, "seen", batch_id)
         if seen is not None:
-            firsts = firsts.join(seen.select("tx_hash"), "tx_hash", "left_anti")
+            # Probe the stored sightings with this batch's keys, then drop the ones found.
+            known = rows_with_keys(seen.select("tx_hash"), firsts, "tx_hash")
+            firsts = firsts.join(known, "tx_hash", "left_anti")
         firsts = materialize(firsts, "first_landings")
         firsts.select("tx_hash", "ts", "landed_at").write.mode("overwrite").parquet(
             _batch_dir(state_dir, "seen", batch_id))
@@ -182,13 +204,16 @@ def flow_stream(spark: SparkSession, tx_source: str, inputs: DataFrame, outputs:
         tx = spark.read.parquet(f"{state_dir}/tx").filter(upto).drop("batch_id")
         ins = spark.read.parquet(f"{state_dir}/inputs").filter(upto).drop("batch_id")
         outs = spark.read.parquet(f"{state_dir}/outputs").filter(upto).drop("batch_id")
-        spenders = (ins.join(keys.withColumnRenamed("tx_hash", "prev_tx_hash"), "prev_tx_hash",
-                             "left_semi").select("tx_hash"))
+        spenders = rows_with_keys(ins, keys.withColumnRenamed("tx_hash", "prev_tx_hash"),
+                                  "prev_tx_hash").select("tx_hash")
         affected = materialize(keys.unionByName(spenders).distinct(), "affected_tx")
         affected.write.mode("overwrite").parquet(_batch_dir(state_dir, "affected", batch_id))
+        affected_ins = materialize(rows_with_keys(ins, affected, "tx_hash"), "affected_inputs")
+        # Only the outputs the affected transactions spend or create take part.
+        needed = affected_ins.select(F.col("prev_tx_hash").alias("tx_hash")).unionByName(affected)
         flows = ledger.attribute_flows(
-            tx.join(affected, "tx_hash", "left_semi"),
-            ins.join(affected, "tx_hash", "left_semi"), outs)
+            rows_with_keys(tx, affected, "tx_hash"), affected_ins,
+            rows_with_keys(outs, needed, "tx_hash"))
         flows.write.mode("overwrite").parquet(_batch_dir(state_dir, "flows", batch_id))
 
     run_until_caught_up(landed_stream(spark, tx_source, tx_schema, max_files_per_trigger),

@@ -105,3 +105,12 @@ def test_block_stream_matches_batch_ingest(spark, data_root, tmp_path):
     got = read_ingested(spark, out, "blocks").select(*ingest_block_files(spark, folder).columns)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, ingest_block_files(spark, folder).collect()))
     assert read_ingested(spark, out, "quarantine").count() >= 1
+
+
+def test_state_probe_same_with_and_without_broadcast(spark):
+    state = spark.createDataFrame([(f"k{i}", i) for i in range(50)], "tx_hash string, v int")
+    keys = spark.createDataFrame([("k3",), ("k7",), ("k7",), ("zz",)], "tx_hash string")
+    small = S.rows_with_keys(state, keys, "tx_hash")
+    shuffled = S.rows_with_keys(state, keys, "tx_hash", max_broadcast=0)
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, shuffled.collect())) == [
+        ("k3", 3), ("k7", 7)]
