@@ -119,10 +119,10 @@ def tune_model(train: DataFrame, spec: ModelSpec, feature_cols, parallelism: int
         evaluator=RegressionEvaluator(labelCol=LABEL, predictionCol="prediction", metricName="rmse"),
         trainRatio=TRAIN_RATIO, seed=SEED, parallelism=parallelism)
     model = Pipeline(stages=[assembler, tvs]).fit(train)
-    tvs_model = model.stages[-1]
-    metrics = list(tvs_model.validationMetrics)
-    best = grid[metrics.index(min(metrics))]
-    text = ", ".join(f"{p.name}={best[p]}" for p in sorted(best, key=lambda p: p.name))
+    best = model.stages[-1].bestModel
+    # The winner's values of the tuned parameters, read from the refitted model itself.
+    names = sorted(name for name, _ in spec.grid)
+    text = ", ".join(f"{n}={best.getOrDefault(best.getParam(n))}" for n in names)
     return model, text
 
 
