@@ -130,3 +130,16 @@ def test_ingest_and_audit_and_flows(spark, tmp_path):
     outs = read_ingested(spark, out, "outputs")
     flows = ledger.attribute_flows(read_ingested(spark, out, "transactions"), ins, outs)
     assert sorted(r["value"] for r in flows.collect()) == [1_999_990_000.0, 3_000_000_000.0]
+
+
+def test_three_byte_count_for_253_bytes():
+    # A made-up coinbase whose single output script is 253 bytes long, so its length is
+    # written as fd followed by two bytes.
+    script = "6a" + "ab" * 252
+    tx = ("01000000" + "01" + "00" * 32 + "ffffffff" + "0151" + "ffffffff"
+          + "01" + "0100000000000000" + "fdfd00" + script + "00000000")
+    block = decode_block(bytes.fromhex(HEADER + "01" + tx))
+    out = block["txs"][0]["outputs"][0]
+    assert len(out["script"]) == 253 and out["value"] == 1
+    with pytest.raises(MalformedBlock):
+        decode_block(bytes.fromhex(HEADER + "01" + tx[:-20]))
