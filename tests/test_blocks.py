@@ -143,3 +143,27 @@ def test_three_byte_count_for_253_bytes():
     assert len(out["script"]) == 253 and out["value"] == 1
     with pytest.raises(MalformedBlock):
         decode_block(bytes.fromhex(HEADER + "01" + tx[:-20]))
+
+
+def test_audit_matches_plain_python_on_odd_archive(spark, data_root):
+    import pyarrow.parquet as pq
+
+    from ledgerlens.plans.ingest_jobs import block_file_audit
+
+    folder = str(data_root / "odd")
+    rows = pq.read_table(f"{folder}/block_files.parquet").to_pylist()
+    expected = {}
+    for r in rows:
+        body = r["body"].rstrip(" \t\r\n").lower()
+        if not body:
+            status = "empty"
+        else:
+            try:
+                decode_block(bytes.fromhex(body))
+                status = "ok"
+            except (ValueError, MalformedBlock):
+                status = "malformed"
+        copies = expected.get(r["path"], (None, 0))[1] + 1
+        expected[r["path"]] = (status, copies)
+    got = {r["path"]: (r["status"], r["copies"]) for r in block_file_audit(spark, folder).collect()}
+    assert got == expected

@@ -61,3 +61,13 @@ def test_gaps_listed_between_bars(spark):
     rows = [(0.0, f"2024-03-05 {h:02d}:00:00", "BTCUSD", "v", 1.0, 1.0, 1.0, 1.0, 1.0) for h in (0, 1, 4)]
     gaps = prices.feed_gaps(prices.parse_bars(_raw(spark, rows))).orderBy("ts").collect()
     assert [r["ts"].hour for r in gaps] == [2, 3]
+
+
+def test_newest_first_numbering_gives_the_old_split(spark):
+    rows = [(0.0, f"2024-03-05 {h:02d}:00:00", "BTCUSD", "v", 1.0, 1.0, 1.0, float(h), 1.0)
+            for h in range(11)]
+    table = prices.training_table(prices.parse_bars(_raw(spark, rows)), newest_first=True)
+    first = table.filter("id = 1").first()
+    assert first["ts"].hour == 9  # the newest labelled bar
+    split = {r["id"]: r["split"] for r in prices.ordered_split(table, 0.9).collect()}
+    assert [i for i, s in sorted(split.items()) if s == "train"] == list(range(1, 9))
