@@ -26,7 +26,7 @@ def bars(spark: SparkSession, folder: str) -> DataFrame:
 def parse_price_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Typed bars, written as a Parquet table partitioned by symbol."""
     path = f"{run_folder(spark, 'parse_price_bars')}/bars"
-    bars(spark, folder).repartition("symbol").write.partitionBy("symbol").parquet(path)
+    bars(spark, folder).hint("rebalance", "symbol").write.partitionBy("symbol").parquet(path)
     return spark.read.parquet(path).select(
         "venue", "symbol", "ts", "open", "high", "low", "close", "volume")
 
