@@ -123,9 +123,9 @@ def attribute_flows(transactions: DataFrame, inputs: DataFrame, outputs: DataFra
 
     A transaction yields (resolved inputs) x (paid outputs) rows. The pairing joins on
     (tx_hash, slice): a transaction wider than ``flow_rows_per_slice`` rows deals its
-    inputs round-robin into slices and copies its outputs once per slice, so no task
-    produces more than about ``flow_rows_per_slice`` rows of one transaction; every other
-    transaction has one slice and nothing is copied.
+    larger side (inputs or outputs) round-robin into slices and copies the smaller side
+    once per slice, so no task produces more than about ``flow_rows_per_slice`` rows of
+    one transaction; every other transaction has one slice and nothing is copied.
     """
     outs = distinct_outputs(outputs.select("tx_hash", "output_index", "value", "address"))
     classified = classify_inputs(inputs, outputs)
@@ -150,18 +150,24 @@ def attribute_flows(transactions: DataFrame, inputs: DataFrame, outputs: DataFra
         F.max("ts").alias("tx_ts"),
         F.sum(F.when(resolved_in, F.col("amount"))).alias("s"),
         (F.count_if(is_in) == n_resolved).alias("complete"),
-        F.least(n_resolved, F.greatest(F.lit(1), F.ceil(n_resolved * n_paid / F.lit(flow_rows_per_slice))))
+        F.least(F.greatest(n_resolved, n_paid),
+                F.greatest(F.lit(1), F.ceil(n_resolved * n_paid / F.lit(flow_rows_per_slice))))
         .cast("int").alias("slices"),
+        (n_resolved >= n_paid).alias("deal_inputs"),
         (F.count_if(F.col("side") == "tx") > 0).alias("landed"))
     joined = stacked.filter(F.col("side") != "tx").drop("ts").join(stats, "tx_hash")
     live = materialize(joined.filter(F.col("landed") & (F.col("s") > 0)), "flow_sides")
     shared = ["tx_ts", "s", "complete"]
+    # The larger side of each transaction is dealt round-robin into its slices and the
+    # smaller side is copied into every slice.
+    dealt = F.array(F.pmod(F.col("idx"), F.col("slices")))
+    every = F.sequence(F.lit(0), F.col("slices") - 1)
     payers = live.filter(is_in & F.col("amount").isNotNull()).select(
-        "tx_hash", F.pmod(F.col("idx"), F.col("slices")).alias("slice"),
+        "tx_hash", F.explode(F.when(F.col("deal_inputs"), dealt).otherwise(every)).alias("slice"),
         F.col("idx").alias("input_index"), F.col("amount").alias("in_value"),
         F.col("addr").alias("payer"), *shared)
     payees = live.filter(is_out).select(
-        "tx_hash", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
+        "tx_hash", F.explode(F.when(F.col("deal_inputs"), every).otherwise(dealt)).alias("slice"),
         F.col("idx").alias("output_index"), F.col("amount").alias("out_value"),
         F.col("addr").alias("payee"))
     pairs = payers.join(payees, ["tx_hash", "slice"])
