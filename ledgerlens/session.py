@@ -7,12 +7,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall clock for hour and minute buckets, and adaptive
-# execution so shuffle sizes and skewed joins are re-planned at run time.
+# execution so shuffle sizes and skewed joins are re-planned at run time. Broadcasts are
+# not chosen from file-size estimates (a compressed file can expand many times in memory);
+# adaptive execution turns a join into a broadcast only after the side's shuffle has run
+# and its size is measured under the limit.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
 }
 
 
