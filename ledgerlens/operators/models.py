@@ -156,14 +156,16 @@ def fit_and_report(rows: DataFrame, spec: ModelSpec, feature_cols, split_col: st
     """Tune on the 'train' rows, score the 'test' rows, and return (report, predictions).
 
     The report is one row: model, best_params, n_train, n_test and the five metrics.
-    Both sides of the split are cached because tuning reads the training rows many times.
+    Both sides of the split are cached because tuning reads the training rows many times;
+    the training rows are released once the winner is refitted.
     """
     train = rows.filter(F.col(split_col) == "train").cache()
     test = rows.filter(F.col(split_col) == "test").cache()
     model, best = tune_model(train, spec, feature_cols)
+    n_train = train.count()
+    train.unpersist()
     predictions = model.transform(test).drop("features")
     metrics = regression_metrics(predictions)
-    n_train = train.count()
     report = metrics.select(
         F.lit(spec.name).alias("model"), F.lit(best).alias("best_params"),
         F.lit(n_train).cast("long").alias("n_train"), F.col("n").cast("long").alias("n_test"),
