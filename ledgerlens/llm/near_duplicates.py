@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.columns import uniform
 from ledgerlens.llm.runs import group_starts, whole_groups
+from ledgerlens.llm.tables import stored_by
 from ledgerlens.llm.textbytes import Texts, chunks, mix, substring_hashes, words_of
 from ledgerlens.operators.components import connected_components
 from ledgerlens.session import materialize, ship_package
@@ -272,7 +273,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.first("counts").alias("counts")), "near_points")
     blocks = materialize(_blocks(docs, _frequent(docs, members.count()), percent), "near_blocks")
     crowded = points.join(blocks.select("point").distinct(), "point", "left_semi").select("point", "doc_id")
-    texts = materialize(crowded.join(docs, "doc_id").select("point", "text"), "near_texts")
+    texts = stored_by(crowded.join(docs, "doc_id").select("point", "text"), "point", "near_texts")
 
     pivots = materialize(_verified(_bounded_pairs(_pivot_pairs(blocks), points, percent), texts, percent), "near_links")
     parts = connected_components(pivots).select(F.col("address").alias("point"), F.col("component").alias("part"))

@@ -18,7 +18,6 @@ Neighbouring strings with the same smallest seed form a run. Runs are sorted by
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,8 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.tables import stored_by
 from ledgerlens.llm.textbytes import Texts, chunks, substring_hashes
-from ledgerlens.session import materialize, run_folder, ship_package
+from ledgerlens.session import materialize, ship_package
 
 LENGTH = 100
 SEED = 32
@@ -167,14 +167,14 @@ def _joined(doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 def _compared_runs(runs: DataFrame, buckets: int) -> DataFrame:
     """(doc_id, start, count, suffix): repeating strings of open runs.
 
-    Rows with a suffix are single strings whose seed may go on in another bucket; they are not
-    decided yet.
+    Rows with a suffix are single strings that repeat nothing in this bucket, but whose seed may
+    go on in another one; they are not decided yet.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [b for b in batches if b.num_rows]
         if not held:
             return
-        table = pa.Table.from_batches(held).sort_by("seed")
+        table = pa.Table.from_batches(held).sort_by([(c, "ascending") for c in ("seed", "doc_id", "start")])
         seed = table["seed"].to_numpy()
         starts = np.concatenate(([0], np.flatnonzero(seed[1:] != seed[:-1]) + 1, [len(seed)]))
         # Whole seeds at a time, about 2,000 runs; the first and the last seed on their own.
@@ -188,12 +188,13 @@ def _compared_runs(runs: DataFrame, buckets: int) -> DataFrame:
             for lo in range(a, b, b - a if inner else 2000):
                 part = table.slice(lo, (b if inner else min(b, lo + 2000)) - lo)
                 raw, doc, start = _strings(part["covered"].to_pylist(), part["doc_id"].to_numpy(), part["start"].to_numpy())
-                if inner:
-                    order, repeats = _sort_strings(raw, doc, start)
-                    doc, start, count = _joined(doc[order[repeats]], start[order[repeats]])
-                    suffix = pa.nulls(len(doc), pa.binary())
-                else:
-                    count, suffix = np.ones(len(doc)), pa.array([row.tobytes() for row in raw], pa.binary())
+                order, repeats = _sort_strings(raw, doc, start)
+                firsts = order[:0] if inner else order[~repeats]
+                suffix = [raw[i].tobytes() for i in firsts]
+                found, first, count = _joined(doc[order[repeats]], start[order[repeats]])
+                suffix = pa.array([None] * len(found) + suffix, pa.binary())
+                doc, start = np.append(found, doc[firsts]), np.append(first, start[firsts])
+                count = np.append(count, np.ones(len(firsts)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(doc), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32)), suffix],
                     ["doc_id", "start", "count", "suffix"])
@@ -245,14 +246,6 @@ def _repeated_strings(open_runs: DataFrame, buckets: int) -> DataFrame:
             .unionByName(across.select(place)))
 
 
-def _stored_by_document(rows: DataFrame, buckets: int) -> DataFrame:
-    """Write rows bucketed by doc_id, so that a later join on it does not shuffle the texts again."""
-    name = f"repeat_texts_{uuid.uuid4().hex}"
-    (rows.write.bucketBy(buckets, "doc_id").option("path", run_folder(rows.sparkSession, "stage/repeat_texts"))
-     .option("compression", "zstd").saveAsTable(name))
-    return rows.sparkSession.table(name)
-
-
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, spans, kept) for documents with repeated text.
 
@@ -269,7 +262,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     run = F.struct("seed", "start", "count")
     per_doc = runs.groupBy("doc_id").agg(F.collect_list(F.when(F.col("repeats"), run)).alias("whole"),
                                          F.collect_list(F.when(~F.col("repeats"), run)).alias("open"))
-    texts = _stored_by_document(docs.join(per_doc, "doc_id"), buckets)
+    texts = stored_by(docs.join(per_doc, "doc_id"), "doc_id", "repeat_texts")
     strings = _repeated_strings(_open_runs(texts.filter(F.size("open") > 0)), buckets)
     single = strings.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("single"))
 
