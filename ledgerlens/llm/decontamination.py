@@ -44,17 +44,30 @@ def _terms(hashes: np.ndarray) -> np.ndarray:
     return (hashes % np.uint64(TERMS)).astype(np.int64)
 
 
-def _summed(parts: DataFrame, size: int) -> np.ndarray:
-    """Sum of equally long arrays of doubles, one per row; few rows reach the driver."""
+def _blocks(values: np.ndarray, size: int) -> pa.RecordBatch:
+    """An array of doubles as rows (block, part) of ``size`` values each."""
+    parts = [values[at:at + size].tobytes() for at in range(0, len(values), size)]
+    return pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts))), pa.array(parts, pa.binary())], ["block", "part"])
+
+
+def _summed(parts: DataFrame, length: int, size: int) -> np.ndarray:
+    """Sum of all arrays that were emitted as blocks; the driver takes in one partition at a time."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size)
+        sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for value in batch.column("part"):
-                total += np.frombuffer(value.as_buffer(), dtype=np.float64)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["part"])
+            for block, part in zip(batch.column("block").to_pylist(), batch.column("part")):
+                value = np.frombuffer(part.as_buffer(), dtype=np.float64)
+                sums[block] = sums[block] + value if block in sums else value
+        for block, value in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([value.tobytes()], pa.binary())], ["block", "part"])
 
-    rows = parts.repartition(4).mapInArrow(add, "part binary").collect()
-    return sum((np.frombuffer(row.part, dtype=np.float64) for row in rows), np.zeros(size))
+    total, seen = np.zeros(length), 0
+    for row in parts.repartition(8, "block").mapInArrow(add, "block long, part binary").toLocalIterator():
+        total[row.block * size:(row.block + 1) * size] = np.frombuffer(row.part, dtype=np.float64)
+        seen += 1
+    if seen != -(-length // size):
+        raise RuntimeError(f"only {seen} of {-(-length // size)} blocks reached the driver")
+    return total
 
 
 def inverse_frequencies(docs: DataFrame) -> np.ndarray:
@@ -66,9 +79,9 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
             doc = np.repeat(np.arange(len(texts)), np.diff(first))
             total[:TERMS] += np.bincount(np.unique(doc * TERMS + _terms(hashes)) % TERMS, minlength=TERMS)
             total[TERMS] += len(texts)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["part"])
+        yield _blocks(total, TERMS + 1)
 
-    total = _summed(docs.select("text").mapInArrow(count, "part binary"), TERMS + 1)
+    total = _summed(docs.select("text").mapInArrow(count, "block long, part binary"), TERMS + 1, TERMS + 1)
     return np.log((total[TERMS] + 1) / (total[:TERMS] + 1))
 
 
@@ -91,9 +104,10 @@ def latent_axes(passages: DataFrame, weights: np.ndarray, rank: int = RANK, seed
                 row = n * weights[term]
                 row = row / max(np.linalg.norm(row), 1e-9)
                 total[term] += np.outer(row, row @ drawn[term])
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["part"])
+        yield _blocks(total.ravel(), 512 * used)
 
-    y = _summed(passages.select("text").mapInArrow(multiply, "part binary"), TERMS * used).reshape(TERMS, used)
+    y = _summed(passages.select("text").mapInArrow(multiply, "block long, part binary"), TERMS * used, 512 * used)
+    y = y.reshape(TERMS, used)
     values, vectors = np.linalg.eigh((random.T @ y + y.T @ random) / 2)
     good = values > max(values.max(), 0) * 1e-9 + 1e-12
     if not good.any():

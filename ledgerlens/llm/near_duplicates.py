@@ -33,7 +33,7 @@ from ledgerlens.session import materialize, ship_package
 
 SHINGLE = 5
 PERCENT = 80
-GROUPS = 64
+GROUPS = 256
 LEAF = 16
 ORDER_SAMPLE, ORDER_COPIES = 4000, 4
 _HIGH = np.uint64(1 << 63)

@@ -22,9 +22,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.runs import group_starts
 from ledgerlens.llm.tables import stored_by
 from ledgerlens.llm.textbytes import Texts, chunks, substring_hashes
 from ledgerlens.session import materialize, ship_package
@@ -165,18 +166,17 @@ def _joined(doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def _compared_runs(runs: DataFrame, buckets: int) -> DataFrame:
-    """(doc_id, start, count, suffix): repeating strings of open runs.
+    """(doc_id, start, count, bucket, packed): repeating strings of open runs.
 
-    Rows with a suffix are single strings that repeat nothing in this bucket, but whose seed may
-    go on in another one; they are not decided yet.
+    Rows with ``packed`` hold strings that repeat nothing in this bucket, but whose seed may go on
+    in another one. They are packed by the bucket in which equal strings meet.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [b for b in batches if b.num_rows]
         if not held:
             return
         table = pa.Table.from_batches(held).sort_by([(c, "ascending") for c in ("seed", "doc_id", "start")])
-        seed = table["seed"].to_numpy()
-        starts = np.concatenate(([0], np.flatnonzero(seed[1:] != seed[:-1]) + 1, [len(seed)]))
+        starts = group_starts(table["seed"].to_numpy())
         # Whole seeds at a time, about 2,000 runs; the first and the last seed on their own.
         cuts, at = [0, starts[1]], starts[1]
         for cut in starts[2:]:
@@ -184,66 +184,56 @@ def _compared_runs(runs: DataFrame, buckets: int) -> DataFrame:
                 cuts.append(cut)
                 at = cut
         for a, b in zip(cuts[:-1], cuts[1:]):
-            inner = 0 < a and b < len(seed)
+            inner = 0 < a and b < table.num_rows
             for lo in range(a, b, b - a if inner else 2000):
                 part = table.slice(lo, (b if inner else min(b, lo + 2000)) - lo)
                 raw, doc, start = _strings(part["covered"].to_pylist(), part["doc_id"].to_numpy(), part["start"].to_numpy())
                 order, repeats = _sort_strings(raw, doc, start)
-                firsts = order[:0] if inner else order[~repeats]
-                suffix = [raw[i].tobytes() for i in firsts]
                 found, first, count = _joined(doc[order[repeats]], start[order[repeats]])
-                suffix = pa.array([None] * len(found) + suffix, pa.binary())
-                doc, start = np.append(found, doc[firsts]), np.append(first, start[firsts])
-                count = np.append(count, np.ones(len(firsts)))
+                firsts = order[:0] if inner else order[~repeats]
+                rows = np.concatenate([raw[firsts], np.stack([doc[firsts], start[firsts]], axis=1).astype(np.int64)
+                                       .view(np.uint8).reshape(-1, 16)], axis=1)
+                flat = np.ascontiguousarray(raw[firsts]).reshape(-1)
+                at = np.arange(len(firsts)) * LENGTH
+                target = (substring_hashes(flat, at, at + LENGTH) % np.uint64(buckets)).astype(np.int32)
+                rows = rows[np.argsort(target, kind="stable")]
+                targets, sizes = np.unique(target, return_counts=True)
+                ends = np.cumsum(sizes)
+                packed = [rows[e - n:e].tobytes() for e, n in zip(ends, sizes)]
+                more = len(packed)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32)), suffix],
-                    ["doc_id", "start", "count", "suffix"])
+                    [pa.array(np.append(found, np.zeros(more, np.int64))),
+                     pa.array(np.append(first, np.zeros(more)).astype(np.int32)),
+                     pa.array(np.append(count, np.zeros(more)).astype(np.int32)),
+                     pa.array(np.append(np.zeros(len(found)), targets).astype(np.int32)),
+                     pa.array([None] * len(found) + packed, pa.binary())],
+                    ["doc_id", "start", "count", "bucket", "packed"])
 
     return (runs.repartitionByRange(buckets, "seed", "doc_id", "start")
-            .mapInArrow(compare, "doc_id long, start int, count int, suffix binary"))
+            .mapInArrow(compare, "doc_id long, start int, count int, bucket int, packed binary"))
 
 
-def _sorted_suffixes(suffixes: DataFrame, buckets: int) -> DataFrame:
-    """(bucket, edge, suffix, doc_id, start, count): strings that repeat their neighbour in sorted order.
+def _repeated_strings(open_runs: DataFrame, buckets: int) -> DataFrame:
+    """(doc_id, start, count) of the strings in open runs that also start earlier.
 
-    The first and last string of each bucket come with their bytes (edge 0 and 1), so that the
-    boundaries can be compared afterwards.
+    A seed that spans several buckets is compared across their boundaries last: each bucket
+    passes on one copy of each of its strings, so a frequent string arrives once per bucket.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [b for b in batches if b.num_rows]
-        if not held:
-            return
-        table = pa.Table.from_batches(held)
-        doc, start = table["doc_id"].to_numpy(), table["start"].to_numpy()
-        raw = np.frombuffer(b"".join(table["suffix"].to_pylist()), dtype=np.uint8).reshape(-1, LENGTH)
-        order, repeats = _sort_strings(raw, doc, start)
-        ends = order[[0, -1]]
-        found, first, count = _joined(doc[order[repeats]], start[order[repeats]])
-        rows = len(found) + 2
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(rows, table["bucket"][0].as_py(), dtype=np.int32)),
-             pa.array(np.append(np.full(len(found), -1), [0, 1]).astype(np.int32)),
-             pa.array([None] * len(found) + [raw[i].tobytes() for i in ends], pa.binary()),
-             pa.array(np.append(found, doc[ends])), pa.array(np.append(first, start[ends]).astype(np.int32)),
-             pa.array(np.append(count, [1, 1]).astype(np.int32))],
-            ["bucket", "edge", "suffix", "doc_id", "start", "count"])
-
-    return (suffixes.repartitionByRange(buckets, "suffix", "doc_id", "start")
-            .withColumn("bucket", F.spark_partition_id())
-            .mapInArrow(compare, "bucket int, edge int, suffix binary, doc_id long, start int, count int"))
-
+        packed = [value for b in batches for value in b.column("packed").to_pylist()]
+        if packed:
+            rows = np.frombuffer(b"".join(packed), dtype=np.uint8).reshape(-1, LENGTH + 16)
+            doc, start = np.ascontiguousarray(rows[:, LENGTH:]).view(np.int64).T
+            order, repeats = _sort_strings(rows[:, :LENGTH], doc, start)
+            found, first, count = _joined(doc[order[repeats]], start[order[repeats]])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found), pa.array(first.astype(np.int32)), pa.array(count.astype(np.int32))],
+                ["doc_id", "start", "count"])
 
-def _repeated_strings(open_runs: DataFrame, buckets: int) -> DataFrame:
-    """(doc_id, start, count) of the strings in open runs that also start earlier."""
-    place = ["doc_id", "start", "count"]
     compared = materialize(_compared_runs(open_runs, buckets), "repeat_runs")
-    undecided = compared.filter("suffix is not null").select("suffix", "doc_id", "start")
-    found = materialize(_sorted_suffixes(undecided, buckets), "repeat_strings")
-    # Two rows per bucket: the first string of one is compared with the last of the one before.
-    before = F.lag("suffix").over(Window.partitionBy(F.lit(1)).orderBy("bucket", "edge"))
-    across = found.filter("edge >= 0").withColumn("before", before).filter("edge = 0 and suffix = before")
-    return (compared.filter("suffix is null").select(place).unionByName(found.filter("edge < 0").select(place))
-            .unionByName(across.select(place)))
+    across = (compared.filter("packed is not null").select("bucket", "packed").repartition(buckets, "bucket")
+              .mapInArrow(compare, "doc_id long, start int, count int"))
+    return compared.filter("packed is null").select("doc_id", "start", "count").unionByName(across)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
