@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HASH_PATTERN = "^[0-9a-f]{64}$"
+HASH_PATTERN = r"^[0-9a-f]{64}\z"
 
 
 def _keyed(df: DataFrame, table: str, index_col: str | None, extra_aggs) -> DataFrame:
