@@ -3,7 +3,8 @@
 Shingles are hashed into groups, and a document is a point whose coordinates count its shingles
 per group. The summed minima of two points' coordinates bound the size of the sets' intersection
 from above, for single documents and for the boxes of an R-tree alike, so most pairs are ruled
-out without their sets. Surviving pairs are verified on the texts.
+out without their sets. Surviving pairs are verified on the texts, first on a quarter of the
+shingles: group counts say little about long texts, which are the costly ones to move.
 
 The tree is distributed by shared shingles. With shingles in one global order, two similar sets
 share at least one of the first ``n - ceil(0.8 n) + 1`` shingles of each, so documents meet in the
@@ -242,6 +243,45 @@ def _bounded_pairs(pairs: DataFrame, points: DataFrame, percent: int) -> DataFra
             .select("src", "dst", "counts", "other").mapInArrow(check, "src long, dst long"))
 
 
+def _quarter(hashes: np.ndarray) -> np.ndarray:
+    """The shingles with the lowest quarter of hash values, as 32 bits each; ``hashes`` are sorted."""
+    return (hashes[:np.searchsorted(hashes, _HIGH >> np.uint64(2))] >> np.uint64(29)).astype(np.uint32)
+
+
+def quarter_allows(a: np.ndarray, size: int, other: np.ndarray, percent: int = PERCENT) -> bool:
+    """Whether a set can be similar to ``other``, given its size and its quarter ``a``.
+
+    Every common shingle of the quarter is found and all the others are taken as common, so a
+    similar pair always passes.
+    """
+    b = _quarter(other)
+    common = int(np.isin(a, b).sum()) + min(size - len(a), len(other) - len(b))
+    return similar(size, len(other), common, percent)
+
+
+def _plausible(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Drop pairs that a quarter of their shingles rules out; only that quarter is moved."""
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, left in chunks(batches):
+            hashes, first = shingle_sets(left)
+            quarters = [_quarter(hashes[a:b]).tobytes() for a, b in zip(first[:-1], first[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("src"), batch.column("dst"), pa.array(np.diff(first)), pa.array(quarters, pa.binary())],
+                ["src", "dst", "n", "quarter"])
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, right in chunks(batches):
+            hashes, first = shingle_sets(right)
+            ok = [quarter_allows(np.frombuffer(q, dtype=np.uint32), n, hashes[a:b], percent) for q, n, a, b in
+                  zip(batch.column("quarter").to_pylist(), batch.column("n").to_pylist(), first[:-1], first[1:])]
+            yield batch.select(["src", "dst"]).filter(pa.array(ok, pa.bool_()))
+
+    sent = (pairs.join(texts.select(F.col("point").alias("src"), "text"), "src").select("src", "dst", "text")
+            .mapInArrow(send, "src long, dst long, n long, quarter binary"))
+    return (sent.join(texts.select(F.col("point").alias("dst"), "text"), "dst")
+            .select("src", "dst", "n", "quarter", "text").mapInArrow(check, "src long, dst long"))
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets are similar indeed."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -253,7 +293,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                       for i in range(len(left))]
                 yield part.select(["src", "dst"]).filter(pa.array(ok, pa.bool_()))
 
-    return (pairs.join(texts.select(F.col("point").alias("src"), "text"), "src")
+    return (_plausible(pairs, texts, percent).join(texts.select(F.col("point").alias("src"), "text"), "src")
             .join(texts.select(F.col("point").alias("dst"), F.col("text").alias("other")), "dst")
             .select("src", "dst", "text", "other").mapInArrow(check, "src long, dst long"))
 
