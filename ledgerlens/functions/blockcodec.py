@@ -91,9 +91,8 @@ def _transaction(r: _Reader) -> dict:
     outputs = []
     for _ in range(r.count()):
         value = r.u64()
-        if value >= MAX_SATOSHI_FIELD:
-            raise MalformedBlock(f"output value {value} is out of range")
-        outputs.append({"value": value, "script": r.take(r.count())})
+        # No valid output holds that much; the block stays, with this value unknown.
+        outputs.append({"value": value if value < MAX_SATOSHI_FIELD else None, "script": r.take(r.count())})
     body_end = r.pos
     if segwit:
         for item in inputs:

@@ -2,7 +2,9 @@
 
 Alternating large-star / small-star rounds (Kiveris, Lattanzi, Mirrokni, Rastogi and
 Vassilvitskii, "Connected Components in MapReduce and Beyond", SoCC 2014). Each round is a
-grouped minimum and a join, so no node's neighbour list is ever gathered in one place, and
+grouped minimum and a join. The minima are written before they are joined: adaptive execution
+splits a skewed join between plain shuffles, but not one with an aggregate as a side, and the
+centre of a large component has most of the edges. So no neighbour list is gathered in one task;
 the number of rounds grows with the logarithm of the component size, not its diameter.
 When nothing changes the edges form one star per component, centred on its smallest
 address. Each round's edge set is written below the shared checkpoint folder, which
@@ -28,6 +30,7 @@ def _large_star(pairs: DataFrame) -> DataFrame:
     """Link every larger neighbour of u to the smallest member of u's closed neighbourhood."""
     both = pairs.select("u", "v").unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
     mins = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    mins = materialize(mins, "component_minima")
     linked = (both.filter(F.col("v") > F.col("u")).join(mins, "u")
               .select(F.col("v").alias("u"), F.col("m").alias("v")))
     return linked.distinct()
@@ -35,7 +38,7 @@ def _large_star(pairs: DataFrame) -> DataFrame:
 
 def _small_star(pairs: DataFrame) -> DataFrame:
     """Link u and its smaller neighbours to the smallest of them."""
-    mins = pairs.groupBy("u").agg(F.min("v").alias("m"))
+    mins = materialize(pairs.groupBy("u").agg(F.min("v").alias("m")), "component_minima")
     linked = pairs.join(mins, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     centre = mins.select("u", F.col("m").alias("v"))
     return linked.unionByName(centre).filter(F.col("u") != F.col("v")).distinct()
@@ -57,7 +60,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     vertices = (edges.select(F.explode(F.array("src", "dst")).alias("address")).distinct())
     pairs = materialize(_undirected_pairs(edges), "component_pairs")
     while True:
-        after_small = materialize(_small_star(_large_star(pairs)), "component_pairs")
+        after_small = materialize(_small_star(materialize(_large_star(pairs), "component_pairs")), "component_pairs")
         if _same(after_small, pairs):
             break
         pairs = after_small
@@ -65,5 +68,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     parent = pairs.select(F.col("u").alias("address"), F.col("v").alias("component"))
     labelled = (vertices.join(parent, "address", "left")
                 .select("address", F.coalesce("component", "address").alias("component")))
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    labelled = materialize(labelled, "component_labels")
+    sizes = materialize(labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")), "component_sizes")
     return labelled.join(sizes, "component").select("address", "component", "component_size")

@@ -96,18 +96,10 @@ def fee_stats(fees: DataFrame, unit: str = "hour", accuracy: int = 10_000) -> Da
                  F.percentile_approx("fee", 0.5, accuracy).alias("p50_fee")))
 
 
-def inflow_to(edges: DataFrame, receivers: DataFrame, max_receivers: int) -> DataFrame:
-    """Per bucket: flow value and edges paid to ``receivers`` (column address), and the
-    bucket's total flow value.
-
-    The receiver list is broadcast only under a stated bound: the caller passes the most
-    rows it can hold (for a share threshold t that is 1 / t), and the bound is checked.
-    """
-    n = receivers.count()
-    if n > max_receivers:
-        raise ValueError(f"{n} receivers exceed the stated bound of {max_receivers}")
-    marked = edges.join(F.broadcast(receivers.select(F.col("address").alias("dst"))
-                                    .withColumn("heavy", F.lit(True))), "dst", "left")
+def inflow_to(edges: DataFrame, receivers: DataFrame) -> DataFrame:
+    """Per bucket: flow value and edges paid to ``receivers`` (column address, each once), and
+    the bucket's total flow value."""
+    marked = edges.join(receivers.select(F.col("address").alias("dst"), F.lit(True).alias("heavy")), "dst", "left")
     heavy = F.coalesce(F.col("heavy"), F.lit(False))
     return (marked.groupBy("bucket").agg(
         F.sum(F.when(heavy, F.col("value")).otherwise(0.0)).alias("inflow_value"),

@@ -99,17 +99,15 @@ def scale_by_stddev(df: DataFrame, columns=BAR_COLUMNS) -> DataFrame:
 def feed_gaps(bars: DataFrame) -> DataFrame:
     """Every whole hour strictly between two consecutive bars of a venue that has no bar.
 
-    Consecutive bars are paired with ``lead``; only pairs more than an hour apart expand,
+    Consecutive bars are paired with ``lead``; only pairs with a whole hour between them expand,
     so the work grows with the number of missing hours, not with the feed's time range.
     """
     nxt = F.lead("ts").over(_by_venue())
     paired = bars.select("venue", "symbol", "ts", nxt.alias("next_ts"))
-    gaps = paired.filter(F.col("next_ts") > F.col("ts") + F.expr("INTERVAL 1 HOUR"))
-    return gaps.select(
-        "venue", "symbol",
-        F.explode(F.sequence(F.col("ts") + F.expr("INTERVAL 1 HOUR"),
-                             F.col("next_ts") - F.expr("INTERVAL 1 HOUR"),
-                             F.expr("INTERVAL 1 HOUR"))).alias("ts"))
+    first = F.date_trunc("hour", "ts") + F.expr("INTERVAL 1 HOUR")
+    last = F.date_trunc("hour", F.col("next_ts") - F.expr("INTERVAL 1 MICROSECOND"))
+    return paired.filter(first <= last).select(
+        "venue", "symbol", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))).alias("ts"))
 
 
 def missing_value_counts(df: DataFrame) -> DataFrame:
@@ -187,10 +185,11 @@ FROM price_bars
 
 # DuckDB statement of missing hours inside each feed's range.
 PRICE_FEED_GAPS_SQL = _BARS_CTE + """,
-r AS (SELECT venue, min(ts) AS lo, max(ts) AS hi, any_value(symbol) AS symbol FROM bars GROUP BY venue),
+r AS (SELECT venue, date_trunc('hour', min(ts)) AS lo, max(ts) AS hi, any_value(symbol) AS symbol FROM bars GROUP BY venue),
 h AS (SELECT venue, symbol, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS ts FROM r)
 SELECT h.venue, h.symbol, h.ts FROM h
-WHERE NOT EXISTS (SELECT 1 FROM bars b WHERE b.venue = h.venue AND b.ts = h.ts)
+WHERE h.ts > (SELECT min(ts) FROM bars b WHERE b.venue = h.venue)
+  AND NOT EXISTS (SELECT 1 FROM bars b WHERE b.venue = h.venue AND b.ts = h.ts)
 """
 
 # DuckDB statement of per-venue scaling by the sample standard deviation.

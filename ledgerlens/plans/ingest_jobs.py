@@ -50,14 +50,15 @@ def ingest_archive(files: DataFrame, out_dir: str) -> str:
     """Decode every landed file not yet ingested into ``out_dir``; returns this run's id.
 
     Writes blocks, transactions, inputs, outputs and witnesses partitioned by the UTC day
-    of block time, and quarantine (path, height, reason) for files that do not decode.
+    of block time, and quarantine (path, height, reason) for files that are empty or do not
+    decode.
     """
     spark = files.sparkSession
     run_id = uuid.uuid4().hex
-    todo = B.scan_raw_blocks(files)
+    todo, empty = B.scan_raw_blocks(files), B.empty_files(files)
     done = _committed_paths(spark, out_dir)
     if done is not None:
-        todo = todo.join(done, "path", "left_anti")
+        todo, empty = (df.join(done, "path", "left_anti") for df in (todo, empty))
     # Decoding is the expensive Python stage: do it once and let the five writers read
     # the written result.
     decoded = materialize(B.decode_blocks(todo), "decoded_blocks")
@@ -72,9 +73,9 @@ def ingest_archive(files: DataFrame, out_dir: str) -> str:
         (with_day(df).withColumn("ingest_run", F.lit(run_id))
          .hint("rebalance", "day").write.mode("append").partitionBy("day")
          .parquet(f"{out_dir}/{name}"))
-    B.quarantine(decoded).withColumn("ingest_run", F.lit(run_id)).write.mode("append").parquet(
+    B.quarantine(decoded).unionByName(empty).withColumn("ingest_run", F.lit(run_id)).write.mode("append").parquet(
         f"{out_dir}/quarantine")
-    (with_day(B.blocks_table(ok).join(ok.select("block_hash", "path"), "block_hash"))
+    (with_day(ok.select(*B.BLOCK_COLUMNS, "path"))
      .withColumn("ingest_run", F.lit(run_id))
      .write.mode("append").partitionBy("day").parquet(f"{out_dir}/blocks"))
     return run_id

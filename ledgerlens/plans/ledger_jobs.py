@@ -317,5 +317,4 @@ def exchange_inflow_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
     heavy = approx.heavy_receivers(
         read_landed(spark, folder, "tx_outputs", "tx_hash", "output_index", "address"), HEAVY_SHARE)
-    return features.inflow_to(edges_from_landing(spark, folder), heavy,
-                              max_receivers=int(1 / HEAVY_SHARE))
+    return features.inflow_to(edges_from_landing(spark, folder), heavy)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import models, prices
@@ -74,11 +74,14 @@ def regression_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- models
 
+def model_table(spark: SparkSession, folder: str) -> DataFrame:
+    """BTCUSD training rows, nulls included."""
+    return prices.training_table(bars(spark, folder)).filter(F.col("symbol") == MODEL_SYMBOL)
+
+
 def model_rows(spark: SparkSession, folder: str) -> DataFrame:
     """BTCUSD training rows without nulls, with the per-venue ordered split."""
-    table = (prices.training_table(bars(spark, folder))
-             .filter(F.col("symbol") == MODEL_SYMBOL).dropna())
-    return prices.ordered_split(table, TRAIN_SHARE)
+    return prices.ordered_split(model_table(spark, folder).dropna(), TRAIN_SHARE)
 
 
 def _train_price_model(spark: SparkSession, folder: str, spec: models.ModelSpec):
@@ -90,7 +93,7 @@ def price_model_training(spark: SparkSession, folder: str) -> DataFrame:
     """Tune the generalized linear model (48 points); also writes null counts of training rows."""
     rows = model_rows(spark, folder)
     out = run_folder(spark, "price_model_training")
-    train = rows.filter(F.col("split") == "train")
+    train = prices.ordered_split(model_table(spark, folder), TRAIN_SHARE).filter(F.col("split") == "train")
     prices.missing_value_counts(train.drop("split")).write.json(f"{out}/training_null_counts")
     report, _ = models.fit_and_report(rows, models.GLM, models.PRICE_FEATURES)
     return report
@@ -144,9 +147,7 @@ def ledger_price_training_set(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_price_model(spark: SparkSession, folder: str) -> DataFrame:
     """The tuned generalized linear model with price and ledger features."""
-    rows = ledger_price_training_set(spark, folder).dropna()
-    position = F.row_number().over(Window.partitionBy("venue").orderBy("ts"))
-    rows = prices.ordered_split(rows.withColumn("position", position), TRAIN_SHARE, "position")
+    rows = prices.ordered_split(ledger_price_training_set(spark, folder).dropna(), TRAIN_SHARE)
     cols = models.PRICE_FEATURES + models.LEDGER_FEATURES
     rows = rows.select("venue", "id", "ts", models.LABEL, "split",
                        *[F.col(c).cast("double").alias(c) for c in cols])

@@ -97,6 +97,13 @@ def scan_raw_blocks(files: DataFrame) -> DataFrame:
     return cleaned.filter(F.length("hex") > 0).dropDuplicates(["path"])
 
 
+def empty_files(files: DataFrame) -> DataFrame:
+    """(path, height, reason): one row per distinct path without a body."""
+    return (files.filter(F.coalesce(F.length(clean_body("body")), F.lit(0)) == 0)
+            .select("path", F.regexp_extract("path", HEIGHT_PATTERN, 1).try_cast("long").alias("height"),
+                    F.lit("empty file").alias("reason")).dropDuplicates(["path"]))
+
+
 def _decode_batches(batches):
     """Decode each block of each incoming Arrow batch; one output batch per block, so a
     task holds one decoded block at a time however many blocks its input batch carries."""

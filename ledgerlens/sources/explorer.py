@@ -69,11 +69,17 @@ def lower_key_initials(body: Column) -> Column:
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """(path, page, damaged): the parsed document under lower-case keys, and whether the
-    body is not one valid JSON document."""
+    body is not one valid JSON document.
+
+    The body is read as the only element of an array, so text after the document, or a second
+    document, breaks the array.
+    """
     body = F.col("body")
     text = F.when(body.rlike(CAPITALISED_KEY), lower_key_initials(body)).otherwise(body)
-    return pages.select("path", F.from_json(text, PAGE).alias("page"),
-                        F.try_parse_json(body).isNull().alias("damaged"))
+    parsed = pages.select("path", F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(PAGE)).alias("pages"),
+                          body.rlike(r"\}\s*\z").alias("closed"))
+    whole = F.col("closed") & (F.size("pages") == 1)
+    return parsed.select("path", F.get("pages", F.lit(0)).alias("page"), (~F.coalesce(whole, F.lit(False))).alias("damaged"))
 
 
 def damaged_pages(parsed: DataFrame) -> DataFrame:

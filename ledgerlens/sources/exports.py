@@ -70,16 +70,22 @@ FLOW_CSV_SCHEMA = StructType([
 FLOW_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
 
+# Address text survives exactly: spaces stay, null has its own marker, quotes are doubled.
+EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": "\\N",
+              "emptyValue": "", "quoteAll": True, "escape": '"'}
+
+
 def write_flows_csv(flows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Headerless CSV of payer, payee, value, tx_hash, time, in that order."""
     out = flows.select("payer", "payee", "value", "tx_hash",
                        F.date_format("ts", FLOW_TIME_FORMAT).alias("time"))
-    out.write.mode(mode).option("header", False).csv(path)
+    out.write.mode(mode).options(header=False, **EXACT_TEXT).csv(path)
 
 
 def read_flows_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headerless flow export with the fixed flow schema."""
-    return read_csv(spark, path, FLOW_CSV_SCHEMA, header=False)
+    return (spark.read.schema(FLOW_CSV_SCHEMA).options(header=False, multiLine=True, mode="FAILFAST", **EXACT_TEXT)
+            .csv(path))
 
 
 # Types of the hourly feature export; the bucket is text such as 2024-03-05-07.

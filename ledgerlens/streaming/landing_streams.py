@@ -43,24 +43,12 @@ def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-# Most keys a batch may broadcast when it probes the stored state; above this the probe
-# falls back to a shuffled join. Batches are sized by maxFilesPerTrigger, so this is the
-# bound that keeps the probe a map-side filter over the state.
-MAX_BROADCAST_KEYS = 2_000_000
-
-
-def rows_with_keys(state: DataFrame, keys: DataFrame, key: str,
-                   max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
+def rows_with_keys(state: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Rows of ``state`` whose ``key`` is among ``keys`` (one column named ``key``).
 
-    The key set comes from one batch. Its size is counted first: under the bound it is
-    broadcast and the state is filtered where it is read, without shuffling the state;
-    above the bound both sides are shuffled.
+    The key set comes from one batch; adaptive execution broadcasts it if its measured size allows.
     """
-    distinct = keys.select(key).distinct()
-    if distinct.count() <= max_broadcast:
-        distinct = F.broadcast(distinct)
-    return state.join(distinct, key, "left_semi")
+    return state.join(keys.select(key).distinct(), key, "left_semi")
 
 
 def _batch_dir(root: str, table: str, batch_id: int) -> str:

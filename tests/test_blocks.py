@@ -116,10 +116,12 @@ def test_ingest_and_audit_and_flows(spark, tmp_path):
     assert tx[0]["tx_value"] == 4_999_990_000 and tx[1]["num_inputs"] == 1
     assert read_ingested(spark, out, "witnesses").count() == 1
     quarantined = {r["path"][-10:]: r["reason"] for r in read_ingested(spark, out, "quarantine").collect()}
-    assert set(quarantined) == {"blk102.dat", "blk103.dat"}
+    assert set(quarantined) == {"blk101.dat", "blk102.dat", "blk103.dat"}
+    assert quarantined["blk101.dat"] == "empty file"
     # A rerun finds nothing new and adds nothing.
     ingest_archive(files, out)
     assert read_ingested(spark, out, "transactions").count() == 2
+    assert read_ingested(spark, out, "quarantine").count() == 3
 
     audit = {r["path"][-10:]: (r["status"], r["copies"]) for r in
              B.audit(files, B.decode_blocks(B.scan_raw_blocks(files))).collect()}
@@ -132,6 +134,19 @@ def test_ingest_and_audit_and_flows(spark, tmp_path):
     assert sorted(r["value"] for r in flows.collect()) == [1_999_990_000.0, 3_000_000_000.0]
 
 
+def test_one_block_under_two_paths_gives_one_row_per_file(spark, tmp_path):
+    out = str(tmp_path / "ingest")
+    ingest_archive(_files(spark, [("a/blk1.dat", BLOCK_HEX), ("b/blk1.dat", BLOCK_HEX)]), out)
+    assert sorted(r["path"] for r in read_ingested(spark, out, "blocks").collect()) == ["a/blk1.dat", "b/blk1.dat"]
+    assert read_ingested(spark, out, "transactions").count() == 2
+
+
+def test_an_impossible_output_value_is_unknown_and_the_block_stays():
+    changed = BLOCK_HEX.replace("00f2052a01000000", "00000000000000f0")  # made up: 2^63 and more
+    block = decode_block(bytes.fromhex(changed))
+    assert [o["value"] for o in block["txs"][0]["outputs"]] == [None] and block["tx_count"] == 2
+
+
 def test_three_byte_count_for_253_bytes():
     # A made-up coinbase whose single output script is 253 bytes long, so its length is
     # written as fd followed by two bytes.

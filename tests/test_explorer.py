@@ -6,6 +6,7 @@ import json
 from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from ledgerlens.plans import ingest_jobs
 from ledgerlens.sources import explorer as X
@@ -67,6 +68,22 @@ def test_both_spellings_and_damage(spark):
     assert [r["path"] for r in X.damaged_pages(parsed).collect()] == ["p3"]
 
 
+def test_only_one_complete_document_counts(spark):
+    page = '{"blocks": [{"hash": "h", "height": 1, "tx": []}]}'
+    bodies = {"plain": page + "\n", "repeated key": page[:-1] + ', "x": 1, "x": 2}', "trailing text": page + "<html>error",
+              "two documents": page + page, "a list": page + "," + page, "cut": page[:-3], "empty": "", "null": None}
+    parsed = X.parse_pages(spark.createDataFrame(list(bodies.items()), "path string, body string"))
+    assert {r["path"] for r in X.explode_blocks(parsed).collect()} == {"plain", "repeated key"}
+    assert {r["path"] for r in X.damaged_pages(parsed).collect()} == set(bodies) - {"plain", "repeated key"}
+
+
+def test_a_very_large_page_is_kept(spark):
+    size = 140 << 20
+    page = F.concat(F.lit('{"blocks": [{"hash": "h", "note": "'), F.repeat(F.lit("x"), F.lit(size)), F.lit('"}]}'))
+    parsed = X.parse_pages(spark.range(1).select(F.lit("p").alias("path"), page.alias("body")))
+    assert [r["block_hash"] for r in X.blocks_table(X.explode_blocks(parsed)).select("block_hash").collect()] == ["h"]
+
+
 def test_jobs_match_sql(spark, data_root):
     from conftest import assert_same_rows, duckdb_frame
 

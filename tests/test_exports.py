@@ -19,6 +19,16 @@ def test_transactions_csv_round_trip_keeps_first_row_and_large_values(spark, tmp
     assert sorted(map(tuple, back.collect())) == sorted(rows)
 
 
+def test_flow_csv_keeps_address_text_exactly(spark, tmp_path):
+    texts = [" a", "b ", "", None, 'say "x"', "c,d", "line\nbreak", "back\\slash", "\\"]
+    flows = spark.createDataFrame([(t, "p", 1.5, str(i), datetime(2024, 1, 1)) for i, t in enumerate(texts)],
+                                  "payer string, payee string, value double, tx_hash string, ts timestamp")
+    path = str(tmp_path / "flows")
+    exports.write_flows_csv(flows, path)
+    back = {int(r["tx_hash"]): r["payer"] for r in exports.read_flows_csv(spark, path).collect()}
+    assert [back[i] for i in range(len(texts))] == texts
+
+
 def test_ledger_parquet_by_day(spark, tmp_path):
     df = spark.createDataFrame([("a", datetime(2024, 1, 1, 5)), ("b", datetime(2024, 1, 2, 5))],
                                "tx_hash string, ts timestamp")
@@ -33,13 +43,13 @@ def test_raw_price_file_with_crlf_and_rounded_epochs(spark, tmp_path):
     # Made-up bars in the raw export layout: CRLF line ends, no final newline, epoch
     # column rounded so it cannot order the bars; the date text must.
     text = ("Timestamp,Date,Symbol,Open,High,Low,Close,Volume\r\n"
-            "1.63754E+12,2021-11-28 23:00:00,BTCUSD,1,2,0.5,56356.18,10\r\n"
-            "1.63754E+12,2021-11-28 22:00:00,BTCUSD,1,2,0.5,56076.09,\r\n"
-            "1.63754E+12,2021/11/28 21:00,BTCUSD,1,2,0.5,57335.37,7")
+            "1.63754E+12,2021-11-28 23:00:00,BTCUSD,1,2,0.5,120.5,10\r\n"
+            "1.63754E+12,2021-11-28 22:00:00,BTCUSD,1,2,0.5,118.25,\r\n"
+            "1.63754E+12,2021/11/28 21:00,BTCUSD,1,2,0.5,119.75,7")
     path = tmp_path / "bars.csv"
     path.write_bytes(text.encode())
     raw = exports.read_price_csv(spark, str(path), venue="v1")
     assert raw.count() == 3 and raw.filter("volume IS NULL").count() == 1
     table = prices.training_table(prices.parse_bars(raw)).orderBy("id").collect()
     assert [(r["id"], r["close"], r["future_price"]) for r in table] == [
-        (1, 57335.37, 56076.09), (2, 56076.09, 56356.18)]
+        (1, 119.75, 118.25), (2, 118.25, 120.5)]

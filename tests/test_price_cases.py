@@ -63,6 +63,12 @@ def test_gaps_listed_between_bars(spark):
     assert [r["ts"].hour for r in gaps] == [2, 3]
 
 
+def test_gaps_are_whole_hours(spark):
+    rows = [(0.0, f"2024-03-05 {t}:00", "BTCUSD", "v", 1.0, 1.0, 1.0, 1.0, 1.0) for t in ("00:30", "03:30")]
+    gaps = prices.feed_gaps(prices.parse_bars(_raw(spark, rows))).orderBy("ts").collect()
+    assert [(r["ts"].hour, r["ts"].minute) for r in gaps] == [(1, 0), (2, 0), (3, 0)]
+
+
 def test_newest_first_numbering_gives_the_old_split(spark):
     rows = [(0.0, f"2024-03-05 {h:02d}:00:00", "BTCUSD", "v", 1.0, 1.0, 1.0, float(h), 1.0)
             for h in range(11)]

@@ -106,10 +106,7 @@ def test_block_stream_matches_batch_ingest(spark, data_root, tmp_path):
     assert read_ingested(spark, out, "quarantine").count() >= 1
 
 
-def test_state_probe_same_with_and_without_broadcast(spark):
+def test_state_probe_keeps_rows_of_the_batch_keys(spark):
     state = spark.createDataFrame([(f"k{i}", i) for i in range(50)], "tx_hash string, v int")
     keys = spark.createDataFrame([("k3",), ("k7",), ("k7",), ("zz",)], "tx_hash string")
-    small = S.rows_with_keys(state, keys, "tx_hash")
-    shuffled = S.rows_with_keys(state, keys, "tx_hash", max_broadcast=0)
-    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, shuffled.collect())) == [
-        ("k3", 3), ("k7", 7)]
+    assert sorted(map(tuple, S.rows_with_keys(state, keys, "tx_hash").collect())) == [("k3", 3), ("k7", 7)]
