@@ -38,6 +38,7 @@ GROUPS = 256
 LEAF = 16
 ORDER_SAMPLE, ORDER_COPIES = 4000, 4
 _HIGH = np.uint64(1 << 63)
+PAIR = ["src", "dst", "left", "right"]
 
 
 def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -259,6 +260,12 @@ def quarter_allows(a: np.ndarray, size: int, other: np.ndarray, percent: int = P
     return similar(size, len(other), common, percent)
 
 
+def _pair_schema(texts: DataFrame) -> str:
+    """A pair of points and, as left and right, the documents that hold their texts."""
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return f"src long, dst long, left {kind}, right {kind}"
+
+
 def _plausible(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Drop pairs that a quarter of their shingles rules out; only that quarter is moved."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -266,23 +273,23 @@ def _plausible(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             hashes, first = shingle_sets(left)
             quarters = [_quarter(hashes[a:b]).tobytes() for a, b in zip(first[:-1], first[1:])]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("src"), batch.column("dst"), pa.array(np.diff(first)), pa.array(quarters, pa.binary())],
-                ["src", "dst", "n", "quarter"])
+                [*(batch.column(c) for c in PAIR), pa.array(np.diff(first)), pa.array(quarters, pa.binary())],
+                [*PAIR, "n", "quarter"])
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, right in chunks(batches):
             hashes, first = shingle_sets(right)
             ok = [quarter_allows(np.frombuffer(q, dtype=np.uint32), n, hashes[a:b], percent) for q, n, a, b in
                   zip(batch.column("quarter").to_pylist(), batch.column("n").to_pylist(), first[:-1], first[1:])]
-            yield batch.select(["src", "dst"]).filter(pa.array(ok, pa.bool_()))
+            yield batch.select(PAIR).filter(pa.array(ok, pa.bool_()))
 
-    sent = (pairs.join(texts.select(F.col("point").alias("src"), "text"), "src").select("src", "dst", "text")
-            .mapInArrow(send, "src long, dst long, n long, quarter binary"))
-    return (sent.join(texts.select(F.col("point").alias("dst"), "text"), "dst")
-            .select("src", "dst", "n", "quarter", "text").mapInArrow(check, "src long, dst long"))
+    sent = (pairs.join(texts.select(F.col("doc_id").alias("left"), "text"), "left").select(*PAIR, "text")
+            .mapInArrow(send, _pair_schema(texts) + ", n long, quarter binary"))
+    return (sent.join(texts.select(F.col("doc_id").alias("right"), "text"), "right")
+            .select(*PAIR, "n", "quarter", "text").mapInArrow(check, _pair_schema(texts)))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, points: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets are similar indeed."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, left in chunks(batches):
@@ -293,8 +300,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                       for i in range(len(left))]
                 yield part.select(["src", "dst"]).filter(pa.array(ok, pa.bool_()))
 
-    return (_plausible(pairs, texts, percent).join(texts.select(F.col("point").alias("src"), "text"), "src")
-            .join(texts.select(F.col("point").alias("dst"), F.col("text").alias("other")), "dst")
+    for point, doc in (("src", "left"), ("dst", "right")):
+        pairs = pairs.join(points.select(F.col("point").alias(point), F.col("doc_id").alias(doc)), point)
+    return (_plausible(pairs, texts, percent).join(texts.select(F.col("doc_id").alias("left"), "text"), "left")
+            .join(texts.select(F.col("doc_id").alias("right"), F.col("text").alias("other")), "right")
             .select("src", "dst", "text", "other").mapInArrow(check, "src long, dst long"))
 
 
@@ -312,13 +321,14 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     points = materialize(members.filter("n > 0").groupBy("point").agg(
         F.min("doc_id").alias("doc_id"), F.first("counts").alias("counts")), "near_points")
     blocks = materialize(_blocks(docs, _frequent(docs, members.count()), percent), "near_blocks")
-    crowded = points.join(blocks.select("point").distinct(), "point", "left_semi").select("point", "doc_id")
-    texts = stored_by(crowded.join(docs, "doc_id").select("point", "text"), "point", "near_texts")
+    crowded = points.join(blocks.select("point").distinct(), "point", "left_semi").select("doc_id")
+    # A shuffled join leaves each bucket's texts in one task, which then writes one file.
+    texts = stored_by(docs.join(crowded.hint("shuffle_hash"), "doc_id", "left_semi"), "doc_id", "near_texts")
 
-    pivots = materialize(_verified(_bounded_pairs(_pivot_pairs(blocks), points, percent), texts, percent), "near_links")
+    pivots = materialize(_verified(_bounded_pairs(_pivot_pairs(blocks), points, percent), points, texts, percent), "near_links")
     parts = connected_components(pivots).select(F.col("address").alias("point"), F.col("component").alias("part"))
     parts = materialize(parts, "near_parts")
-    rest = materialize(_verified(_tree_candidates(blocks, points, parts, percent), texts, percent), "near_links")
+    rest = materialize(_verified(_tree_candidates(blocks, points, parts, percent), points, texts, percent), "near_links")
     links = pivots.unionByName(rest)
     parts = materialize(connected_components(links).select(
         F.col("address").alias("point"), F.col("component").alias("part")), "near_parts")
