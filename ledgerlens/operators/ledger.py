@@ -143,8 +143,7 @@ def attribute_flows(transactions: DataFrame, inputs: DataFrame, outputs: DataFra
     is_in, is_out = F.col("side") == "in", F.col("side") == "out"
     resolved_in = is_in & F.col("amount").isNotNull()
     # Per-transaction counts, S and ts as a grouped aggregate (partial aggregation before
-    # the shuffle), joined back on tx_hash; a transaction holding a large share of all rows
-    # is then a skewed join partition, which adaptive execution splits.
+    # the shuffle), joined back on tx_hash. The size of a block bounds a transaction's rows.
     n_resolved, n_paid = F.count_if(resolved_in), F.count_if(is_out)
     stats = stacked.groupBy("tx_hash").agg(
         F.max("ts").alias("tx_ts"),
