@@ -5,8 +5,10 @@ first level is the number of tokens, the next ones are the leading and the closi
 numbers generalised. Lines that end in the same leaf share a template; what differs between them,
 in the middle, is a variable field.
 
-A template recurs if many documents hold it in different surroundings. Copies of one document
-repeat its lines with the same neighbours, and those lines stay.
+A template recurs if enough unrelated documents hold it. Near copies of one document repeat all of
+its lines, so they count as one document together: each weighs one over the number of its copies.
+That number is read off the clauses of its text. In a copy nearly all of them stand in as many
+documents as there are copies; in a document of its own, many stand nowhere else.
 """
 
 from __future__ import annotations
@@ -20,33 +22,58 @@ from ledgerlens.session import materialize
 LEADING, CLOSING = 4, 3
 LEAST_TOKENS = 4
 LEAST_DOCUMENTS = 8
-# Share of a template's documents that must differ in the lines around it.
+# Share of a template's documents that must be unrelated.
 LEAST_VARIETY = 0.5
+# Near copies share at least four fifths of their text.
+OWN_SHARE = 0.2
+CLAUSE_END = r"[.,;:!?\n\u3002\uFF0C\u3001\uFF1B\uFF1A\uFF01\uFF1F]\s*"
 
 
-def template(line: Column) -> Column:
-    """Hash of a line's path in the tree; null for lines with too few tokens."""
-    return let(words(line), lambda w: F.when(F.size(w) >= LEAST_TOKENS, F.xxhash64(
-        F.size(w), F.slice(w, 1, LEADING), F.slice(w, -CLOSING, CLOSING))))
+def _general(text: str) -> Column:
+    return F.regexp_replace(text, "[0-9]+", "0")
 
 
-def template_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, line, template, around): every line that has a template; lines count from 0."""
-    general = F.regexp_replace("text", "[0-9]+", "0")
-    placed = let(F.transform(F.split(general, "\n", -1), lambda x: F.struct(template(x).alias("t"), F.xxhash64(x).alias("h"))),
-                 lambda lines: F.transform(lines, lambda x, i: F.struct(
-                     i.alias("line"), x["t"].alias("template"),
-                     F.xxhash64(F.get(lines, i - 1)["h"], F.get(lines, i + 1)["h"]).alias("around"))))
-    return docs.select("doc_id", F.explode(placed).alias("l")).select("doc_id", "l.*").filter("template is not null")
+def template(line: Column) -> Column:
+    """(template, words): hash of a line's path in the tree, and its number of tokens.
+
+    Null for lines with too few tokens.
+    """
+    return let(words(line), lambda w: F.when(F.size(w) >= LEAST_TOKENS, F.struct(
+        F.xxhash64(F.size(w), F.slice(w, 1, LEADING), F.slice(w, -CLOSING, CLOSING)).alias("template"),
+        F.size(w).alias("words"))))
 
 
-def recurring_templates(lines: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
-    """(template) of those that enough documents hold in different surroundings."""
-    per_doc = lines.groupBy("template", "doc_id").agg(F.min("around").alias("around"))
-    return (per_doc.groupBy("template", "around").agg(F.count("*").alias("n"))
-            .groupBy("template").agg(F.sum("n").alias("documents"), F.count("*").alias("varieties"))
-            .filter((F.col("varieties") >= least_documents)
-                    & (F.col("varieties") >= LEAST_VARIETY * F.col("documents"))).select("template"))
+def template_lines(docs: DataFrame) -> DataFrame:
+    """(doc_id, line, template, words): every line that has a template; lines count from 0."""
+    lines = F.transform(F.split(_general("text"), "\n", -1), template)
+    return (docs.select("doc_id", F.posexplode(lines).alias("line", "l")).filter("l is not null")
+            .select("doc_id", "line", "l.*"))
+
+
+def copied_documents(docs: DataFrame) -> DataFrame:
+    """(doc_id, copies): documents that have near copies, and how many there are with themselves."""
+    clauses = materialize(
+        docs.select("doc_id", F.explode(F.array_distinct(F.split(_general("text"), CLAUSE_END, -1))).alias("c"))
+        .select("doc_id", F.xxhash64("c").alias("clause"), F.length("c").alias("size")).filter("size > 0"), "clauses")
+    shared = clauses.groupBy("clause").agg(F.count("*").alias("documents")).filter("documents > 1")
+    repeated = materialize(clauses.join(shared, "clause").select("doc_id", "size", "documents"), "repeated_clauses")
+    own = (clauses.groupBy("doc_id").agg(F.sum("size").alias("total"))
+           .join(repeated.groupBy("doc_id").agg(F.sum("size").alias("repeated")), "doc_id")
+           .filter(F.col("repeated") >= (1 - OWN_SHARE) * F.col("total"))
+           .select("doc_id", (F.col("total") - F.col("repeated")).alias("size"), F.lit(1).cast("long").alias("documents")))
+    own = materialize(own, "own_clauses")
+    return (repeated.join(own.select("doc_id"), "doc_id", "left_semi").unionByName(own).groupBy("doc_id")
+            .agg(F.percentile("documents", F.lit(OWN_SHARE), F.col("size")).alias("copies")).filter("copies > 1"))
+
+
+def recurring_templates(lines: DataFrame, copied: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
+    """(template) of those that enough unrelated documents hold."""
+    per_doc = lines.groupBy("template", "doc_id").agg(F.first("words").alias("words"))
+    return (per_doc.join(copied, "doc_id", "left").groupBy("template")
+            .agg(F.first("words").alias("words"), F.sum(1 / F.coalesce("copies", F.lit(1.0))).alias("documents"),
+                 F.count("*").alias("holders"))
+            .filter((F.round("documents", 3) >= least_documents)
+                    & (F.col("documents") >= LEAST_VARIETY * F.col("holders"))).select("template"))
 
 
 def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
@@ -55,8 +82,10 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS
     All rows and other columns stay; a null text stays null. Texts keep their remaining lines in
     order. doc_id identifies a document: rows that share one lose the same lines.
     """
-    lines = materialize(template_lines(docs.select("doc_id", "text")), "template_lines")
-    recurring = materialize(recurring_templates(lines, least_documents), "templates")
+    texts = docs.select("doc_id", "text")
+    lines = materialize(template_lines(texts), "template_lines")
+    copied = materialize(copied_documents(texts), "copied_documents")
+    recurring = materialize(recurring_templates(lines, copied, least_documents), "templates")
     dropped = (lines.join(recurring, "template").groupBy(F.col("doc_id").alias("_doc"))
                .agg(F.collect_set("line").alias("_lines")))
     kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda x, i: ~F.array_contains("_lines", i)), "\n")
