@@ -22,8 +22,6 @@ from ledgerlens.session import materialize
 LEADING, CLOSING = 4, 3
 LEAST_TOKENS = 4
 LEAST_DOCUMENTS = 8
-# Share of a template's documents that must be unrelated.
-LEAST_VARIETY = 0.5
 # Near copies share at least four fifths of their text.
 OWN_SHARE = 0.2
 CLAUSE_END = r"[.,;:!?\n\u3002\uFF0C\u3001\uFF1B\uFF1A\uFF01\uFF1F]\s*"
@@ -70,10 +68,8 @@ def recurring_templates(lines: DataFrame, copied: DataFrame, least_documents: in
     """(template) of those that enough unrelated documents hold."""
     per_doc = lines.groupBy("template", "doc_id").agg(F.first("words").alias("words"))
     return (per_doc.join(copied, "doc_id", "left").groupBy("template")
-            .agg(F.first("words").alias("words"), F.sum(1 / F.coalesce("copies", F.lit(1.0))).alias("documents"),
-                 F.count("*").alias("holders"))
-            .filter((F.round("documents", 3) >= least_documents)
-                    & (F.col("documents") >= LEAST_VARIETY * F.col("holders"))).select("template"))
+            .agg(F.first("words").alias("words"), F.sum(1 / F.coalesce("copies", F.lit(1.0))).alias("documents"))
+            .filter(F.round("documents", 3) >= least_documents).select("template"))
 
 
 def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
