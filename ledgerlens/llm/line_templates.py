@@ -20,7 +20,11 @@ from ledgerlens.llm.columns import let, words
 from ledgerlens.session import materialize
 
 LEADING, CLOSING = 4, 3
+# Lines of fewer tokens have no variable field in the middle.
 LEAST_TOKENS = 4
+# A line recurs once unrelated documents repeat this many words of it, which takes from two
+# documents for long lines to LEAST_DOCUMENTS for short ones.
+REPEATED_WORDS = 100
 LEAST_DOCUMENTS = 8
 # Near copies share at least four fifths of their text.
 OWN_SHARE = 0.2
@@ -34,9 +38,11 @@ def _general(text: str) -> Column:
 def template(line: Column) -> Column:
     """(template, words): hash of a line's path in the tree, and its number of tokens.
 
-    Null for lines with too few tokens.
+    Null for lines without tokens, and for short ones that hold numbers but no letter: these are
+    all variable.
     """
-    return let(words(line), lambda w: F.when(F.size(w) >= LEAST_TOKENS, F.struct(
+    fixed = ~F.regexp_like(line, F.lit(r"^[^\p{L}]*0[^\p{L}]*$"))
+    return let(words(line), lambda w: F.when((F.size(w) >= LEAST_TOKENS) | ((F.size(w) > 0) & fixed), F.struct(
         F.xxhash64(F.size(w), F.slice(w, 1, LEADING), F.slice(w, -CLOSING, CLOSING)).alias("template"),
         F.size(w).alias("words"))))
 
@@ -67,9 +73,10 @@ def copied_documents(docs: DataFrame) -> DataFrame:
 def recurring_templates(lines: DataFrame, copied: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """(template) of those that enough unrelated documents hold."""
     per_doc = lines.groupBy("template", "doc_id").agg(F.first("words").alias("words"))
+    needed = F.least(F.lit(least_documents), F.greatest(F.lit(2), F.ceil(F.lit(REPEATED_WORDS) / F.col("words"))))
     return (per_doc.join(copied, "doc_id", "left").groupBy("template")
             .agg(F.first("words").alias("words"), F.sum(1 / F.coalesce("copies", F.lit(1.0))).alias("documents"))
-            .filter(F.round("documents", 3) >= least_documents).select("template"))
+            .filter(F.round("documents", 3) >= needed).select("template"))
 
 
 def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
