@@ -6,6 +6,10 @@ decomposition of the benchmark's term matrix gives the axes (Halko, Martinsson a
 "Finding Structure with Randomness", 2011). Windows whose cosine with a passage is high are then
 checked word by word: the longest common subsequence must cover most of the passage, or a good
 part of it together with the passage's ending, which holds the answer.
+
+A passage much shorter than a window, or one of a benchmark with more topics than axes, can lie far
+from the window that holds it. So every place that shares SHINGLE successive words with a passage is
+checked too, and no word-for-word copy depends on the latent space.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.textbytes import Texts, chunks, substring_hashes, words_of
+from ledgerlens.llm.textbytes import Texts, chunks, mix, substring_hashes, words_of
 from ledgerlens.session import ship_package
 
 TERMS = 1 << 15
@@ -28,8 +32,11 @@ STEP = 24
 LEAST_COSINE = 0.65
 LEAST_SHARE, PARAPHRASE_SHARE = 0.7, 0.5
 ANSWER_WORDS = 5
-# Shorter passages are too common to mean anything.
+# Shorter passages must stand in a document word for word.
 LEAST_WORDS = 8
+# Passages with fewer words than a shingle are common phrases and not searched.
+SHINGLE = 4
+_FILTER = np.uint64((1 << 22) - 1)
 ITEMS_AT_ONCE = 4000
 
 
@@ -44,6 +51,15 @@ def _terms(hashes: np.ndarray) -> np.ndarray:
     return (hashes % np.uint64(TERMS)).astype(np.int64)
 
 
+def _shingles(hashes: np.ndarray) -> np.ndarray:
+    """Hash of the SHINGLE words from each place on; the last places have none."""
+    n = max(len(hashes) - SHINGLE + 1, 0)
+    rolled = np.zeros(n, np.uint64)
+    for k in range(SHINGLE):
+        rolled = mix(rolled + hashes[k:k + n])
+    return rolled
+
+
 def _blocks(values: np.ndarray, size: int) -> pa.RecordBatch:
     """An array of doubles as rows (block, part) of ``size`` values each."""
     parts = [values[at:at + size].tobytes() for at in range(0, len(values), size)]
@@ -129,6 +145,8 @@ def common_subsequence(a: list[int], b: list[int]) -> int:
 
 
 def _confirmed(item: list[int], words: list[int]) -> float | None:
+    if len(item) < LEAST_WORDS:
+        return 1.0 if any(words[i:i + len(item)] == item for i in range(len(words) - len(item) + 1)) else None
     share = common_subsequence(item, words) / len(item)
     if share >= LEAST_SHARE:
         return share
@@ -137,6 +155,32 @@ def _confirmed(item: list[int], words: list[int]) -> float | None:
     return share if share >= PARAPHRASE_SHARE and told else None
 
 
+class ShingleIndex:
+    """Where each shingle of the passages stands."""
+
+    def __init__(self, items: list[tuple[int, list[int]]]):
+        parts = [_shingles(np.array(words, dtype=np.uint64)) for _, words in items]
+        keys = np.concatenate(parts)
+        order = np.argsort(keys, kind="stable")
+        self.keys = keys[order]
+        self.item = np.repeat(np.arange(len(items)), [len(p) for p in parts])[order]
+        self.offset = np.concatenate([np.arange(len(p)) for p in parts])[order]
+        self.maybe = np.zeros(int(_FILTER) + 1, dtype=bool)
+        self.maybe[self.keys & _FILTER] = True
+
+    def places(self, hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Distinct rows (text, item, start): a passage that began at word ``start`` would share a shingle there."""
+        found = _shingles(hashes)
+        at = np.flatnonzero(self.maybe[found & _FILTER])
+        text = np.searchsorted(first, at, "right") - 1
+        inside = at + SHINGLE <= first[text + 1]
+        at, text = at[inside], text[inside]
+        lo, hi = (np.searchsorted(self.keys, found[at], side) for side in ("left", "right"))
+        n = hi - lo
+        entry = np.repeat(lo - np.cumsum(n) + n, n) + np.arange(n.sum())
+        return np.unique(np.stack([np.repeat(text, n), self.item[entry], np.repeat(at, n) - self.offset[entry]], axis=1), axis=0)
+
+
 def _matches(docs: DataFrame, items: list[tuple[int, list[int]]], axes: np.ndarray, weights: np.ndarray) -> DataFrame:
     scaled = axes * weights[:, None].astype(np.float32)
     # Terms that no passage has lie at the origin; they share row 0.
@@ -145,10 +189,11 @@ def _matches(docs: DataFrame, items: list[tuple[int, list[int]]], axes: np.ndarr
     row[known] = np.arange(1, len(known) + 1)
     latent = np.stack([scaled[np.array(words, dtype=np.uint64) % np.uint64(TERMS)].sum(axis=0) for _, words in items])
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-    shared = docs.sparkSession.sparkContext.broadcast((items, np.concatenate([0 * scaled[:1], scaled[known]]), row, latent))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (items, np.concatenate([0 * scaled[:1], scaled[known]]), row, latent, ShingleIndex(items)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, scaled, row, latent = shared.value
+        items, scaled, row, latent, index = shared.value
         for batch, texts in chunks(batches):
             hashes, first = _hashed_words(texts)
             # Steps of every text, and the latent sums of the words in them.
@@ -175,6 +220,15 @@ def _matches(docs: DataFrame, items: list[tuple[int, list[int]]], axes: np.ndarr
                 share = _confirmed(words, around.tolist())
                 if share is not None:
                     best[d, i] = max(best.get((d, i), 0.0), share)
+            for d, i, start in index.places(hashes, first).tolist():
+                words = items[i][1]
+                if best.get((d, i), 0.0) < 1:
+                    # Room for words that were put in between.
+                    room = len(words) // 2
+                    around = hashes[max(first[d], start - room):min(first[d + 1], start + len(words) + room)]
+                    share = _confirmed(words, around.tolist())
+                    if share is not None:
+                        best[d, i] = max(best.get((d, i), 0.0), share)
             found = sorted(best)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array([d for d, _ in found], pa.int64())),
@@ -189,7 +243,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, share): documents that hold a benchmark passage, and how much of it.
 
     ``share`` is the part of the passage's words found in order. Null and empty texts match
-    nothing, nor do passages of fewer than eight words. The benchmark is a set of queries: its
+    nothing. Passages of fewer than LEAST_WORDS words match word for word only, and those of fewer
+    than SHINGLE words not at all. The benchmark is a set of queries: its
     passages are broadcast ITEMS_AT_ONCE at a time, each time against all documents.
     """
     ship_package(docs.sparkSession)
@@ -204,7 +259,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     passages = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").filter("text is not null")
     items = [(row.item_id, np.array(row.words).astype(np.int64).view(np.uint64).tolist())
              for row in passages.mapInArrow(read, "item_id long, words array<long>").toLocalIterator()
-             if len(row.words) >= LEAST_WORDS]
+             if len(row.words) >= SHINGLE]
     if not items:
         return docs.select("doc_id", F.lit(0).cast("long").alias("item_id"), F.lit(0.0).alias("share")).filter("false")
     weights = inverse_frequencies(docs)
