@@ -1,6 +1,8 @@
 """Prepare the documents of a corpus for training, stage by stage.
 
-Each stage takes the documents that the one before it wrote and returns those it keeps.
+Each stage takes the documents that the one before it wrote and returns those it keeps. What a stage
+finds is tied to documents by doc_id, so those without one pass the filters for language and near
+duplicates as they are.
 """
 
 from __future__ import annotations
@@ -19,11 +21,17 @@ from ledgerlens.session import materialize
 LEAST_LANGUAGE_SCORE = 0.3
 
 
+def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose doc_id is among ``ids``, and those without a doc_id."""
+    kept = docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return kept.unionByName(docs.filter("doc_id is null"))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose language is recognised."""
     found = identify_languages(docs, learned_profiles(docs)).filter(
         (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    return docs.join(found.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return _with_ids(docs, found)
 
 
 def without_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +48,7 @@ def without_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates."""
     kept = near_duplicates(docs).filter(F.col("doc_id") == F.col("component_id"))
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return _with_ids(docs, kept)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
