@@ -31,16 +31,12 @@ def transaction_stats(values: DataFrame, unit: str = "hour") -> DataFrame:
                  F.min("tx_value").alias("min_tx_value")))
 
 
-def address_features(edges: DataFrame) -> DataFrame:
+def address_features(ends: DataFrame) -> DataFrame:
     """Per bucket with edges: local mean degree and the count of addresses first seen then.
 
     A bucket in which no address is new gets 0, so the column is usable as a model feature.
     """
-    local = graph.mean_degree_local(edges)
-    fresh = graph.new_addresses(edges)
-    return (local.join(fresh, "bucket", "left")
-            .select("bucket", "mean_degree",
-                    F.coalesce("new_addresses", F.lit(0)).cast("long").alias("new_addresses")))
+    return graph.local_degree_and_new(ends)
 
 
 def merge_features(left: DataFrame, right: DataFrame, on: str = "bucket") -> DataFrame:
@@ -96,13 +92,15 @@ def fee_stats(fees: DataFrame, unit: str = "hour", accuracy: int = 10_000) -> Da
                  F.percentile_approx("fee", 0.5, accuracy).alias("p50_fee")))
 
 
-def inflow_to(edges: DataFrame, receivers: DataFrame) -> DataFrame:
+def inflow_to(parties: DataFrame, receivers: DataFrame, unit: str = "hour") -> DataFrame:
     """Per bucket: flow value and edges paid to ``receivers`` (column address, each once), and
-    the bucket's total flow value."""
-    marked = edges.join(receivers.select(F.col("address").alias("dst"), F.lit(True).alias("heavy")), "dst", "left")
+    the bucket's total flow value, from the rows of ledger.transaction_parties."""
+    marked = parties.join(receivers.select("address", F.lit(True).alias("heavy")), "address", "left")
     heavy = F.coalesce(F.col("heavy"), F.lit(False))
-    return (marked.groupBy("bucket").agg(
-        F.sum(F.when(heavy, F.col("value")).otherwise(0.0)).alias("inflow_value"),
-        F.count_if(heavy).alias("inflow_edges"),
-        F.sum("value").alias("total_value"))
+    paid = F.col("out_value").cast("double") * F.col("known_in_value") / F.col("s")
+    return (marked.groupBy(bucket("ts", unit).alias("bucket")).agg(
+        F.sum(F.when(heavy, paid).otherwise(0.0)).alias("inflow_value"),
+        F.sum(F.when(heavy, F.col("outs") * F.col("known_ins")).otherwise(0)).alias("inflow_edges"),
+        F.sum(paid).alias("total_value"), F.sum(F.col("outs") * F.col("known_ins")).alias("edges"))
+        .filter(F.col("edges") > 0).drop("edges")
         .withColumn("inflow_share", F.col("inflow_value") / F.col("total_value")))

@@ -1,9 +1,11 @@
 """The payment graph: addresses as vertices, flows as directed payer -> payee edges.
 
 Edges are not deduplicated: parallel edges each count and a self-loop contributes two edge
-ends. Every degree here is a grouped count over the edge list, so no graph library is
-needed and every operator is one or two shuffles with map-side partial aggregation, which
-also absorbs the few addresses that appear on a large share of all edges.
+ends. Whatever counts edges reads *ends*: rows (bucket, ts, id, role, edges), each standing for
+that many ends of an address in one transaction. They come from a transaction's parties
+(``party_ends``), so no flow is built to be counted, or from an edge list (``edge_ends``).
+Every degree is a grouped sum with map-side partial aggregation, which also absorbs the few
+addresses that appear on a large share of all edges.
 """
 
 from __future__ import annotations
@@ -27,97 +29,120 @@ def address_edges(flows: DataFrame, unit: str = "hour") -> DataFrame:
 
 
 def edge_ends(edges: DataFrame) -> DataFrame:
-    """Both ends of every edge as (bucket, id, ts, role); a self-loop gives two rows."""
+    """Both ends of every edge; a self-loop gives two rows."""
     return edges.select(
         "bucket", "ts",
         F.explode(F.array(
             F.struct(F.col("src").alias("id"), F.lit("out").alias("role")),
             F.struct(F.col("dst").alias("id"), F.lit("in").alias("role")))).alias("end"),
-    ).select("bucket", "ts", "end.id", "end.role")
+    ).select("bucket", "ts", "end.id", "end.role", F.lit(1).cast("long").alias("edges"))
 
 
-def address_vertices(edges: DataFrame) -> DataFrame:
+def party_ends(parties: DataFrame, unit: str = "hour") -> DataFrame:
+    """Edge ends of the rows of ledger.transaction_parties, at most two per row.
+
+    Each input of an address meets every known payee of its transaction, each output every known payer.
+    """
+    return parties.select(
+        bucket("ts", unit).alias("bucket"), "ts", F.col("address").alias("id"),
+        F.explode(F.array(
+            F.struct(F.lit("out").alias("role"), (F.col("ins") * F.col("known_outs")).alias("edges")),
+            F.struct(F.lit("in").alias("role"), (F.col("outs") * F.col("known_ins")).alias("edges")))).alias("end"),
+    ).select("bucket", "ts", "id", "end.role", "end.edges").filter(F.col("edges") > 0)
+
+
+def address_vertices(ends: DataFrame) -> DataFrame:
     """Distinct addresses on at least one edge."""
-    return edge_ends(edges).select("id").distinct()
+    return ends.select("id").distinct()
 
 
-def active_addresses(edges: DataFrame) -> DataFrame:
+def active_addresses(ends: DataFrame) -> DataFrame:
     """Distinct (bucket, address) pairs of addresses paying or paid in the bucket."""
-    return edge_ends(edges).select("bucket", F.col("id").alias("address")).distinct()
+    return ends.select("bucket", F.col("id").alias("address")).distinct()
 
 
-def active_buckets(edges: DataFrame) -> DataFrame:
+def active_buckets(ends: DataFrame) -> DataFrame:
     """Distinct buckets holding at least one edge."""
-    return edges.select("bucket").distinct()
+    return ends.select("bucket").distinct()
 
 
-def degrees(edges: DataFrame) -> DataFrame:
+def degrees(ends: DataFrame) -> DataFrame:
     """Whole-graph degree: edge ends per address (in plus out, self-loops twice)."""
-    return edge_ends(edges).groupBy("id").agg(F.count(F.lit(1)).alias("degree"))
+    return ends.groupBy("id").agg(F.sum("edges").alias("degree"))
 
 
-def in_degrees(edges: DataFrame) -> DataFrame:
+def in_degrees(ends: DataFrame) -> DataFrame:
     """Incoming edges per address; addresses that only pay have no row."""
-    return edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_degree"))
+    return ends.filter(F.col("role") == "in").groupBy("id").agg(F.sum("edges").alias("in_degree"))
 
 
-def top_addresses_by_degree(edges: DataFrame, k: int = 20) -> DataFrame:
+def top_addresses_by_degree(ends: DataFrame, k: int = 20) -> DataFrame:
     """The k addresses with the most edge ends; ties go to the smaller address."""
-    top = (degrees(edges).orderBy(F.desc("degree"), F.asc("id")).limit(k))
+    top = (degrees(ends).orderBy(F.desc("degree"), F.asc("id")).limit(k))
     rank = F.row_number().over(Window.orderBy(F.desc("degree"), F.asc("id")))
     return top.select(rank.cast("int").alias("rank"), F.col("id").alias("address"),
                       F.col("degree").alias("ct"))
 
 
-def bucket_subgraph(edges: DataFrame, start: str, unit: str = "hour") -> DataFrame:
-    """Addresses on the edges of one bucket with their in-bucket degree, out and in counts.
+def bucket_subgraph(ends: DataFrame, start: str, unit: str = "hour") -> DataFrame:
+    """Addresses on the edges of one bucket with their in-bucket degree, out and in counts."""
+    lo, hi = bucket_bounds(start, unit)
+    sub = ends.filter((F.col("ts") >= lo) & (F.col("ts") < hi))
+    return sub.groupBy("id").agg(
+        F.sum("edges").alias("degree"),
+        F.sum(F.when(F.col("role") == "out", F.col("edges")).otherwise(0)).alias("out_edges"),
+        F.sum(F.when(F.col("role") == "in", F.col("edges")).otherwise(0)).alias("in_edges"))
 
-    The filter is on the flow time, so on a table partitioned by day it prunes to one day.
-    """
+
+def bucket_bounds(start: str, unit: str):
+    """First instant of the bucket starting at ``start`` and of the next one."""
     lo = F.to_timestamp(F.lit(start))
-    hi = lo + F.expr(f"INTERVAL 1 {unit.upper()}")
-    sub = edges.filter((F.col("ts") >= lo) & (F.col("ts") < hi))
-    return (edge_ends(sub).groupBy("id").agg(
-        F.count(F.lit(1)).alias("degree"),
-        F.count_if(F.col("role") == "out").alias("out_edges"),
-        F.count_if(F.col("role") == "in").alias("in_edges")))
+    return lo, lo + F.expr(f"INTERVAL 1 {unit.upper()}")
+
 
+def _bucket_degrees(ends: DataFrame) -> DataFrame:
+    """Edge ends per bucket and address: at most one row per address and bucket of time."""
+    return ends.groupBy("bucket", "id").agg(F.sum("edges").alias("d"))
 
-def mean_degree_local(edges: DataFrame) -> DataFrame:
-    """Per bucket: mean degree of that bucket's own subgraph, 2 x edges / addresses."""
-    per_address = edge_ends(edges).groupBy("bucket", "id").agg(F.count(F.lit(1)).alias("d"))
-    return per_address.groupBy("bucket").agg(F.avg("d").alias("mean_degree"))
 
+def local_degree_and_new(ends: DataFrame) -> DataFrame:
+    """Per bucket: mean degree of its own subgraph and how many addresses first appear in it.
 
-def mean_degree_global(edges: DataFrame) -> DataFrame:
+    Both come from one pass: a window over the per-bucket rows of an address tells its first bucket.
+    """
+    first = F.min("bucket").over(Window.partitionBy("id"))
+    return (_bucket_degrees(ends).withColumn("first_seen", first).groupBy("bucket")
+            .agg(F.avg("d").alias("mean_degree"),
+                 F.count_if(F.col("bucket") == F.col("first_seen")).alias("new_addresses")))
+
+
+def mean_degree_global(ends: DataFrame) -> DataFrame:
     """Per bucket: mean whole-graph degree of the addresses active in it, and their count.
 
     The whole-graph degree includes edges of later buckets, so this is descriptive only.
     """
-    deg = degrees(edges)
-    active = active_addresses(edges).withColumnRenamed("address", "id")
-    return (active.join(deg, "id")
-            .groupBy("bucket")
-            .agg(F.avg("degree").alias("mean_degree"),
-                 F.count(F.lit(1)).alias("active_addresses")))
+    degree = F.sum("d").over(Window.partitionBy("id"))
+    return (_bucket_degrees(ends).withColumn("degree", degree).groupBy("bucket")
+            .agg(F.avg("degree").alias("mean_degree"), F.count(F.lit(1)).alias("active_addresses")))
 
 
-def address_first_seen(edges: DataFrame) -> DataFrame:
+def address_first_seen(ends: DataFrame) -> DataFrame:
     """Earliest bucket in which each address pays or is paid."""
-    return (edge_ends(edges).groupBy(F.col("id").alias("address"))
-            .agg(F.min("bucket").alias("first_seen")))
+    return ends.groupBy(F.col("id").alias("address")).agg(F.min("bucket").alias("first_seen"))
 
 
-def new_addresses(edges: DataFrame) -> DataFrame:
+def new_addresses(ends: DataFrame) -> DataFrame:
     """Per bucket: addresses first seen in it. Buckets with none have no row."""
-    return (address_first_seen(edges).groupBy(F.col("first_seen").alias("bucket"))
+    return (address_first_seen(ends).groupBy(F.col("first_seen").alias("bucket"))
             .agg(F.count(F.lit(1)).alias("new_addresses")))
 
 
-def key_frequencies(df: DataFrame, key: str, k: int = 20) -> DataFrame:
-    """Rows per key, most frequent first, ties by key, top k."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("ct")).orderBy(
-        F.desc("ct"), F.asc(key)).limit(k)
+def key_frequencies(df: DataFrame, key: str) -> DataFrame:
+    """(key, ct): rows per distinct value of the column ``key``, most frequent first; null is a key too.
+
+    Rows are counted before the shuffle, so a key holding most of the table costs one row per task.
+    """
+    return df.groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("ct")).orderBy(F.desc("ct"))
 
 
 def address_activity_profile(edges: DataFrame) -> DataFrame:
@@ -148,14 +173,18 @@ def address_activity_profile(edges: DataFrame) -> DataFrame:
                     F.coalesce("counterparties", F.lit(0)).cast("long").alias("counterparties")))
 
 
-def self_loop_share(edges: DataFrame) -> DataFrame:
-    """Per bucket: edges, self-loops, self-loop value and total value."""
-    loop = F.col("src") == F.col("dst")
-    return edges.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("edges"),
-        F.count_if(loop).alias("self_loops"),
-        F.sum(F.when(loop, F.col("value")).otherwise(0.0)).alias("self_loop_value"),
-        F.sum("value").alias("total_value"))
+def self_loop_share(parties: DataFrame, unit: str = "hour") -> DataFrame:
+    """Per bucket: edges, self-loops, self-loop value and total value, from a transaction's parties.
+
+    A flow is worth in_value * out_value / s, so sums over flows are products of the parties' sums.
+    """
+    sent = F.col("in_value").cast("double") / F.col("s").cast("double")
+    loops = F.col("ins") * F.col("outs")
+    return parties.groupBy(bucket("ts", unit).alias("bucket")).agg(
+        F.sum(F.col("ins") * F.col("known_outs")).alias("edges"),
+        F.sum(loops).alias("self_loops"),
+        F.sum(F.when(loops > 0, sent * F.col("out_value")).otherwise(0.0)).alias("self_loop_value"),
+        F.sum(sent * F.col("known_out_value")).alias("total_value")).filter(F.col("edges") > 0)
 
 
 # ---------------------------------------------------------------- DuckDB oracles
@@ -210,6 +239,9 @@ FROM (SELECT id, count(*) AS ct FROM ends GROUP BY id)
 ORDER BY ct DESC, id LIMIT 20
 """
 
+# Landed output rows per address.
+KEY_FREQUENCIES_SQL = "SELECT address AS key, count(*) AS ct FROM tx_outputs GROUP BY address"
+
 ADDRESS_ACTIVITY_PROFILE_SQL = HOURLY_EDGES_SQL + """,
 pairs AS (
   SELECT src AS id, dst AS other, value, ts, true AS out FROM edges

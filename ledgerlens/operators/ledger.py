@@ -7,7 +7,7 @@ output once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.session import materialize
@@ -106,6 +106,64 @@ def transaction_values(transactions: DataFrame, outputs: DataFrame) -> DataFrame
                     F.coalesce("num_outputs", F.lit(0)).alias("num_outputs")))
 
 
+def transaction_sides(transactions: DataFrame, inputs: DataFrame, outputs: DataFrame,
+                      paid: DataFrame | None = None) -> DataFrame:
+    """Inputs, non-zero outputs and transaction rows stacked: (tx_hash, side, idx, amount, addr, ts).
+
+    side is 'in', 'out' or 'tx'. An unresolved input has a null amount; only transaction rows
+    carry ts. ``paid`` holds the outputs to list where that is fewer than the spendable ones.
+    """
+    outs = distinct_outputs((outputs if paid is None else paid).select(
+        "tx_hash", "output_index", "value", "address"))
+    classified = classify_inputs(inputs, outputs)
+    no_ts = F.lit(None).cast("timestamp")
+    return (
+        classified.select("tx_hash", F.lit("in").alias("side"), F.col("input_index").alias("idx"),
+                          F.col("in_value").alias("amount"), F.col("payer").alias("addr"), no_ts.alias("ts"))
+        .unionByName(outs.filter(F.col("value") != 0).select(
+            "tx_hash", F.lit("out").alias("side"), F.col("output_index").alias("idx"),
+            F.col("value").alias("amount"), F.col("address").alias("addr"), no_ts.alias("ts")))
+        .unionByName(transactions.select(
+            "tx_hash", F.lit("tx").alias("side"), F.lit(None).cast("int").alias("idx"),
+            F.lit(None).cast("long").alias("amount"), F.lit(None).cast("string").alias("addr"),
+            "ts")))
+
+
+def transaction_parties(transactions: DataFrame, inputs: DataFrame, outputs: DataFrame,
+                        paid: DataFrame | None = None) -> DataFrame:
+    """Who pays and who is paid in each transaction, without pairing the two.
+
+    One row per transaction that has flows and per known address on it: ts, the address's resolved
+    inputs and non-zero outputs (ins, outs) with their values (in_value, out_value), the same
+    over all known addresses of the transaction (known_ins, known_outs, known_in_value,
+    known_out_value), and s, the value of all resolved inputs.
+
+    Flows join every resolved input with every non-zero output, so whatever only counts or sums
+    them follows from these rows: an address with i inputs in a transaction with q known payees
+    sends i * q edges. A transaction with 300 inputs and 3,000 outputs gives at most 3,300 rows
+    here and 900,000 flows. One shuffle by tx_hash serves the grouping and the totals; the
+    size of a block bounds the rows of one transaction.
+    """
+    sides = transaction_sides(transactions, inputs, outputs, paid)
+    is_in = (F.col("side") == "in") & F.col("amount").isNotNull()
+    is_out = F.col("side") == "out"
+    per_address = sides.repartition("tx_hash").groupBy("tx_hash", F.col("addr").alias("address")).agg(
+        F.max("ts").alias("ts"),
+        F.count_if(is_in).alias("ins"), F.count_if(is_out).alias("outs"),
+        F.coalesce(F.sum(F.when(is_in, F.col("amount"))), F.lit(0)).alias("in_value"),
+        F.coalesce(F.sum(F.when(is_out, F.col("amount"))), F.lit(0)).alias("out_value"),
+        F.max(F.col("side") == "tx").alias("landed"))
+    whole = Window.partitionBy("tx_hash")
+    known = F.col("address").isNotNull()
+    totals = per_address.select(
+        "tx_hash", "address", "ins", "outs", "in_value", "out_value",
+        F.max("ts").over(whole).alias("ts"), F.max("landed").over(whole).alias("landed"),
+        F.sum("in_value").over(whole).alias("s"),
+        *[F.sum(F.when(known, F.col(c)).otherwise(0)).over(whole).alias(f"known_{c}")
+          for c in ("ins", "outs", "in_value", "out_value")])
+    return totals.filter(F.col("landed") & (F.col("s") > 0) & known).drop("landed")
+
+
 def attribute_flows(transactions: DataFrame, inputs: DataFrame, outputs: DataFrame,
                     flow_rows_per_slice: int = DEFAULT_FLOW_ROWS_PER_SLICE) -> DataFrame:
     """Split each transaction's non-zero outputs over its resolved inputs.
@@ -127,19 +185,7 @@ def attribute_flows(transactions: DataFrame, inputs: DataFrame, outputs: DataFra
     once per slice, so no task produces more than about ``flow_rows_per_slice`` rows of
     one transaction; every other transaction has one slice and nothing is copied.
     """
-    outs = distinct_outputs(outputs.select("tx_hash", "output_index", "value", "address"))
-    classified = classify_inputs(inputs, outputs)
-    no_ts = F.lit(None).cast("timestamp")
-    stacked = (
-        classified.select("tx_hash", F.lit("in").alias("side"), F.col("input_index").alias("idx"),
-                          F.col("in_value").alias("amount"), F.col("payer").alias("addr"), no_ts.alias("ts"))
-        .unionByName(outs.filter(F.col("value") != 0).select(
-            "tx_hash", F.lit("out").alias("side"), F.col("output_index").alias("idx"),
-            F.col("value").alias("amount"), F.col("address").alias("addr"), no_ts.alias("ts")))
-        .unionByName(transactions.select(
-            "tx_hash", F.lit("tx").alias("side"), F.lit(None).cast("int").alias("idx"),
-            F.lit(None).cast("long").alias("amount"), F.lit(None).cast("string").alias("addr"),
-            "ts")))
+    stacked = transaction_sides(transactions, inputs, outputs)
     is_in, is_out = F.col("side") == "in", F.col("side") == "out"
     resolved_in = is_in & F.col("amount").isNotNull()
     # Per-transaction counts, S and ts as a grouped aggregate (partial aggregation before
@@ -217,22 +263,23 @@ def block_activity(blocks: DataFrame, transactions: DataFrame, outputs: DataFram
                     F.coalesce("total_value", F.lit(0)).cast("long").alias("total_value")))
 
 
-def wide_transaction_fanout(flows: DataFrame, k: int = 20) -> DataFrame:
-    """The k transactions with the most flow rows; ties go to the smaller tx_hash."""
-    per_tx = flows.groupBy("tx_hash").agg(
-        F.count_distinct("input_index").alias("resolved_inputs"),
-        F.count_distinct("output_index").alias("paid_outputs"),
-        F.count(F.lit(1)).alias("flow_rows"))
-    top = per_tx.orderBy(F.desc("flow_rows"), F.asc("tx_hash")).limit(k)
-    return top.select(
-        F.row_number().over(_rank_window("flow_rows", "tx_hash")).cast("int").alias("rank"),
-        "tx_hash", "resolved_inputs", "paid_outputs", "flow_rows")
-
+def wide_transaction_fanout(transactions: DataFrame, inputs: DataFrame, outputs: DataFrame,
+                            k: int = 20) -> DataFrame:
+    """The k transactions with the most flow rows; ties go to the smaller tx_hash.
 
-def _rank_window(count_col: str, key_col: str):
-    from pyspark.sql import Window
-
-    return Window.orderBy(F.desc(count_col), F.asc(key_col))
+    A transaction's flows are counted as resolved inputs times non-zero outputs, not built.
+    """
+    is_in = (F.col("side") == "in") & F.col("amount").isNotNull()
+    per_tx = transaction_sides(transactions, inputs, outputs).groupBy("tx_hash").agg(
+        F.count_if(is_in).alias("resolved_inputs"),
+        F.count_if(F.col("side") == "out").alias("paid_outputs"),
+        F.sum(F.when(is_in, F.col("amount"))).alias("s"),
+        F.max(F.col("side") == "tx").alias("landed"))
+    sized = (per_tx.filter(F.col("landed") & (F.col("s") > 0) & (F.col("paid_outputs") > 0))
+             .withColumn("flow_rows", F.col("resolved_inputs") * F.col("paid_outputs")))
+    top = sized.orderBy(F.desc("flow_rows"), F.asc("tx_hash")).limit(k)
+    rank = F.row_number().over(Window.orderBy(F.desc("flow_rows"), F.asc("tx_hash")))
+    return top.select(rank.cast("int").alias("rank"), "tx_hash", "resolved_inputs", "paid_outputs", "flow_rows")
 
 
 def select_transactions(transactions: DataFrame, hashes: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import features, graph, ledger
+from ledgerlens.operators import balances, features, graph, ledger, tracing
 from ledgerlens.session import run_folder
 from ledgerlens.sources import exports
 from ledgerlens.sources.landing import read_landed
@@ -40,6 +40,17 @@ def edges_from_landing(spark: SparkSession, folder: str, unit: str = "hour") ->
     return graph.address_edges(flows_from_landing(spark, folder), unit)
 
 
+def parties_from_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Payers and payees of every landed transaction (lazy; see ledger.transaction_parties)."""
+    tx, ins, outs = landed_ledger(spark, folder)
+    return ledger.transaction_parties(tx, ins, outs)
+
+
+def ends_from_landing(spark: SparkSession, folder: str, unit: str = "hour") -> DataFrame:
+    """Edge ends of the landed ledger's payment graph, counted without building its edges."""
+    return graph.party_ends(parties_from_landing(spark, folder), unit)
+
+
 # ---------------------------------------------------------------- ledger joins
 
 def ledger_flow_attribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +102,7 @@ def block_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def wide_transaction_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 transactions producing the most flow rows."""
-    return ledger.wide_transaction_fanout(flows_from_landing(spark, folder), 20)
+    return ledger.wide_transaction_fanout(*landed_ledger(spark, folder), k=20)
 
 
 def select_blocks(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,12 +137,12 @@ def resolve_heights(spark: SparkSession, folder: str) -> DataFrame:
 
 def address_vertices(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct addresses of the payment graph."""
-    return graph.address_vertices(edges_from_landing(spark, folder))
+    return graph.address_vertices(ends_from_landing(spark, folder))
 
 
 def active_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (UTC hour, address) pairs of addresses paying or paid in the hour."""
-    return graph.active_addresses(edges_from_landing(spark, folder))
+    return graph.active_addresses(ends_from_landing(spark, folder))
 
 
 def address_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,32 +153,41 @@ def address_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 def address_degrees(spark: SparkSession, folder: str) -> DataFrame:
     """Whole-graph degree (edge ends) of every address."""
-    return graph.degrees(edges_from_landing(spark, folder))
+    return graph.degrees(ends_from_landing(spark, folder))
 
 
 def address_in_degrees(spark: SparkSession, folder: str) -> DataFrame:
     """Incoming edges of every address that is paid at least once."""
-    return graph.in_degrees(edges_from_landing(spark, folder))
+    return graph.in_degrees(ends_from_landing(spark, folder))
 
 
 def bucket_subgraph(spark: SparkSession, folder: str) -> DataFrame:
-    """Addresses of the 2024-03-10 12:00 UTC hour with their in-hour degree, out and in edges."""
-    return graph.bucket_subgraph(edges_from_landing(spark, folder), SUBGRAPH_HOUR, "hour")
+    """Addresses of the 2024-03-10 12:00 UTC hour with their in-hour degree, out and in edges.
+
+    The hour's transactions are picked first, so only their inputs and outputs are grouped.
+    """
+    tx, ins, outs = landed_ledger(spark, folder)
+    lo, hi = graph.bucket_bounds(SUBGRAPH_HOUR, "hour")
+    tx = tx.filter((F.col("ts") >= lo) & (F.col("ts") < hi))
+    hour = tx.select("tx_hash").distinct()
+    parties = ledger.transaction_parties(tx, ins.join(hour, "tx_hash", "left_semi"), outs,
+                                         paid=outs.join(hour, "tx_hash", "left_semi"))
+    return graph.bucket_subgraph(graph.party_ends(parties), SUBGRAPH_HOUR, "hour")
 
 
 def active_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """UTC hours holding at least one payment-graph edge."""
-    return graph.active_buckets(edges_from_landing(spark, folder))
+    return graph.active_buckets(ends_from_landing(spark, folder))
 
 
 def address_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     """Earliest UTC hour in which each address pays or is paid."""
-    return graph.address_first_seen(edges_from_landing(spark, folder))
+    return graph.address_first_seen(ends_from_landing(spark, folder))
 
 
 def top_addresses_by_degree(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 addresses with the most edge ends."""
-    return graph.top_addresses_by_degree(edges_from_landing(spark, folder), 20)
+    return graph.top_addresses_by_degree(ends_from_landing(spark, folder), 20)
 
 
 def address_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,7 +197,7 @@ def address_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def self_loop_share_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC hour: edges and flow value that return to the paying address."""
-    return graph.self_loop_share(edges_from_landing(spark, folder))
+    return graph.self_loop_share(parties_from_landing(spark, folder))
 
 
 def address_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,6 +207,24 @@ def address_components(spark: SparkSession, folder: str) -> DataFrame:
     return connected_components(edges_from_landing(spark, folder))
 
 
+def key_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed output rows per address, most frequent first: the keys that would skew a join."""
+    return graph.key_frequencies(read_landed(spark, folder, "tx_outputs", "address"), "address")
+
+
+# ---------------------------------------------------------------- money over time
+
+def trace_funds(spark: SparkSession, folder: str) -> DataFrame:
+    """Outputs that hold money of the busiest receiver, with the traced part of their value."""
+    _, ins, outs = landed_ledger(spark, folder)
+    return tracing.trace_funds(ins, outs, tracing.busiest_receiver(outs))
+
+
+def address_balance_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per address and UTC day: value received and spent, their difference and the balance."""
+    return balances.balance_history(balances.address_movements(*landed_ledger(spark, folder)))
+
+
 # ---------------------------------------------------------------- features
 
 def _transaction_stats(spark: SparkSession, folder: str, unit: str) -> DataFrame:
@@ -209,21 +247,21 @@ def minute_transaction_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_address_features(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly mean degree and new addresses, exported as one CSV file with a header."""
-    feats = features.address_features(edges_from_landing(spark, folder, "hour"))
+    feats = features.address_features(ends_from_landing(spark, folder, "hour"))
     path = f"{run_folder(spark, 'hourly_address_features')}/csv"
     return exports.export_and_reload_csv(feats, path, single_file=True)
 
 
 def minute_address_degree(spark: SparkSession, folder: str) -> DataFrame:
     """Per minute: mean whole-graph degree of the active addresses, exported as one CSV."""
-    result = graph.mean_degree_global(edges_from_landing(spark, folder, "minute"))
+    result = graph.mean_degree_global(ends_from_landing(spark, folder, "minute"))
     path = f"{run_folder(spark, 'minute_address_degree')}/csv"
     return exports.export_and_reload_csv(result, path, single_file=True)
 
 
 def minute_new_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Per minute: addresses first seen in it, exported as one CSV."""
-    result = graph.new_addresses(edges_from_landing(spark, folder, "minute"))
+    result = graph.new_addresses(ends_from_landing(spark, folder, "minute"))
     path = f"{run_folder(spark, 'minute_new_addresses')}/csv"
     return exports.export_and_reload_csv(result, path, single_file=True)
 
@@ -231,7 +269,7 @@ def minute_new_addresses(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_features(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction statistics joined to address features, hours present in both (lazy)."""
     stats = _transaction_stats(spark, folder, "hour")
-    addr = features.address_features(edges_from_landing(spark, folder, "hour"))
+    addr = features.address_features(ends_from_landing(spark, folder, "hour"))
     return features.hourly_feature_table(stats, addr)
 
 
@@ -317,4 +355,4 @@ def exchange_inflow_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
     heavy = approx.heavy_receivers(
         read_landed(spark, folder, "tx_outputs", "tx_hash", "output_index", "address"), HEAVY_SHARE)
-    return features.inflow_to(edges_from_landing(spark, folder), heavy)
+    return features.inflow_to(parties_from_landing(spark, folder), heavy)

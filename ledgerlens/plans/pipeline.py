@@ -36,6 +36,6 @@ def run_ledger_pipeline(spark: SparkSession, landing: str, out_dir: str,
     edges = graph.address_edges(flows)
     stats = features.transaction_stats(spark.read.parquet(paths["transactions"]).select(
         "tx_hash", "ts", F.col("tx_value")))
-    table = features.hourly_feature_table(stats, features.address_features(edges))
+    table = features.hourly_feature_table(stats, features.address_features(graph.edge_ends(edges)))
     exports.write_csv(table, paths["hourly_features"], header=True, mode=mode)
     return paths

@@ -6,6 +6,7 @@ import math
 import os
 import sys
 import tempfile
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -75,6 +76,8 @@ def _norm(value):
         if math.isnan(value):
             return None
         return value
+    if type(value) is date:
+        return datetime(value.year, value.month, value.day)
     if hasattr(value, "to_pydatetime"):
         value = value.to_pydatetime()
     if hasattr(value, "tzinfo") and getattr(value, "tzinfo", None) is not None:

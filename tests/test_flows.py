@@ -49,15 +49,15 @@ def test_mini_hourly_table(mini):
     edges = graph.address_edges(ledger.attribute_flows(tx, ins, outs))
     stats = features.transaction_stats(ledger.transaction_values(tx, outs))
     table = {r["bucket"].hour: r for r in
-             features.hourly_feature_table(stats, features.address_features(edges)).collect()}
+             features.hourly_feature_table(stats, features.address_features(graph.edge_ends(edges))).collect()}
     assert (table[10]["num_tx"], table[10]["mean_tx_value"], table[10]["max_tx_value"],
             table[10]["min_tx_value"], table[10]["new_addresses"]) == (2, 97.5, 105, 90, 3)
     assert math.isclose(table[10]["mean_degree"], 8 / 3)
     assert (table[11]["num_tx"], table[11]["mean_tx_value"], table[11]["new_addresses"]) == (2, 44.5, 1)
     assert math.isclose(table[11]["mean_degree"], 2.0)
-    glob = {r["bucket"].hour: r["mean_degree"] for r in graph.mean_degree_global(edges).collect()}
+    glob = {r["bucket"].hour: r["mean_degree"] for r in graph.mean_degree_global(graph.edge_ends(edges)).collect()}
     assert math.isclose(glob[10], 10 / 3) and math.isclose(glob[11], 3.0)
-    deg = {r["id"]: r["degree"] for r in graph.degrees(edges).collect()}
+    deg = {r["id"]: r["degree"] for r in graph.degrees(graph.edge_ends(edges)).collect()}
     assert deg == {"A": 4, "B": 2, "C": 4, "D": 2}
 
 

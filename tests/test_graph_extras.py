@@ -115,12 +115,12 @@ def test_csv_round_trips_lose_nothing(spark, data_root):
 
 def test_degree_sums(spark, data_root):
     folder = str(data_root / "odd")
-    edges = jobs.edges_from_landing(spark, folder)
-    n_edges = edges.count()
-    assert graph.degrees(edges).groupBy().sum("degree").first()[0] == 2 * n_edges
-    assert graph.in_degrees(edges).groupBy().sum("in_degree").first()[0] == n_edges
-    assert (graph.new_addresses(edges).groupBy().sum("new_addresses").first()[0]
-            == graph.address_vertices(edges).count())
+    n_edges = jobs.edges_from_landing(spark, folder).count()
+    ends = jobs.ends_from_landing(spark, folder)
+    assert graph.degrees(ends).groupBy().sum("degree").first()[0] == 2 * n_edges
+    assert graph.in_degrees(ends).groupBy().sum("in_degree").first()[0] == n_edges
+    assert (graph.new_addresses(ends).groupBy().sum("new_addresses").first()[0]
+            == graph.address_vertices(ends).count())
 
 
 def test_fee_features_and_inflow(spark, data_root):

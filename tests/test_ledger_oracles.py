@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duckdb_frame
-from ledgerlens.operators import features, graph, ledger, quality
+from ledgerlens.operators import balances, features, graph, ledger, quality, tracing
 from ledgerlens.plans import ledger_jobs as jobs
 
 CASES = [
@@ -35,6 +35,9 @@ CASES = [
     (jobs.merge_hourly_features, features.MERGE_HOURLY_FEATURES_SQL),
     (jobs.select_transactions, ledger.SELECT_TRANSACTIONS_SQL),
     (jobs.wide_transaction_fanout, ledger.WIDE_TRANSACTION_FANOUT_SQL),
+    (jobs.key_frequencies, graph.KEY_FREQUENCIES_SQL),
+    (jobs.trace_funds, tracing.TRACE_FUNDS_SQL),
+    (jobs.address_balance_history, balances.ADDRESS_BALANCE_HISTORY_SQL),
     (jobs.validate_ledger_landing, quality.VALIDATE_LEDGER_LANDING_SQL),
 ]
 
