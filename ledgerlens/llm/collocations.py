@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,14 +38,16 @@ _DECODE[0xF5:0xFE] = np.arange(9)
 _ENDS_PIECE = np.isin(np.arange(256), [ord(c) for c in ".,;:!?\n\v\f\r"])
 _SPACE = np.isin(np.arange(256), [32, 9]) | _ENDS_PIECE
 
-# Sorted records are counted in portions of about this many bytes.
-PORTION_BYTES = 8 << 20
+# Sorted records are counted in portions of about this many bytes, and windows leave in blocks of so many.
+PORTION_BYTES = 2 << 20
+BLOCK_ROWS = 1 << 15
 
 
 def _slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """data[start:start + length] of every slice, one after another."""
-    before = np.cumsum(lengths) - lengths
-    return data[np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))]
+    at = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+    at += np.arange(len(at))
+    return data[at]
 
 
 def _windows(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -74,18 +77,18 @@ def count_windows(docs: DataFrame) -> DataFrame:
             tails = [bytes([END]) + _ENCODE[np.frombuffer(x.encode(), np.uint8)].tobytes() for x in langs]
             key = substring_hashes(spaced, starts, ends) ^ mix(lang[text].astype(np.uint64) + np.uint64(1))
             _, at, n = np.unique(key, return_index=True, return_counts=True)
+            padded = np.append(spaced, np.zeros(max(map(len, tails)), np.uint8))
             for code, tail in enumerate(tails):
-                own = lang[text[at]] == code
-                rows = at[own]
-                sizes = ends[rows] - starts[rows] + len(tail)
-                padded = np.append(spaced, np.zeros(len(tail), np.uint8))
-                out, stops = _slices(padded, starts[rows], sizes), np.cumsum(sizes)
-                for i, byte in enumerate(tail):
-                    out[stops - len(tail) + i] = byte
-                offsets = np.concatenate(([0], stops)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.BinaryArray.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(out)]),
-                     pa.array(n[own].astype(np.int64))], ["record", "n"])
+                own = np.flatnonzero(lang[text[at]] == code)
+                for part in (own[i:i + BLOCK_ROWS] for i in range(0, len(own), BLOCK_ROWS)):
+                    rows = at[part]
+                    sizes = ends[rows] - starts[rows] + len(tail)
+                    out, stops = _slices(padded, starts[rows], sizes), np.cumsum(sizes)
+                    for i, byte in enumerate(tail):
+                        out[stops - len(tail) + i] = byte
+                    offsets = np.concatenate(([0], stops)).astype(np.int32)
+                    records = pa.BinaryArray.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(out)])
+                    yield pa.RecordBatch.from_arrays([records, pa.array(n[part].astype(np.int64))], ["record", "n"])
 
     return docs.select("text", F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang")).mapInArrow(
         convert, "record binary, n long")
@@ -119,34 +122,38 @@ def count_sorted(data: np.ndarray, offsets: np.ndarray, n: np.ndarray, least: in
     A phrase below ``least`` is left out only if all its records are here: in sorted order, others can
     lie beyond this portion only for what the first or last record of a language begins with.
     """
-    ends = np.flatnonzero(data == END)
-    langs, lang = np.unique(np.array([data[a + 1:b].tobytes() for a, b in zip(ends, offsets[1:])], dtype=object),
-                            return_inverse=True)
-    order = np.argsort(lang, kind="stable")
+    starts, ends = offsets[:-1], np.flatnonzero(data == END)
     breaks = np.flatnonzero(data == SEPARATOR)
-    first = np.searchsorted(breaks, offsets[:-1])
+    first = np.searchsorted(breaks, starts)
     count = np.searchsorted(breaks, ends) - first + 1
-    for code, name in enumerate(langs):
-        rows = order[np.searchsorted(lang[order], code):np.searchsorted(lang[order], code, side="right")]
-        name = _DECODE[np.frombuffer(name, np.uint8)].tobytes().decode()
+    # Where the first, second, ... word of a record ends, and in the last column its language.
+    stops = np.column_stack([np.where(count > size, np.append(breaks, 0)[np.minimum(first + size - 1, len(breaks))], ends)
+                             for size in range(1, LONGEST + 1)] + [offsets[1:]])
+    begins = np.repeat(starts[:, None], LONGEST + 1, axis=1)
+    begins[:, -1] = ends
+    keys = substring_hashes(data, begins.ravel(), stops.ravel()).reshape(stops.shape)
+    lang, found = pd.factorize(keys[:, -1])
+    by_lang = np.argsort(lang.astype(np.int32), kind="stable")
+    bounds = np.searchsorted(lang[by_lang], np.arange(len(found) + 1))
+    for rows in (by_lang[a:b] for a, b in zip(bounds[:-1], bounds[1:])):
+        name = _decoded(data[ends[rows[0]] + 1:offsets[rows[0] + 1]])
         yield name, [], int(n[rows].sum())
-        for size in range(1, LONGEST + 1):
-            long = rows[count[rows] >= size]
+        for size in range(LONGEST):
+            long = rows[count[rows] > size]
             if not len(long):
                 break
-            exact = count[long] == size
-            stop = np.where(exact, ends[long], breaks[np.minimum(first[long] + size - 1, max(len(breaks) - 1, 0))]
-                            if len(breaks) else ends[long])
-            key = substring_hashes(data, offsets[long], stop)
+            key = keys[long, size]
             begin = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
             total = np.add.reduceat(n[long], begin)
             keep = total >= least
             keep[0] |= long[0] == rows[0]
             keep[-1] |= long[-1] == rows[-1]
-            for i in np.flatnonzero(keep):
-                phrase = data[offsets[long[begin[i]]]:stop[begin[i]]]
-                yield name, [_DECODE[np.frombuffer(w, np.uint8)].tobytes().decode()
-                             for w in phrase.tobytes().split(bytes([SEPARATOR]))], int(total[i])
+            for i, f in zip(long[begin[keep]].tolist(), total[keep].tolist()):
+                yield name, _decoded(data[starts[i]:stops[i, size]]).split("\t"), f
+
+
+def _decoded(data: np.ndarray) -> str:
+    return _DECODE[data].tobytes().decode()
 
 
 def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, portion: int = PORTION_BYTES) -> DataFrame:
