@@ -42,6 +42,11 @@ _SPACE = np.isin(np.arange(256), [32, 9]) | _ENDS_PIECE
 PORTION_BYTES = 2 << 20
 BLOCK_ROWS = 1 << 15
 
+# The sorted stream is dealt into ranges at records seen in about this many documents. Where it is cut
+# steers only how even the ranges are, never a count.
+SAMPLED_DOCUMENTS = 1000
+SAMPLED_STEP = 16
+
 
 def _slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """data[start:start + length] of every slice, one after another."""
@@ -68,8 +73,20 @@ def _windows(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return spaced, stop - lengths, stop[last] - 1, text
 
 
-def count_windows(docs: DataFrame) -> DataFrame:
-    """(record, n): windows of the rows (text, lang), their language behind them, counted per portion of text."""
+def _leading_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The first 16 bytes of every slice, zeros behind its end; two 64-bit numbers in the order of the bytes."""
+    at = np.arange(16)
+    lead = np.append(data, np.zeros(16, np.uint8))[starts[:, None] + at]
+    lead[at >= lengths[:, None]] = 0
+    return lead.view(">u8").astype(np.uint64)
+
+
+def count_windows(docs: DataFrame, cuts: np.ndarray) -> DataFrame:
+    """(record, n, range): windows of the rows (text, lang), their language behind them.
+
+    Equal windows of a portion of text make one row. Each portion leaves sorted by its leading bytes,
+    so that sorting on the other side is mostly merging; ``cuts`` bound the ranges.
+    """
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in chunks(batches):
             spaced, starts, ends, text = _windows(texts)
@@ -77,6 +94,11 @@ def count_windows(docs: DataFrame) -> DataFrame:
             tails = [bytes([END]) + _ENCODE[np.frombuffer(x.encode(), np.uint8)].tobytes() for x in langs]
             key = substring_hashes(spaced, starts, ends) ^ mix(lang[text].astype(np.uint64) + np.uint64(1))
             _, at, n = np.unique(key, return_index=True, return_counts=True)
+            lead = _leading_bytes(spaced, starts[at], ends[at] - starts[at])
+            order = np.lexsort((lead[:, 1], lead[:, 0]))
+            at, n = at[order], n[order]
+            places = np.searchsorted(lead[order].astype(">u8").view("S16").ravel(), cuts)
+            ranges = np.searchsorted(places, np.arange(len(at)), side="right").astype(np.int32)
             padded = np.append(spaced, np.zeros(max(map(len, tails)), np.uint8))
             for code, tail in enumerate(tails):
                 own = np.flatnonzero(lang[text[at]] == code)
@@ -88,10 +110,21 @@ def count_windows(docs: DataFrame) -> DataFrame:
                         out[stops - len(tail) + i] = byte
                     offsets = np.concatenate(([0], stops)).astype(np.int32)
                     records = pa.BinaryArray.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(out)])
-                    yield pa.RecordBatch.from_arrays([records, pa.array(n[part].astype(np.int64))], ["record", "n"])
+                    yield pa.RecordBatch.from_arrays([records, pa.array(n[part].astype(np.int64)), pa.array(ranges[part])],
+                                                     ["record", "n", "range"])
 
     return docs.select("text", F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang")).mapInArrow(
-        convert, "record binary, n long")
+        convert, "record binary, n long, range int")
+
+
+def _range_cuts(docs: DataFrame, ranges: int) -> np.ndarray:
+    """Leading bytes of records that cut the sorted stream into about equal ranges."""
+    sampled = docs.sample(min(1.0, SAMPLED_DOCUMENTS / max(docs.count(), 1)), seed=1)
+    leads = (count_windows(sampled, np.zeros(0, "S16")).filter(F.xxhash64("record") % SAMPLED_STEP == 0)
+             .select(F.substring("record", 1, 16).alias("lead")).toArrow()["lead"].to_pylist())
+    # As in the stream, only the window counts, not the language behind it.
+    found = np.sort(np.array([bytes(x).split(bytes([END]))[0] for x in leads], "S16"))
+    return np.unique(found[np.arange(1, ranges) * len(found) // ranges]) if len(found) else found
 
 
 def _portions(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -169,7 +202,9 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, portion: int = PORT
                     [pa.array([r[0] for r in rows]), pa.array([r[1] for r in rows], pa.list_(pa.string())),
                      pa.array([r[2] for r in rows], pa.int64())], ["lang", "words", "f"])
 
-    parts = count_windows(docs).orderBy("record").mapInArrow(convert, schema)
+    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = (count_windows(docs, _range_cuts(docs, ranges)).repartitionById(ranges, "range")
+             .sortWithinPartitions("record").select("record", "n").mapInArrow(convert, schema))
     return (parts.groupBy("lang", "words").agg(F.sum("f").alias("f"))
             .filter((F.col("f") >= least) | (F.size("words") == 0)))
 
