@@ -7,11 +7,14 @@ training rows. Metrics are one aggregation pass over the scored rows.
 
 from __future__ import annotations
 
+import itertools
+import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
     GBTRegressor,
@@ -29,18 +32,8 @@ LEDGER_FEATURES = ("num_tx", "mean_tx_value", "max_tx_value", "min_tx_value",
                    "mean_degree", "new_addresses")
 SEED = 42
 TRAIN_RATIO = 0.8
-
-
-def assemble_features(df: DataFrame, exclude=("id", "ts", LABEL, "venue", "symbol", "split"),
-                      output: str = "features") -> VectorAssembler:
-    """A VectorAssembler over every column not in ``exclude``, in table order."""
-    cols = [c for c in df.columns if c not in set(exclude)]
-    return VectorAssembler(inputCols=cols, outputCol=output)
-
-
-def scale_features(input_col: str = "features", output_col: str = "scaled") -> StandardScaler:
-    """Divide by the standard deviation without centring."""
-    return StandardScaler(inputCol=input_col, outputCol=output_col, withStd=True, withMean=False)
+# Training rows worth a task of their own.
+ROWS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -126,9 +119,40 @@ def tune_model(train: DataFrame, spec: ModelSpec, feature_cols, parallelism: int
     return model, text
 
 
-def regression_metrics(predictions: DataFrame, label: str = LABEL,
-                       prediction: str = "prediction") -> DataFrame:
-    """n, rmse, mse, mae, r2 and explained variance in one aggregation pass.
+def _rounds_scored(grid: dict) -> tuple[list[dict], tuple]:
+    """The grid without its numbers of rounds, and those numbers."""
+    others = [name for name in grid if name != "maxIter"]
+    return [dict(zip(others, values)) for values in itertools.product(*(grid[n] for n in others))], grid["maxIter"]
+
+
+def tune_boosted(train: DataFrame, spec: ModelSpec, feature_cols, parallelism: int = 8):
+    """Tune boosted trees with one fit for all numbers of rounds; returns what tune_model returns.
+
+    Rounds build on each other, so the longest model holds the shorter ones: it is scored after each
+    number of rounds in the grid, and 12 fits cover 36 grid points.
+    """
+    assembler = VectorAssembler(inputCols=list(feature_cols), outputCol="features")
+    rows = assembler.transform(train).select(LABEL, "features")
+    fitted, held = (part.cache() for part in rows.randomSplit([TRAIN_RATIO, 1 - TRAIN_RATIO], seed=SEED))
+    points, rounds = _rounds_scored(dict(spec.grid))
+
+    def scores(point: dict) -> list[tuple[float, dict]]:
+        model = spec.build().setParams(maxIter=max(rounds), **point).fit(fitted)
+        losses = model.evaluateEachIteration(held, "squared")
+        return [(math.sqrt(losses[n - 1]), {"maxIter": n, **point}) for n in rounds]
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        found = [score for result in pool.map(scores, points) for score in result]
+    fitted.unpersist()
+    held.unpersist()
+    _, best = min(found, key=lambda score: score[0])
+    model = spec.build().setParams(**best).fit(rows)
+    return PipelineModel([assembler, model]), ", ".join(f"{n}={best[n]}" for n in sorted(best))
+
+
+def regression_metrics(predictions: DataFrame, label: str = LABEL, prediction: str = "prediction",
+                       by: tuple[str, ...] = ()) -> DataFrame:
+    """n, rmse, mse, mae, r2 and explained variance in one aggregation pass, per value of ``by`` if given.
 
     SST is n * var_pop(label); explained variance, mean((prediction - mean(label))^2), is
     var_pop(prediction) + (mean(prediction) - mean(label))^2. Rows with a null label or
@@ -136,7 +160,7 @@ def regression_metrics(predictions: DataFrame, label: str = LABEL,
     """
     rows = predictions.filter(F.col(label).isNotNull() & F.col(prediction).isNotNull())
     err = F.col(prediction) - F.col(label)
-    agg = rows.agg(
+    agg = rows.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(err * err).alias("mse"),
         F.avg(F.abs(err)).alias("mae"),
@@ -146,7 +170,7 @@ def regression_metrics(predictions: DataFrame, label: str = LABEL,
         F.avg(prediction).alias("mean_pred"),
     )
     return agg.select(
-        "n", F.sqrt("mse").alias("rmse"), "mse", "mae",
+        *by, "n", F.sqrt("mse").alias("rmse"), "mse", "mae",
         (F.lit(1.0) - F.col("mse") / F.col("var_label")).alias("r2"),
         (F.col("var_pred") + (F.col("mean_pred") - F.col("mean_label")) ** 2).alias("explained_variance"),
     )
@@ -157,13 +181,15 @@ def fit_and_report(rows: DataFrame, spec: ModelSpec, feature_cols, split_col: st
 
     The report is one row: model, best_params, n_train, n_test and the five metrics.
     Both sides of the split are cached because tuning reads the training rows many times;
-    the training rows are released once the winner is refitted.
+    the training rows are released once the winner is refitted. Tuning starts thousands of small
+    jobs, so the rows are spread over no more tasks than their number is worth.
     """
-    train = rows.filter(F.col(split_col) == "train").cache()
+    cached = rows.filter(F.col(split_col) == "train").cache()
     test = rows.filter(F.col(split_col) == "test").cache()
-    model, best = tune_model(train, spec, feature_cols)
-    n_train = train.count()
-    train.unpersist()
+    n_train = cached.count()
+    train = cached.coalesce(max(1, n_train // ROWS_PER_TASK))
+    model, best = (tune_boosted if spec is GBT else tune_model)(train, spec, feature_cols)
+    cached.unpersist()
     predictions = model.transform(test).drop("features")
     metrics = regression_metrics(predictions)
     report = metrics.select(

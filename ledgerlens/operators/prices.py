@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, NumericType
+from pyspark.sql.types import DoubleType
 
 from ledgerlens.functions.buckets import parse_date_text
+from ledgerlens.operators.least_squares import fit_least_squares, predicted
 
 BAR_COLUMNS = ("open", "high", "low", "close", "volume")
 
@@ -122,9 +123,19 @@ def missing_value_counts(df: DataFrame) -> DataFrame:
     return df.agg(*aggs)
 
 
-def is_numeric(df: DataFrame, name: str) -> bool:
-    """Whether column ``name`` of ``df`` is numeric."""
-    return isinstance(df.schema[name].dataType, NumericType)
+def forecast_next_close(bars: DataFrame) -> DataFrame:
+    """Per venue: its newest bar and the close expected after it.
+
+    The forecast is an ordinary least-squares fit of the next close on the bar's own columns, over all
+    labelled bars of the venue without nulls. It is null if the newest bar lacks a value or the bars
+    allow no unique fit.
+    """
+    labelled = label_next_close(bars)
+    features = F.array(*[F.col(c) for c in BAR_COLUMNS])
+    fits = fit_least_squares(labelled.dropna(subset=[*BAR_COLUMNS, "future_price"]), "venue", features, "future_price")
+    newest = bars.groupBy("venue").agg(F.max_by(F.struct("symbol", "ts", *BAR_COLUMNS), "ts").alias("bar"))
+    return (newest.select("venue", "bar.*").join(fits, "venue", "left")
+            .select("venue", "symbol", "ts", "close", predicted(F.col("coefficients"), features).alias("forecast")))
 
 
 # DuckDB statement of bar parsing; strptime tries the same spellings in the same order.

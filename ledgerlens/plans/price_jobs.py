@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import models, prices
+from ledgerlens.operators import feed_models, models, prices
 from ledgerlens.plans.ledger_jobs import hourly_features
 from ledgerlens.session import run_folder
-from ledgerlens.sources import exports
+from ledgerlens.sources import exports, price_files
 from ledgerlens.sources.landing import read_landed
 
 # Price that labels each feed's newest bar when it is kept.
@@ -129,6 +129,29 @@ def fit_gbt(spark: SparkSession, folder: str) -> DataFrame:
     return _train_price_model(spark, folder, models.GBT)[0]
 
 
+def forecast_next_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed: the close expected after its newest bar."""
+    return prices.forecast_next_close(bars(spark, folder))
+
+
+# ---------------------------------------------------------------- folders of CSV files
+
+def process_price_files(spark: SparkSession, path: str) -> DataFrame:
+    """Label and number the bars of a folder of raw price files; written as CSV with a header, by file."""
+    out = f"{run_folder(spark, 'process_price_files')}/training"
+    rows = price_files.training_rows(price_files.read_price_files(spark, path))
+    rows.write.partitionBy("file").option("header", True).csv(out)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
+    return spark.read.schema(schema).option("header", True).csv(out).select(*rows.columns)
+
+
+def train_feed_models(spark: SparkSession, path: str) -> DataFrame:
+    """One price model per training CSV file of a folder; null counts per column are written first."""
+    rows = price_files.read_named_rows(spark, path)
+    feed_models.null_counts(rows).write.json(f"{run_folder(spark, 'train_feed_models')}/null_counts")
+    return feed_models.train_feed_models(rows, TRAIN_SHARE)
+
+
 # ---------------------------------------------------------------- prices joined to the ledger
 
 def ledger_price_training_set(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,8 +169,12 @@ def ledger_price_training_set(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ledger_price_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The tuned generalized linear model with price and ledger features."""
-    rows = prices.ordered_split(ledger_price_training_set(spark, folder).dropna(), TRAIN_SHARE)
+    """The tuned generalized linear model with price and ledger features.
+
+    Hours without ledger features leave gaps in id, so the rows are numbered anew before they are split.
+    """
+    table = prices.number_rows(ledger_price_training_set(spark, folder).dropna())
+    rows = prices.ordered_split(table, TRAIN_SHARE)
     cols = models.PRICE_FEATURES + models.LEDGER_FEATURES
     rows = rows.select("venue", "id", "ts", models.LABEL, "split",
                        *[F.col(c).cast("double").alias(c) for c in cols])

@@ -109,11 +109,6 @@ def read_features_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, FEATURES_CSV_SCHEMA, header=True)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Any feature or training export with a header, types inferred (exploration only)."""
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
-
-
 # Column order and types of a transaction export (value widened to bigint satoshi).
 TRANSACTIONS_CSV_SCHEMA = StructType([
     StructField("tx_hash", StringType()), StructField("tx_value", LongType()),
@@ -143,26 +138,3 @@ def read_transactions_csv(spark: SparkSession, path: str, header: bool = False)
     its fixed schema; time is parsed to a UTC timestamp column ts."""
     raw = read_csv(spark, path, TRANSACTIONS_CSV_SCHEMA, header=header)
     return raw.withColumn("ts", F.to_timestamp("time", FLOW_TIME_FORMAT)).drop("time")
-
-
-# Header names of a raw OHLCV bar file and the column each becomes.
-PRICE_CSV_COLUMNS = {"Timestamp": "unix_ms", "Date": "date_text", "Symbol": "symbol",
-                     "Open": "open", "High": "high", "Low": "low", "Close": "close",
-                     "Volume": "volume"}
-
-
-def read_price_csv(spark: SparkSession, path: str, venue: str) -> DataFrame:
-    """Read raw OHLCV bar files by header name into the landed price_bars layout.
-
-    Every column is read as text and cast explicitly (no type inference pass); the file's
-    own date spelling is kept in date_text for parse_bars.
-    """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    missing = [h for h in PRICE_CSV_COLUMNS if h not in raw.columns]
-    if missing:
-        raise ValueError(f"price file lacks columns {missing}")
-    numeric = {"unix_ms", "open", "high", "low", "close", "volume"}
-    cols = [F.col(h).try_cast("double").alias(c) if c in numeric else F.col(h).alias(c)
-            for h, c in PRICE_CSV_COLUMNS.items()]
-    return raw.select(*cols).withColumn("venue", F.lit(venue)).select(
-        "unix_ms", "date_text", "symbol", "venue", "open", "high", "low", "close", "volume")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from ledgerlens.operators import prices
-from ledgerlens.sources import exports
+from ledgerlens.sources import exports, price_files
 
 
 def test_transactions_csv_round_trip_keeps_first_row_and_large_values(spark, tmp_path):
@@ -48,7 +48,7 @@ def test_raw_price_file_with_crlf_and_rounded_epochs(spark, tmp_path):
             "1.63754E+12,2021/11/28 21:00,BTCUSD,1,2,0.5,119.75,7")
     path = tmp_path / "bars.csv"
     path.write_bytes(text.encode())
-    raw = exports.read_price_csv(spark, str(path), venue="v1")
+    raw = price_files.read_price_files(spark, str(path))
     assert raw.count() == 3 and raw.filter("volume IS NULL").count() == 1
     table = prices.training_table(prices.parse_bars(raw)).orderBy("id").collect()
     assert [(r["id"], r["close"], r["future_price"]) for r in table] == [
