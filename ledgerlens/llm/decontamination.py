@@ -34,7 +34,6 @@ LEAST_SHARE, PARAPHRASE_SHARE = 0.7, 0.5
 ANSWER_WORDS = 5
 # Shorter passages must stand in a document word for word.
 LEAST_WORDS = 8
-# Passages with fewer words than a shingle are common phrases and not searched.
 SHINGLE = 4
 _FILTER = np.uint64((1 << 22) - 1)
 ITEMS_AT_ONCE = 4000
@@ -51,11 +50,11 @@ def _terms(hashes: np.ndarray) -> np.ndarray:
     return (hashes % np.uint64(TERMS)).astype(np.int64)
 
 
-def _shingles(hashes: np.ndarray) -> np.ndarray:
-    """Hash of the SHINGLE words from each place on; the last places have none."""
-    n = max(len(hashes) - SHINGLE + 1, 0)
+def _shingles(hashes: np.ndarray, size: int = SHINGLE) -> np.ndarray:
+    """Hash of the ``size`` words from each place on; the last places have none."""
+    n = max(len(hashes) - size + 1, 0)
     rolled = np.zeros(n, np.uint64)
-    for k in range(SHINGLE):
+    for k in range(size):
         rolled = mix(rolled + hashes[k:k + n])
     return rolled
 
@@ -73,16 +72,21 @@ def _summed(parts: DataFrame, length: int, size: int) -> np.ndarray:
         for batch in batches:
             for block, part in zip(batch.column("block").to_pylist(), batch.column("part")):
                 value = np.frombuffer(part.as_buffer(), dtype=np.float64)
-                sums[block] = sums[block] + value if block in sums else value
+                before = sums.get(block, value[:0])
+                sums[block] = before + value if len(before) and len(value) else value if len(value) else before
         for block, value in sums.items():
             yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([value.tobytes()], pa.binary())], ["block", "part"])
 
-    total, seen = np.zeros(length), 0
-    for row in parts.repartition(8, "block").mapInArrow(add, "block long, part binary").toLocalIterator():
-        total[row.block * size:(row.block + 1) * size] = np.frombuffer(row.part, dtype=np.float64)
+    total, seen, blocks = np.zeros(length), 0, -(-length // size)
+    # An empty part for each block makes sure that it arrives, also if no array was emitted.
+    empty = parts.sparkSession.range(blocks).select(F.col("id").alias("block"), F.lit(b"").alias("part"))
+    summed = parts.unionByName(empty).repartition(8, "block").mapInArrow(add, "block long, part binary")
+    for row in summed.toLocalIterator():
+        if row.part:
+            total[row.block * size:(row.block + 1) * size] = np.frombuffer(row.part, dtype=np.float64)
         seen += 1
-    if seen != -(-length // size):
-        raise RuntimeError(f"only {seen} of {-(-length // size)} blocks reached the driver")
+    if seen != blocks:
+        raise RuntimeError(f"only {seen} of {blocks} blocks reached the driver")
     return total
 
 
@@ -101,35 +105,44 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     return np.log((total[TERMS] + 1) / (total[:TERMS] + 1))
 
 
-def latent_axes(passages: DataFrame, weights: np.ndarray, rank: int = RANK, seed: int = 2) -> np.ndarray:
-    """Terms x rank matrix of the leading right singular vectors of the TF-IDF passages.
+def latent_axes(passages: DataFrame, weights: np.ndarray, terms: np.ndarray, rank: int = RANK, seed: int = 2) -> np.ndarray:
+    """len(terms) x rank matrix of the leading right singular vectors of the TF-IDF passages.
 
-    One pass over the passages multiplies their Gram matrix C with a random matrix R. With
-    Y = C R, the eigenvectors of C follow from Y (R' Y)^-1 Y'.
+    ``terms`` are the sorted terms that occur in the passages; all others lie at the origin. One pass over
+    the passages multiplies their Gram matrix C with a random matrix R. With Y = C R, the eigenvectors of C
+    follow from Y (R' Y)^-1 Y'.
     """
     used = rank + 16
-    random = np.random.default_rng(seed).normal(size=(TERMS, used))
+    size = len(terms) * used
+
+    def drawn() -> np.ndarray:
+        return np.random.default_rng(seed).normal(size=(len(terms), used))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        drawn = np.random.default_rng(seed).normal(size=(TERMS, used))
-        total = np.zeros((TERMS, used))
+        random, total = drawn(), np.zeros((len(terms), used))
         for _, texts in chunks(batches):
             hashes, first = _hashed_words(texts)
             for a, b in zip(first[:-1], first[1:]):
                 term, n = np.unique(_terms(hashes[a:b]), return_counts=True)
                 row = n * weights[term]
                 row = row / max(np.linalg.norm(row), 1e-9)
-                total[term] += np.outer(row, row @ drawn[term])
+                at = np.searchsorted(terms, term)
+                total[at] += np.outer(row, row @ random[at])
         yield _blocks(total.ravel(), 512 * used)
 
-    y = _summed(passages.select("text").mapInArrow(multiply, "block long, part binary"), TERMS * used, 512 * used)
-    y = y.reshape(TERMS, used)
-    values, vectors = np.linalg.eigh((random.T @ y + y.T @ random) / 2)
+    y = _summed(passages.select("text").mapInArrow(multiply, "block long, part binary"), size, 512 * used)
+    y = y.reshape(len(terms), used)
+    product = drawn().T @ y
+    values, vectors = np.linalg.eigh((product + product.T) / 2)
     good = values > max(values.max(), 0) * 1e-9 + 1e-12
     if not good.any():
-        return np.zeros((TERMS, 1), dtype=np.float32)
-    axes, size, _ = np.linalg.svd(y @ (vectors[:, good] / np.sqrt(values[good])), full_matrices=False)
-    return axes[:, :rank][:, size[:rank] > 1e-6].astype(np.float32)
+        return np.zeros((len(terms), 1), dtype=np.float32)
+    # With Z = Y V / sqrt(values), the axes are the left singular vectors of Z, read off the small Z' Z.
+    z = y @ (vectors[:, good] / np.sqrt(values[good]))
+    squares, turn = np.linalg.eigh(z.T @ z)
+    squares, turn = squares[::-1][:rank], turn[:, ::-1][:, :rank]
+    kept = squares > 1e-12
+    return (z @ (turn[:, kept] / np.sqrt(squares[kept]))).astype(np.float32)
 
 
 def common_subsequence(a: list[int], b: list[int]) -> int:
@@ -156,10 +169,12 @@ def _confirmed(item: list[int], words: list[int]) -> float | None:
 
 
 class ShingleIndex:
-    """Where each shingle of the passages stands."""
+    """Where each run of ``size`` words of the passages stands."""
 
-    def __init__(self, items: list[tuple[int, list[int]]]):
-        parts = [_shingles(np.array(words, dtype=np.uint64)) for _, words in items]
+    def __init__(self, items: list[tuple[int, list[int]]], size: int):
+        self.size = size
+        parts = [_shingles(np.array(words, dtype=np.uint64), size) if min(len(words), SHINGLE) == size
+                 else np.zeros(0, np.uint64) for _, words in items]
         keys = np.concatenate(parts)
         order = np.argsort(keys, kind="stable")
         self.keys = keys[order]
@@ -169,11 +184,11 @@ class ShingleIndex:
         self.maybe[self.keys & _FILTER] = True
 
     def places(self, hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Distinct rows (text, item, start): a passage that began at word ``start`` would share a shingle there."""
-        found = _shingles(hashes)
+        """Distinct rows (text, item, start): a passage that began at word ``start`` would share a run there."""
+        found = _shingles(hashes, self.size)
         at = np.flatnonzero(self.maybe[found & _FILTER])
         text = np.searchsorted(first, at, "right") - 1
-        inside = at + SHINGLE <= first[text + 1]
+        inside = at + self.size <= first[text + 1]
         at, text = at[inside], text[inside]
         lo, hi = (np.searchsorted(self.keys, found[at], side) for side in ("left", "right"))
         n = hi - lo
@@ -181,19 +196,20 @@ class ShingleIndex:
         return np.unique(np.stack([np.repeat(text, n), self.item[entry], np.repeat(at, n) - self.offset[entry]], axis=1), axis=0)
 
 
-def _matches(docs: DataFrame, items: list[tuple[int, list[int]]], axes: np.ndarray, weights: np.ndarray) -> DataFrame:
-    scaled = axes * weights[:, None].astype(np.float32)
-    # Terms that no passage has lie at the origin; they share row 0.
-    known = np.flatnonzero(np.abs(scaled).max(axis=1) > 1e-7)
+def _matches(docs: DataFrame, items: list[tuple[int, list[int]]], axes: np.ndarray, terms: np.ndarray,
+             weights: np.ndarray) -> DataFrame:
+    # Row 0 is the origin, where all terms lie that no passage has.
+    scaled = np.concatenate([np.zeros_like(axes[:1]), axes * weights[terms][:, None].astype(np.float32)])
     row = np.zeros(TERMS, dtype=np.int32)
-    row[known] = np.arange(1, len(known) + 1)
-    latent = np.stack([scaled[np.array(words, dtype=np.uint64) % np.uint64(TERMS)].sum(axis=0) for _, words in items])
+    row[terms] = np.arange(1, len(terms) + 1)
+    latent = np.stack([scaled[row[_terms(np.array(words, dtype=np.uint64))]].sum(axis=0) for _, words in items])
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (items, np.concatenate([0 * scaled[:1], scaled[known]]), row, latent, ShingleIndex(items)))
+    # Passages shorter than a shingle are looked up by runs of their own length.
+    lengths = sorted({min(len(words), SHINGLE) for _, words in items})
+    shared = docs.sparkSession.sparkContext.broadcast((items, scaled, row, latent, [ShingleIndex(items, n) for n in lengths]))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, scaled, row, latent, index = shared.value
+        items, scaled, row, latent, indexes = shared.value
         for batch, texts in chunks(batches):
             hashes, first = _hashed_words(texts)
             # Steps of every text, and the latent sums of the words in them.
@@ -220,7 +236,7 @@ def _matches(docs: DataFrame, items: list[tuple[int, list[int]]], axes: np.ndarr
                 share = _confirmed(words, around.tolist())
                 if share is not None:
                     best[d, i] = max(best.get((d, i), 0.0), share)
-            for d, i, start in index.places(hashes, first).tolist():
+            for d, i, start in (place for index in indexes for place in index.places(hashes, first).tolist()):
                 words = items[i][1]
                 if best.get((d, i), 0.0) < 1:
                     # Room for words that were put in between.
@@ -243,9 +259,9 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, share): documents that hold a benchmark passage, and how much of it.
 
     ``share`` is the part of the passage's words found in order. Null and empty texts match
-    nothing. Passages of fewer than LEAST_WORDS words match word for word only, and those of fewer
-    than SHINGLE words not at all. The benchmark is a set of queries: its
-    passages are broadcast ITEMS_AT_ONCE at a time, each time against all documents.
+    nothing; passages of fewer than LEAST_WORDS words match word for word only. Rows that share a doc_id are
+    each searched. The benchmark is a set of queries: its passages are broadcast ITEMS_AT_ONCE at a time,
+    each time against all documents.
     """
     ship_package(docs.sparkSession)
 
@@ -259,12 +275,13 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     passages = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").filter("text is not null")
     items = [(row.item_id, np.array(row.words).astype(np.int64).view(np.uint64).tolist())
              for row in passages.mapInArrow(read, "item_id long, words array<long>").toLocalIterator()
-             if len(row.words) >= SHINGLE]
+             if row.words]
     if not items:
         return docs.select("doc_id", F.lit(0).cast("long").alias("item_id"), F.lit(0.0).alias("share")).filter("false")
     weights = inverse_frequencies(docs)
-    axes = latent_axes(passages, weights)
-    return reduce(DataFrame.unionByName, [_matches(docs, items[at:at + ITEMS_AT_ONCE], axes, weights)
+    terms = np.unique(np.concatenate([_terms(np.array(words, dtype=np.uint64)) for _, words in items]))
+    axes = latent_axes(passages, weights, terms)
+    return reduce(DataFrame.unionByName, [_matches(docs, items[at:at + ITEMS_AT_ONCE], axes, terms, weights)
                                           for at in range(0, len(items), ITEMS_AT_ONCE)])
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.columns import let, words
+from ledgerlens.llm.tables import unused_name
 from ledgerlens.session import materialize
 
 LEADING, CLOSING = 4, 3
@@ -79,22 +80,25 @@ def recurring_templates(lines: DataFrame, copied: DataFrame, least_documents: in
             .filter(F.round("documents", 3) >= needed).select("template"))
 
 
-def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
-    """``docs`` with recurring lines taken out of ``text``, and their number in ``dropped_lines``.
+def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS,
+                         count_as: str = "dropped_lines") -> DataFrame:
+    """``docs`` with recurring lines taken out of ``text``, and their number in a column named ``count_as``.
 
-    All rows and other columns stay; a null text stays null. Texts keep their remaining lines in
-    order. doc_id identifies a document: rows that share one lose the same lines.
+    All rows and other columns stay, but for one named ``count_as``, which is replaced; a null text stays
+    null. Texts keep their remaining lines in order. doc_id identifies a document: rows that share one
+    lose the same lines, and those without one lose none.
     """
     texts = docs.select("doc_id", "text")
     lines = materialize(template_lines(texts), "template_lines")
     copied = materialize(copied_documents(texts), "copied_documents")
     recurring = materialize(recurring_templates(lines, copied, least_documents), "templates")
-    dropped = (lines.join(recurring, "template").groupBy(F.col("doc_id").alias("_doc"))
-               .agg(F.collect_set("line").alias("_lines")))
-    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda x, i: ~F.array_contains("_lines", i)), "\n")
-    return (docs.join(dropped, F.col("doc_id") == F.col("_doc"), "left")
-            .withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(kept))
-            .withColumn("dropped_lines", F.coalesce(F.size("_lines"), F.lit(0)).cast("long")).drop("_doc", "_lines"))
+    doc, gone = unused_name(docs, "dropped_doc"), unused_name(docs, "dropped_at")
+    dropped = (lines.join(recurring, "template").groupBy(F.col("doc_id").alias(doc))
+               .agg(F.collect_set("line").alias(gone)))
+    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda x, i: ~F.array_contains(gone, i)), "\n")
+    return (docs.join(dropped, F.col("doc_id") == F.col(doc), "left")
+            .withColumn("text", F.when(F.col(gone).isNull(), F.col("text")).otherwise(kept))
+            .withColumn(count_as, F.coalesce(F.size(gone), F.lit(0)).cast("long")).drop(doc, gone))
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:

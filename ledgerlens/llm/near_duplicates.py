@@ -22,20 +22,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.columns import uniform
 from ledgerlens.llm.runs import group_starts, whole_groups
-from ledgerlens.llm.tables import stored_by
 from ledgerlens.llm.textbytes import Texts, chunks, mix, substring_hashes, words_of
 from ledgerlens.operators.components import connected_components
-from ledgerlens.session import materialize, ship_package
+from ledgerlens.session import ScratchTables, materialize, ship_package
 
 SHINGLE = 5
 PERCENT = 80
 GROUPS = 256
 LEAF = 16
+# Larger blocks are cut into slices of about so many points, a kilobyte each.
+SLICE = 20_000
 ORDER_SAMPLE, ORDER_COPIES = 4000, 4
 _HIGH = np.uint64(1 << 63)
 PAIR = ["src", "dst", "left", "right"]
@@ -202,7 +203,7 @@ def _pivot_pairs(blocks: DataFrame) -> DataFrame:
             .mapInArrow(emit, "src long, dst long").distinct())
 
 
-def _tree_candidates(blocks: DataFrame, points: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+def _tree_candidates(blocks: DataFrame, points: DataFrame, parts: DataFrame, percent: int, slice_points: int) -> DataFrame:
     """Pairs from the R-trees of all blocks that still hold unconnected points."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "block"):
@@ -225,11 +226,40 @@ def _tree_candidates(blocks: DataFrame, points: DataFrame, parts: DataFrame, per
                 yield _pair_batch(np.concatenate([s[0] for s in seen]), np.concatenate([s[1] for s in seen]))
 
     placed = blocks.join(parts, "point", "left").withColumn("part", F.coalesce("part", "point"))
-    open_blocks = placed.groupBy("block").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).filter("lo <> hi")
-    return (placed.join(open_blocks.select("block"), "block").join(points.select("point", "counts"), "point")
+    return (_sliced(placed, slice_points).join(points.select("point", "counts"), "point")
             .repartition("block").sortWithinPartitions("block").mapInArrow(emit, "src long, dst long").distinct())
 
 
+def _sliced(placed: DataFrame, slice_points: int) -> DataFrame:
+    """(block, point, part) of blocks that hold points of several parts, large ones cut into slices.
+
+    Most points of a large block are near copies that are connected already. Those of its largest part
+    are dealt into slices, and so are all others; every slice of the one meets every slice of the other,
+    and slices of others meet each other. So all pairs across parts stand in some slice, and a task
+    holds two slices at most.
+    """
+    per_part = placed.repartition("block").groupBy("block", "part").agg(F.count(F.lit(1)).alias("n"))
+    open_blocks = (per_part.groupBy("block").agg(
+        F.sum("n").alias("n"), F.max(F.struct("n", "part")).alias("main"), F.count(F.lit(1)).alias("parts"))
+        .filter("parts > 1"))
+    ins, outs = F.ceil(F.col("main.n") / slice_points), F.ceil((F.col("n") - F.col("main.n")) / slice_points)
+    dealt = F.xxhash64("point", F.lit(3))
+    i, j = F.pmod(dealt, F.col("ins")), F.pmod(dealt, F.col("outs"))
+
+    def each(count: str, place) -> Column:
+        return F.transform(F.sequence(F.lit(0).cast("long"), F.col(count) - 1), place)
+
+    meets = (F.when(F.col("n") <= slice_points, F.array(F.lit(0).cast("long")))
+             .when(F.col("part") == F.col("main.part"), each("outs", lambda b: i * F.col("outs") + b))
+             .otherwise(F.concat(each("ins", lambda a: a * F.col("outs") + j), F.filter(
+                 each("outs", lambda b: F.when(b != j, (F.col("ins") + F.least(b, j)) * F.col("outs") + F.greatest(b, j))),
+                 lambda place: place.isNotNull()))))
+    return (placed.join(open_blocks.withColumn("ins", ins).withColumn("outs", outs), "block")
+            .select("block", "point", "part", F.explode(meets).alias("slice"))
+            .select(F.when(F.col("slice") == 0, F.col("block")).otherwise(F.xxhash64("block", "slice")).alias("block"),
+                    "point", "part"))
+
+
 def _bounded_pairs(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     """Drop pairs that the counts per group rule out."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -307,28 +337,32 @@ def _verified(pairs: DataFrame, points: DataFrame, texts: DataFrame, percent: in
             .select("src", "dst", "text", "other").mapInArrow(check, "src long, dst long"))
 
 
-def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = PERCENT, slice_points: int = SLICE) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document.
 
     Documents link when their shingle sets' Jaccard similarity is at least ``percent`` / 100;
     component_id is the smallest doc_id reachable by links. Documents with a null text or no
-    words have an empty set and form components of their own.
+    words have an empty set and form components of their own. Rows that share a doc_id each count.
     """
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select("doc_id", "text")
-    members = materialize(_points(docs), "near_members")
-    points = materialize(members.filter("n > 0").groupBy("point").agg(
+    scratch = ScratchTables(spark)
+    counted = scratch.write(_points(docs), "near_counts")
+    points = scratch.write(counted.filter("n > 0").groupBy("point").agg(
         F.min("doc_id").alias("doc_id"), F.first("counts").alias("counts")), "near_points")
-    blocks = materialize(_blocks(docs, _frequent(docs, members.count()), percent), "near_blocks")
+    members = materialize(counted.drop("counts"), "near_members")
+    scratch.remove(counted)
+    blocks = scratch.write(_blocks(docs, _frequent(docs, members.count()), percent), "near_blocks")
     crowded = points.join(blocks.select("point").distinct(), "point", "left_semi").select("doc_id")
     # A shuffled join leaves each bucket's texts in one task, which then writes one file.
-    texts = stored_by(docs.join(crowded.hint("shuffle_hash"), "doc_id", "left_semi"), "doc_id", "near_texts")
+    texts = scratch.write(docs.join(crowded.hint("shuffle_hash"), "doc_id", "left_semi"), "near_texts", "doc_id")
 
     pivots = materialize(_verified(_bounded_pairs(_pivot_pairs(blocks), points, percent), points, texts, percent), "near_links")
     parts = connected_components(pivots).select(F.col("address").alias("point"), F.col("component").alias("part"))
     parts = materialize(parts, "near_parts")
-    rest = materialize(_verified(_tree_candidates(blocks, points, parts, percent), points, texts, percent), "near_links")
+    rest = materialize(_verified(_tree_candidates(blocks, points, parts, percent, slice_points), points, texts, percent), "near_links")
+    scratch.remove(points, blocks, texts)
     links = pivots.unionByName(rest)
     parts = materialize(connected_components(links).select(
         F.col("address").alias("point"), F.col("component").alias("part")), "near_parts")
