@@ -1,8 +1,9 @@
 """Prepare the documents of a corpus for training, stage by stage.
 
 Each stage takes the documents that the one before it wrote and returns those it keeps. What a stage
-finds is tied to documents by doc_id, so those without one pass the filters for language and near
-duplicates as they are.
+finds is tied to documents by doc_id, so rows that share one stay or go together. Those without one
+pass the filters for language and near duplicates as they are; benchmark passages are searched in
+them too, and the mix counts each as a document of its own.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from ledgerlens.llm.decontamination import contaminated_documents
 from ledgerlens.llm.language_id import UNDETERMINED, identify_languages, learned_profiles
 from ledgerlens.llm.line_templates import drop_recurring_lines
 from ledgerlens.llm.near_duplicates import near_duplicates
-from ledgerlens.llm.source_mix import mix_sources, mixed_documents
+from ledgerlens.llm.source_mix import mixed_documents
+from ledgerlens.llm.tables import unused_name
 from ledgerlens.session import materialize
 
 # A document needs this much confidence in its language to stay.
@@ -36,12 +38,13 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take recurring lines out of the texts; documents that held nothing else go."""
-    cleaned = drop_recurring_lines(docs)
-    left = (F.col("dropped_lines") == 0) | F.regexp_like("text", F.lit(r"[^\x20\x09-\x0D]"))
+    dropped = unused_name(docs, "dropped_lines")
+    cleaned = drop_recurring_lines(docs, count_as=dropped)
+    left = (F.col(dropped) == 0) | F.regexp_like("text", F.lit(r"[^\x20\x09-\x0D]"))
     cleaned = cleaned.filter(left)
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        cleaned = cleaned.withColumn("n_chars", F.when(F.col("dropped_lines") > 0, length).otherwise(F.col("n_chars")))
+        cleaned = cleaned.withColumn("n_chars", F.when(F.col(dropped) > 0, length).otherwise(F.col("n_chars")))
     return cleaned.select(docs.columns)
 
 
@@ -53,13 +56,16 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain benchmark passages."""
-    found = contaminated_documents(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    # Without a doc_id, a hash of the text stands for it.
+    key = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.sha2("text", 256)))
+    found = contaminated_documents(docs.select(key.alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    name = unused_name(docs, "found")
+    return docs.join(found.select(F.col("doc_id").alias(name)).distinct(), key == F.col(name), "left_anti").select(docs.columns)
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that every source reaches its share of the words."""
-    return mixed_documents(docs, mix_sources(docs))
+    return mixed_documents(docs)
 
 
 STAGES = [
