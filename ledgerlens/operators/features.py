@@ -31,6 +31,22 @@ def transaction_stats(values: DataFrame, unit: str = "hour") -> DataFrame:
                  F.min("tx_value").alias("min_tx_value")))
 
 
+def day_rollup(values: DataFrame, ends: DataFrame) -> DataFrame:
+    """Per UTC day: the hours that have both transactions and edges, rolled up from exact sums and counts."""
+    wide = "decimal(38,0)"
+    hours = values.groupBy(bucket("ts").alias("bucket")).agg(
+        F.count(F.lit(1)).alias("num_tx"), F.sum(F.col("tx_value").cast(wide)).alias("total"),
+        F.max("tx_value").alias("highest"), F.min("tx_value").alias("lowest"))
+    days = hours.join(graph.bucket_states(ends), "bucket").groupBy(F.to_date("bucket").alias("day")).agg(
+        F.count(F.lit(1)).alias("hours"), F.sum("num_tx").alias("num_tx"), F.sum("total").cast(wide).alias("total_tx_value"),
+        F.max("highest").alias("max_tx_value"), F.min("lowest").alias("min_tx_value"), F.sum("edges").alias("edges"),
+        F.sum("addresses").alias("address_hours"), F.sum("new_addresses").alias("new_addresses"))
+    return days.select(
+        "day", "hours", "num_tx", "total_tx_value",
+        (F.col("total_tx_value").cast("double") / F.col("num_tx")).alias("mean_tx_value"), "max_tx_value", "min_tx_value",
+        "edges", "address_hours", (2 * F.col("edges") / F.col("address_hours")).alias("mean_degree"), "new_addresses")
+
+
 def address_features(ends: DataFrame) -> DataFrame:
     """Per bucket with edges: local mean degree and the count of addresses first seen then.
 
@@ -104,3 +120,26 @@ def inflow_to(parties: DataFrame, receivers: DataFrame, unit: str = "hour") -> D
         F.sum(paid).alias("total_value"), F.sum(F.col("outs") * F.col("known_ins")).alias("edges"))
         .filter(F.col("edges") > 0).drop("edges")
         .withColumn("inflow_share", F.col("inflow_value") / F.col("total_value")))
+
+
+def _day_rollup_sql() -> str:
+    from ledgerlens.operators.graph import HOURLY_EDGES_SQL
+
+    return HOURLY_EDGES_SQL + """,
+tx AS (SELECT DISTINCT tx_hash, ts FROM ledger_tx),
+sums AS (SELECT tx_hash, sum(value) AS v FROM (SELECT DISTINCT tx_hash, output_index, value FROM tx_outputs) GROUP BY 1),
+hours AS (SELECT date_trunc('hour', ts AT TIME ZONE 'UTC') AS bucket, count(*) AS n, sum(coalesce(v, 0)) AS total,
+                 max(coalesce(v, 0)) AS hi, min(coalesce(v, 0)) AS lo
+          FROM tx LEFT JOIN sums USING (tx_hash) GROUP BY 1),
+graph AS (SELECT bucket, count(*) / 2 AS edges, count(DISTINCT id) AS addresses FROM ends GROUP BY bucket),
+fresh AS (SELECT bucket, count(*) AS n FROM (SELECT min(bucket) AS bucket FROM ends GROUP BY id) GROUP BY bucket)
+SELECT bucket::DATE AS day, count(*) AS hours, sum(h.n)::BIGINT AS num_tx, sum(total)::DECIMAL(38,0) AS total_tx_value,
+       sum(total)::DOUBLE / sum(h.n) AS mean_tx_value, max(hi)::BIGINT AS max_tx_value, min(lo)::BIGINT AS min_tx_value,
+       sum(edges)::BIGINT AS edges, sum(addresses)::BIGINT AS address_hours, 2 * sum(edges) / sum(addresses) AS mean_degree,
+       sum(coalesce(fresh.n, 0))::BIGINT AS new_addresses
+FROM hours h JOIN graph USING (bucket) LEFT JOIN fresh USING (bucket) GROUP BY 1
+"""
+
+
+# DuckDB statement of the daily rollup.
+LEDGER_DAY_ROLLUP_SQL = _day_rollup_sql()

@@ -105,17 +105,23 @@ def _bucket_degrees(ends: DataFrame) -> DataFrame:
     return ends.groupBy("bucket", "id").agg(F.sum("edges").alias("d"))
 
 
-def local_degree_and_new(ends: DataFrame) -> DataFrame:
-    """Per bucket: mean degree of its own subgraph and how many addresses first appear in it.
+def bucket_states(ends: DataFrame) -> DataFrame:
+    """Per bucket: edges, active addresses and how many of them first appear in it.
 
-    Both come from one pass: a window over the per-bucket rows of an address tells its first bucket.
+    Sums over several buckets stay exact, which means of means would not. One pass gives all: a window over the
+    per-bucket rows of an address tells its first bucket.
     """
     first = F.min("bucket").over(Window.partitionBy("id"))
     return (_bucket_degrees(ends).withColumn("first_seen", first).groupBy("bucket")
-            .agg(F.avg("d").alias("mean_degree"),
+            .agg((F.sum("d") / 2).cast("long").alias("edges"), F.count(F.lit(1)).alias("addresses"),
                  F.count_if(F.col("bucket") == F.col("first_seen")).alias("new_addresses")))
 
 
+def local_degree_and_new(ends: DataFrame) -> DataFrame:
+    """Per bucket: mean degree of its own subgraph and how many addresses first appear in it."""
+    return bucket_states(ends).select("bucket", (2 * F.col("edges") / F.col("addresses")).alias("mean_degree"), "new_addresses")
+
+
 def mean_degree_global(ends: DataFrame) -> DataFrame:
     """Per bucket: mean whole-graph degree of the addresses active in it, and their count.
 

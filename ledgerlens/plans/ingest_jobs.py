@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from ledgerlens.session import materialize, run_folder
+from ledgerlens.operators import ledger
 from ledgerlens.sources import blocks as B
+from ledgerlens.sources import exports
 from ledgerlens.sources.exports import with_day
-from ledgerlens.sources.landing import read_landed
+from ledgerlens.sources.landing import read_files, read_landed
 
 DATA_TABLES = ("transactions", "inputs", "outputs", "witnesses")
 
@@ -188,3 +190,32 @@ def explorer_json_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/outputs").select(
         "block_hash", "block_height", "tx_hash", "tx_time", "output_n", "value", "address",
         "script", "spent")
+
+
+# ---------------------------------------------------------------- folders of files
+
+def block_folder_flows(spark: SparkSession, path: str) -> DataFrame:
+    """Flows of a folder of raw block files, with their exports, in one run.
+
+    Writes headerless CSV of transactions and of flows, and a table of the files that are empty or do
+    not decode. Blocks are decoded once; inputs find the outputs they spend in any file.
+    """
+    out = run_folder(spark, "block_folder_flows")
+    files = read_files(spark, path, "*.dat")
+    decoded = materialize(B.decode_blocks(B.scan_raw_blocks(files)), "decoded_blocks")
+    B.quarantine(decoded).unionByName(B.empty_files(files)).write.parquet(f"{out}/undecodable")
+    ok = B.decoded_ok(decoded)
+    tx = B.transactions_table(ok)
+    exports.write_ledger(tx.select("tx_hash", "tx_value", "ts", "num_inputs", "num_outputs"), f"{out}/transactions", "csv")
+    flows = materialize(ledger.attribute_flows(tx, B.inputs_table(ok), B.outputs_table(ok)), "block_flows")
+    exports.write_flows_csv(flows, f"{out}/flows")
+    return flows
+
+
+def explorer_page_flows(spark: SparkSession, path: str) -> DataFrame:
+    """Flows of a folder of explorer pages; damaged pages are written to a table by path."""
+    from ledgerlens.sources import explorer as X
+
+    parsed = X.parse_pages(read_files(spark, path, "*.json"))
+    X.damaged_pages(parsed).write.parquet(f"{run_folder(spark, 'explorer_page_flows')}/damaged_pages")
+    return X.page_flows(X.explode_blocks(parsed))

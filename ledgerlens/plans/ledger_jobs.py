@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import balances, features, graph, ledger, tracing
+from ledgerlens.operators import balances, features, graph, ledger, tracing, wallets
 from ledgerlens.session import run_folder
 from ledgerlens.sources import exports
 from ledgerlens.sources.landing import read_landed
@@ -53,6 +53,16 @@ def ends_from_landing(spark: SparkSession, folder: str, unit: str = "hour") -> D
 
 # ---------------------------------------------------------------- ledger joins
 
+def _transaction_table(tx: DataFrame, ins: DataFrame, outs: DataFrame) -> DataFrame:
+    """One row per transaction: its value and numbers of inputs and outputs."""
+    n_inputs = (ins.dropDuplicates(["tx_hash", "input_index"]).groupBy("tx_hash")
+                .agg(F.count(F.lit(1)).alias("num_inputs")))
+    return (ledger.transaction_values(tx, outs).join(n_inputs, "tx_hash", "left")
+            .select("tx_hash", "ts", "tx_value",
+                    F.coalesce("num_inputs", F.lit(0)).cast("int").alias("num_inputs"),
+                    F.col("num_outputs").cast("int").alias("num_outputs")))
+
+
 def ledger_flow_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Flows of every landed transaction, written partitioned by UTC day.
 
@@ -62,13 +72,7 @@ def ledger_flow_attribution(spark: SparkSession, folder: str) -> DataFrame:
     tx, ins, outs = landed_ledger(spark, folder)
     flows = ledger.attribute_flows(tx, ins, outs)
     exports.write_by_day(flows, f"{out}/flows")
-    n_inputs = (ins.dropDuplicates(["tx_hash", "input_index"]).groupBy("tx_hash")
-                .agg(F.count(F.lit(1)).alias("num_inputs")))
-    tx_table = (ledger.transaction_values(tx, outs).join(n_inputs, "tx_hash", "left")
-                .select("tx_hash", "ts", "tx_value",
-                        F.coalesce("num_inputs", F.lit(0)).cast("int").alias("num_inputs"),
-                        F.col("num_outputs").cast("int").alias("num_outputs")))
-    exports.write_by_day(tx_table, f"{out}/transactions")
+    exports.write_by_day(_transaction_table(tx, ins, outs), f"{out}/transactions")
     return exports.read_by_day(spark, f"{out}/flows").select(
         "tx_hash", "input_index", "output_index", "payer", "payee", "value", "ts",
         "inputs_complete")
@@ -225,6 +229,12 @@ def address_balance_history(spark: SparkSession, folder: str) -> DataFrame:
     return balances.balance_history(balances.address_movements(*landed_ledger(spark, folder)))
 
 
+def wallet_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses grouped into wallets by common spending, with each wallet's size and balance."""
+    _, ins, outs = landed_ledger(spark, folder)
+    return wallets.wallet_clusters(ins, outs)
+
+
 # ---------------------------------------------------------------- features
 
 def _transaction_stats(spark: SparkSession, folder: str, unit: str) -> DataFrame:
@@ -279,8 +289,25 @@ def merge_hourly_features(spark: SparkSession, folder: str) -> DataFrame:
     return exports.export_and_reload_csv(hourly_features(spark, folder), path)
 
 
+def ledger_day_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly ledger features rolled up by UTC day from exact sums and counts."""
+    tx, ins, outs = landed_ledger(spark, folder)
+    ends = graph.party_ends(ledger.transaction_parties(tx, ins, outs))
+    return features.day_rollup(ledger.transaction_values(tx, outs), ends)
+
+
 # ---------------------------------------------------------------- exports
 
+def transactions_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Export all transactions as headerless CSV in the original column order and read them back."""
+    path = f"{run_folder(spark, 'transactions_csv_roundtrip')}/transactions"
+    table = _transaction_table(*landed_ledger(spark, folder))
+    exports.write_ledger(table.select("tx_hash", "tx_value", "ts", "num_inputs", "num_outputs"), path, "csv")
+    return exports.read_csv(spark, path, exports.TRANSACTIONS_CSV_SCHEMA, header=False).select(
+        "tx_hash", "tx_value", F.col("time").alias("timestamp"), F.col("num_inputs").cast("int"),
+        F.col("num_outputs").cast("int"))
+
+
 def features_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Export the hourly feature table as CSV with a header and read it back."""
     path = f"{run_folder(spark, 'features_csv_roundtrip')}/features"

@@ -157,10 +157,30 @@ def outputs_table(blocks: DataFrame) -> DataFrame:
         field(o, "spent").alias("spent"), field(o, "type").alias("type"))
 
 
-def read_pages(spark, glob: str) -> DataFrame:
-    """(path, body) for every landed page file matching ``glob``."""
-    return (spark.read.option("wholetext", True).text(glob)
-            .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")))
+def page_flows(blocks: DataFrame) -> DataFrame:
+    """Flows of the exploded pages, paired inside each transaction's own arrays.
+
+    An input of a page carries the value and address of the output it spends, so no other page and no
+    join is needed. Only these and the outputs' own fields move when repeated transactions are
+    dropped. A transaction without input value, such as a coinbase, has no flows.
+    """
+    t = F.col("t")
+
+    def side(value: Column, index: Column, address: Column) -> Column:
+        return F.struct(index.alias("index"), F.coalesce(value, F.lit(0)).alias("value"), address.alias("address"))
+
+    inputs = F.transform(field(t, "inputs"), lambda i, at: side(
+        field(field(i, "prev_out"), "value"), at, field(field(i, "prev_out"), "addr")))
+    outputs = F.transform(field(t, "out"), lambda o: side(field(o, "value"), field(o, "n"), field(o, "addr")))
+    tx = (_transactions(blocks).select(
+        field(t, "hash").alias("tx_hash"), F.timestamp_seconds(field(t, "time")).alias("ts"), inputs.alias("inputs"),
+        F.filter(outputs, lambda o: o["value"] != 0).alias("outputs")).dropDuplicates(["tx_hash"])
+        .withColumn("s", F.aggregate("inputs", F.lit(0).cast("long"), lambda total, i: total + i["value"])))
+    pairs = (tx.filter("s > 0").withColumn("i", F.explode("inputs"))
+             .select("tx_hash", "ts", "s", "i", F.explode("outputs").alias("o")))
+    value = F.col("i.value").cast("double") * F.col("o.value").cast("double") / F.col("s").cast("double")
+    return pairs.select("tx_hash", F.col("i.index").cast("int").alias("input_index"), F.col("o.index").alias("output_index"),
+                        F.col("i.address").alias("payer"), F.col("o.address").alias("payee"), value.alias("value"), "ts")
 
 
 # DuckDB statement of the per-block scan of explorer pages, both key spellings.
@@ -197,3 +217,24 @@ SELECT DISTINCT block_hash, block_height, tx_hash, tx_time,
        coalesce(out->>'spent', out->>'Spent')::BOOLEAN AS spent
 FROM o
 """
+
+# DuckDB statement of the flows inside explorer pages, both key spellings.
+EXPLORER_PAGE_FLOWS_SQL = """
+WITH pages AS (SELECT path, body FROM explorer_json WHERE json_valid(body)),
+b AS (SELECT unnest(from_json(json_extract(body, '$.blocks'), '["JSON"]')) AS blk FROM pages),
+t AS (SELECT unnest(from_json(coalesce(blk->'tx', blk->'Tx'), '["JSON"]')) AS tx FROM b),
+d AS (SELECT coalesce(tx->>'hash', tx->>'Hash') AS tx_hash, any_value(tx) AS tx FROM t GROUP BY 1),
+i AS (SELECT tx_hash, unnest(from_json(coalesce(tx->'inputs', tx->'Inputs'), '["JSON"]')) AS i,
+             generate_subscripts(from_json(coalesce(tx->'inputs', tx->'Inputs'), '["JSON"]'), 1) - 1 AS input_index FROM d),
+p AS (SELECT tx_hash, input_index, coalesce(i->'prev_out', i->'Prev_out') AS p FROM i),
+ins AS (SELECT tx_hash, input_index::INTEGER AS input_index, coalesce(p->>'addr', p->>'Addr') AS payer,
+               coalesce(coalesce(p->>'value', p->>'Value')::BIGINT, 0) AS value FROM p),
+s AS (SELECT tx_hash, sum(value) AS s FROM ins GROUP BY tx_hash HAVING sum(value) > 0),
+o AS (SELECT tx_hash, to_timestamp(coalesce(tx->>'time', tx->>'Time')::BIGINT) AT TIME ZONE 'UTC' AS ts,
+             unnest(from_json(coalesce(tx->'out', tx->'Out'), '["JSON"]')) AS o FROM d),
+outs AS (SELECT tx_hash, ts, coalesce(o->>'n', o->>'N')::BIGINT AS output_index,
+                coalesce(o->>'addr', o->>'Addr') AS payee, coalesce(o->>'value', o->>'Value')::BIGINT AS value FROM o)
+SELECT tx_hash, input_index, output_index, payer, payee,
+       ins.value::DOUBLE * outs.value::DOUBLE / s.s::DOUBLE AS value, ts
+FROM ins JOIN s USING (tx_hash) JOIN outs USING (tx_hash) WHERE outs.value <> 0
+"""

@@ -7,6 +7,7 @@ select only the columns a job needs so the scan prunes everything else.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LANDED_TABLES = (
     "chain_blocks", "ledger_tx", "tx_inputs", "tx_outputs",
@@ -25,28 +26,15 @@ def read_landed(spark: SparkSession, folder: str, name: str, *columns: str) -> D
     return df.select(*columns) if columns else df
 
 
-def distinct_transactions(ledger_tx: DataFrame) -> DataFrame:
-    """One row per tx_hash with its block fields; re-landings only differ in landed_at.
+def read_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """(path, body) of every file below ``folder`` whose name matches the glob ``name``, empty ones included.
 
-    first_landed_at and last_landed_at keep the landing history that the dedup folds away.
+    path is relative to the folder.
     """
-    from pyspark.sql import functions as F
-
-    return ledger_tx.groupBy("tx_hash").agg(
-        F.first("block_height").alias("block_height"),
-        F.first("block_hash").alias("block_hash"),
-        F.first("ts").alias("ts"),
-        F.first("version").alias("version"),
-        F.first("lock_time").alias("lock_time"),
-        F.first("segwit").alias("segwit"),
-        F.min("landed_at").alias("first_landed_at"),
-        F.max("landed_at").alias("last_landed_at"),
-    )
-
-
-def distinct_inputs(tx_inputs: DataFrame) -> DataFrame:
-    """One row per (tx_hash, input_index); repeated landings are exact copies."""
-    return tx_inputs.dropDuplicates(["tx_hash", "input_index"])
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", name)
+             .load(folder))
+    inside = F.element_at(F.split("path", F.concat(F.lit(r"\Q"), F.lit(folder.rstrip("/").split(":")[-1]), F.lit(r"/\E"))), -1)
+    return files.select(inside.alias("path"), F.col("content").cast("string").alias("body"))
 
 
 def distinct_outputs(tx_outputs: DataFrame) -> DataFrame:

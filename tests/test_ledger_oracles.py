@@ -38,6 +38,7 @@ CASES = [
     (jobs.key_frequencies, graph.KEY_FREQUENCIES_SQL),
     (jobs.trace_funds, tracing.TRACE_FUNDS_SQL),
     (jobs.address_balance_history, balances.ADDRESS_BALANCE_HISTORY_SQL),
+    (jobs.ledger_day_rollup, features.LEDGER_DAY_ROLLUP_SQL),
     (jobs.validate_ledger_landing, quality.VALIDATE_LEDGER_LANDING_SQL),
 ]
 

@@ -9,7 +9,8 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from ledgerlens.operators import balances, graph, ledger, tracing
+from ledgerlens.operators import balances, graph, ledger, tracing, wallets
+from ledgerlens.plans import ledger_jobs as jobs
 from test_flow_properties import ledgers
 
 INPUTS = "tx_hash string, input_index int, prev_tx_hash string, prev_output_index long, ts timestamp"
@@ -106,3 +107,35 @@ def test_last_balances_add_up_to_unspent_value(spark, case):
             held[out_by_key[p, j][1]] -= out_by_key[p, j][0]
     del held[None]
     assert {a: int(v) for a, v in last.items()} == dict(held)
+
+
+@RANDOM
+@given(ledgers())
+def test_wallets_match_merging_sets(spark, case):
+    _, ins, outs = frames(spark, case)
+    out_by_key = {(h, j): (v, a) for h, j, v, a in case[2]}
+    wallet = {a: {a} for _, a in out_by_key.values() if a}
+    together = defaultdict(set)
+    for h, _, p, j, _ in case[1]:
+        if (p, j) in out_by_key and out_by_key[p, j][1]:
+            together[h].add(out_by_key[p, j][1])
+    for addresses in together.values():
+        merged = set().union(*(wallet[a] for a in addresses))
+        wallet.update(dict.fromkeys(merged, merged))
+    used = {(p, j) for _, _, p, j, _ in case[1]}
+    held = Counter()
+    for key, (v, a) in out_by_key.items():
+        held[a] += v * (key not in used)
+    got = {tuple(r) for r in wallets.wallet_clusters(ins, outs).collect()}
+    assert got == {(a, min(w), len(w), sum(held[x] for x in w)) for a, w in wallet.items()}
+
+
+def test_transactions_survive_csv(spark, data_root):
+    folder = str(data_root / "odd")
+    got = jobs.transactions_csv_roundtrip(spark, folder)
+    tx, ins, outs = jobs.landed_ledger(spark, folder)
+    values = ledger.transaction_values(tx, outs)
+    assert got.count() == values.count()
+    assert got.select("tx_hash", "tx_value").exceptAll(values.select("tx_hash", "tx_value")).count() == 0
+    assert got.groupBy().sum("num_inputs").first()[0] == ins.select("tx_hash", "input_index").distinct().join(
+        tx, "tx_hash", "left_semi").count()
