@@ -1,10 +1,8 @@
 """Remove text that repeats: every byte of a 100-byte string that also starts earlier.
 
-The strings are compared as suffixes in sorted order. Sampled splitters range-partition the
-suffixes by their leading bytes, each bucket sorts its share with a multikey quicksort, and
-neighbours are compared, across bucket boundaries too. Equal strings are ordered by place, so
-all but the first of each run of neighbours repeat an earlier one, and a very frequent string
-simply spans several buckets.
+Equal strings meet in one bucket, where each bucket's share is sorted and neighbours are compared. They
+are ordered by place, so all but the first of each run of neighbours repeat an earlier one. Buckets
+are chosen by hash: of a string's smallest seed, and of the whole string where a seed fills several.
 
 Sorting a suffix for every byte would multiply the corpus, so strings are settled in runs first.
 The smallest hash among the 32-byte seeds of a string is the same wherever the string stands.
