@@ -90,41 +90,3 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = run_folder(df.sparkSession, f"stage/{label}")
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-class ScratchTables:
-    """Tables that one job writes for its own later steps and removes once those are written.
-
-    Only folders made by this object are ever removed, so a table may go as soon as everything that
-    reads it has been written itself; until then a lost executor can still read it again.
-    """
-
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
-        self._made: dict[int, tuple[DataFrame, str, str | None]] = {}
-
-    def write(self, df: DataFrame, label: str, bucket_by: str | None = None) -> DataFrame:
-        """Write ``df`` below the shared checkpoint folder and read it back.
-
-        With ``bucket_by``, later joins on that column leave the rows where they are.
-        """
-        path, name = run_folder(self.spark, f"stage/{label}"), None
-        if bucket_by is None:
-            df.write.parquet(path)
-            table = self.spark.read.parquet(path)
-        else:
-            name = f"{label}_{uuid.uuid4().hex}"
-            (df.write.bucketBy(int(self.spark.conf.get("spark.sql.shuffle.partitions")), bucket_by)
-             .option("path", path).option("compression", "zstd").saveAsTable(name))
-            table = self.spark.table(name)
-        self._made[id(table)] = (table, path, name)
-        return table
-
-    def remove(self, *tables: DataFrame) -> None:
-        """Remove tables that ``write`` returned."""
-        for table in tables:
-            _, path, name = self._made.pop(id(table))
-            if name is not None:
-                self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
