@@ -75,6 +75,22 @@ def _point_ids(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
+def pack_counts(counts: np.ndarray) -> pa.Array:
+    """One binary value per row: the lowest byte of every count, then the next ones.
+
+    The higher bytes are zeros in all but very long texts, and in one run they compress to nothing
+    when rows are shuffled or written.
+    """
+    planes = np.ascontiguousarray(counts, dtype="<i4").view(np.uint8).reshape(-1, GROUPS, 4).transpose(0, 2, 1)
+    return pa.array([row.tobytes() for row in planes], pa.binary())
+
+
+def unpack_counts(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """(rows, GROUPS) counts from what ``pack_counts`` gave."""
+    planes = np.frombuffer(b"".join(packed.to_pylist()), dtype=np.uint8).reshape(-1, 4, GROUPS)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<i4").reshape(-1, GROUPS)
+
+
 def _points(docs: DataFrame) -> DataFrame:
     """(doc_id, n, point, counts): the set size, set id and shingle counts per group."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +101,7 @@ def _points(docs: DataFrame) -> DataFrame:
                                  minlength=len(texts) * GROUPS).astype(np.int32).reshape(-1, GROUPS)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.diff(first)), pa.array(_point_ids(hashes, first)),
-                 pa.array([row.tobytes() for row in counts], pa.binary())], ["doc_id", "n", "point", "counts"])
+                 pack_counts(counts)], ["doc_id", "n", "point", "counts"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(build, f"doc_id {kind}, n long, point long, counts binary")
@@ -208,7 +224,7 @@ def _tree_candidates(blocks: DataFrame, points: DataFrame, parts: DataFrame, per
         for table in whole_groups(batches, "block"):
             starts = group_starts(table["block"].to_numpy())
             point, part = table["point"].to_numpy(), table["part"].to_numpy()
-            counts = np.frombuffer(b"".join(table["counts"].to_pylist()), dtype=np.int32).reshape(-1, GROUPS)
+            counts = unpack_counts(table["counts"])
             sizes, seen = counts.sum(axis=1), []
             small = np.repeat(np.diff(starts) <= LEAF, np.diff(starts))
             group = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
@@ -234,8 +250,7 @@ def _bounded_pairs(pairs: DataFrame, points: DataFrame, percent: int) -> DataFra
     """Drop pairs that the counts per group rule out."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.int32).reshape(-1, GROUPS)
-                    for c in ("counts", "other"))
+            a, b = (unpack_counts(batch.column(c)) for c in ("counts", "other"))
             ok = _may_be_similar(np.minimum(a, b).sum(axis=1), a.sum(axis=1), b.sum(axis=1), percent)
             yield batch.select(["src", "dst"]).filter(pa.array(ok))
 
