@@ -48,36 +48,37 @@ def _committed_paths(spark: SparkSession, out_dir: str) -> DataFrame | None:
     return out
 
 
-def ingest_archive(files: DataFrame, out_dir: str) -> str:
+def ingest_archive(files: DataFrame, out_dir: str, tables: tuple[str, ...] = DATA_TABLES) -> str:
     """Decode every landed file not yet ingested into ``out_dir``; returns this run's id.
 
     Writes blocks, transactions, inputs, outputs and witnesses partitioned by the UTC day
     of block time, and quarantine (path, height, reason) for files that are empty or do not
-    decode.
+    decode. ``tables`` names the ones wanted besides blocks and quarantine; keep to one choice
+    per ``out_dir``, as files once ingested are not read again.
     """
     spark = files.sparkSession
     run_id = uuid.uuid4().hex
-    todo, empty = B.scan_raw_blocks(files), B.empty_files(files)
+    todo, empty = B.landed_bodies(files), B.empty_files(files)
     done = _committed_paths(spark, out_dir)
     if done is not None:
         todo, empty = (df.join(done, "path", "left_anti") for df in (todo, empty))
-    # Decoding is the expensive Python stage: do it once and let the five writers read
-    # the written result.
+    # Decoding is the expensive Python stage: do it once and let all writers read the
+    # written result.
     decoded = materialize(B.decode_blocks(todo), "decoded_blocks")
     ok = B.decoded_ok(decoded)
-    tables = {
-        "transactions": B.transactions_table(ok),
-        "inputs": B.inputs_table(ok),
-        "outputs": B.outputs_table(ok),
-        "witnesses": B.witnesses_table(ok, keep_ts=True),
+    extract = {
+        "transactions": B.transactions_table,
+        "inputs": B.inputs_table,
+        "outputs": B.outputs_table,
+        "witnesses": lambda blocks: B.witnesses_table(blocks, keep_ts=True),
     }
-    for name, df in tables.items():
-        (with_day(df).withColumn("ingest_run", F.lit(run_id))
+    for name in tables:
+        (with_day(extract[name](ok)).withColumn("ingest_run", F.lit(run_id))
          .hint("rebalance", "day").write.mode("append").partitionBy("day")
          .parquet(f"{out_dir}/{name}"))
     B.quarantine(decoded).unionByName(empty).withColumn("ingest_run", F.lit(run_id)).write.mode("append").parquet(
         f"{out_dir}/quarantine")
-    (with_day(ok.select(*B.BLOCK_COLUMNS, "path"))
+    (with_day(B.blocks_table(ok))
      .withColumn("ingest_run", F.lit(run_id))
      .write.mode("append").partitionBy("day").parquet(f"{out_dir}/blocks"))
     return run_id
@@ -100,7 +101,7 @@ def landed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _decoded_ok(spark: SparkSession, folder: str) -> DataFrame:
-    return B.decoded_ok(B.decode_blocks(B.scan_raw_blocks(landed_files(spark, folder))))
+    return B.decoded_ok(B.decode_blocks(B.landed_bodies(landed_files(spark, folder))))
 
 
 def scan_raw_blocks(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,7 +118,7 @@ def ingest_block_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def _ingest_and_read(spark: SparkSession, folder: str, job: str, table: str) -> DataFrame:
     out = run_folder(spark, job)
-    ingest_archive(landed_files(spark, folder), out)
+    ingest_archive(landed_files(spark, folder), out, (table,))
     return read_ingested(spark, out, table)
 
 
@@ -156,7 +157,7 @@ def marker_addresses(spark: SparkSession, folder: str) -> DataFrame:
 def block_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """One status per landed block file path: ok, empty or malformed, with copies."""
     files = landed_files(spark, folder)
-    decoded = B.decode_blocks(B.scan_raw_blocks(files))
+    decoded = B.decode_blocks(B.landed_bodies(files))
     return B.audit(files, decoded)
 
 
@@ -202,7 +203,7 @@ def block_folder_flows(spark: SparkSession, path: str) -> DataFrame:
     """
     out = run_folder(spark, "block_folder_flows")
     files = read_files(spark, path, "*.dat")
-    decoded = materialize(B.decode_blocks(B.scan_raw_blocks(files)), "decoded_blocks")
+    decoded = materialize(B.decode_blocks(B.landed_bodies(files)), "decoded_blocks")
     B.quarantine(decoded).unionByName(B.empty_files(files)).write.parquet(f"{out}/undecodable")
     ok = B.decoded_ok(decoded)
     tx = B.transactions_table(ok)

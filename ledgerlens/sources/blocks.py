@@ -74,17 +74,23 @@ def clean_body(body) -> F.Column:
     return F.lower(F.regexp_replace(col, r"[ \t\r\n]+$", ""))
 
 
-def scan_raw_blocks(files: DataFrame) -> DataFrame:
-    """(path, height, hex): one row per distinct path with a non-empty body.
+def landed_bodies(files: DataFrame) -> DataFrame:
+    """(path, height, hex) of every landed file with a non-empty body, repeated paths included.
 
-    height is the number in the name blk<height>.dat. Copies of a path are identical, so
-    any one is kept. The hex is not validated here.
+    height is the number in the name blk<height>.dat. The hex is not validated here. Jobs that
+    decode read this: the tables made from blocks drop repeated rows themselves, so that whole
+    bodies never move between executors.
     """
     cleaned = files.select(
         "path",
         F.regexp_extract("path", HEIGHT_PATTERN, 1).try_cast("long").alias("height"),
         clean_body("body").alias("hex"))
-    return cleaned.filter(F.length("hex") > 0).dropDuplicates(["path"])
+    return cleaned.filter(F.length("hex") > 0)
+
+
+def scan_raw_blocks(files: DataFrame) -> DataFrame:
+    """landed_bodies with one row per path; copies of a path are identical, so any one is kept."""
+    return landed_bodies(files).dropDuplicates(["path"])
 
 
 def empty_files(files: DataFrame) -> DataFrame:
@@ -141,14 +147,14 @@ def decoded_ok(decoded: DataFrame) -> DataFrame:
 
 
 def quarantine(decoded: DataFrame) -> DataFrame:
-    """(path, height, reason) of every block that did not decode."""
+    """(path, height, reason) of every path whose block did not decode."""
     return decoded.filter(F.col("error").isNotNull()).select(
-        "path", "height", F.col("error").alias("reason"))
+        "path", "height", F.col("error").alias("reason")).dropDuplicates(["path"])
 
 
 def blocks_table(ok: DataFrame) -> DataFrame:
-    """Header columns of the decoded blocks."""
-    return ok.select(*BLOCK_COLUMNS)
+    """path and header columns of the decoded blocks, one row per path."""
+    return ok.select("path", *BLOCK_COLUMNS).dropDuplicates(["path"])
 
 
 def transactions_table(ok: DataFrame) -> DataFrame:
@@ -208,7 +214,7 @@ def audit(files: DataFrame, decoded: DataFrame) -> DataFrame:
     landed = files.groupBy("path").agg(
         F.count(F.lit(1)).alias("copies"),
         F.max(F.length(clean_body("body"))).alias("n_chars"))
-    result = decoded.select("path", "block_hash", "tx_count", "error")
+    result = decoded.select("path", "block_hash", "tx_count", "error").dropDuplicates(["path"])
     return (landed.join(result, "path", "left")
             .select("path",
                     F.regexp_extract("path", HEIGHT_PATTERN, 1).try_cast("long").alias("height"),

@@ -141,6 +141,16 @@ def test_one_block_under_two_paths_gives_one_row_per_file(spark, tmp_path):
     assert read_ingested(spark, out, "transactions").count() == 2
 
 
+def test_only_wanted_tables_are_written_and_bodies_stay_in_place(spark, tmp_path):
+    files = _files(spark, [("a/blk1.dat", BLOCK_HEX), ("a/blk1.dat", BLOCK_HEX), ("a/blk2.dat", "zz"), ("a/blk2.dat", "zz")])
+    out = tmp_path / "ingest"
+    ingest_archive(files, str(out), ("inputs",))
+    assert {p.name for p in out.iterdir()} == {"blocks", "quarantine", "inputs"}
+    assert [read_ingested(spark, str(out), t).count() for t in ("blocks", "quarantine", "inputs")] == [1, 1, 2]
+    plan = B.decode_blocks(B.landed_bodies(files))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
 def test_an_impossible_output_value_is_unknown_and_the_block_stays():
     changed = BLOCK_HEX.replace("00f2052a01000000", "00000000000000f0")  # made up: 2^63 and more
     block = decode_block(bytes.fromhex(changed))
