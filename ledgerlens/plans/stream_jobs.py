@@ -65,5 +65,4 @@ def upsert_ledger_transactions(spark: SparkSession, folder: str) -> DataFrame:
     target = run_folder(spark, "upsert_ledger_transactions")
     S.merge_stream(spark, landed_glob(folder, "ledger_tx"), target,
                    _schema(spark, folder, "ledger_tx"))
-    merged, _ = S.read_merged(spark, target)
-    return merged.select("tx_hash", *S.TX_MERGE_COLUMNS, "landed_at", "first_landed_at")
+    return S.read_merged(spark, target).select("tx_hash", *S.TX_MERGE_COLUMNS, "landed_at", "first_landed_at")

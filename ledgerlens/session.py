@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 # execution so shuffle sizes and skewed joins are re-planned at run time. Broadcasts are
 # not chosen from file-size estimates (a compressed file can expand many times in memory);
 # adaptive execution turns a join into a broadcast only after the side's shuffle has run
-# and its size is measured under the limit.
+# and its size is measured under the limit. Streaming state lives on the executors' disks, not
+# in their heaps, and a batch saves only what it changed.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +19,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -4,8 +4,11 @@ Each job reads landed files with the streaming file source (the checkpoint recor
 files were committed, so a restart resumes after the last committed batch) and applies
 each micro-batch in foreachBatch. Every batch writes only below folders named by its batch
 id, overwriting them, so a batch replayed after a crash replaces its own partial output
-instead of adding to it. The result tables are derived from those per-batch folders when
-read; that derivation is where deduplication and "latest wins" happen.
+instead of adding to it.
+
+Jobs that keep one row per transaction hold it in Spark's state store, which is split by key
+hash: a batch reads and updates the keys it brings, whatever landed before. The rows it emits
+supersede those of earlier batches when the result is read.
 
 The state tables live below a caller-supplied folder that must be shared by the cluster
 (normally below spark.checkpoint.dir).
@@ -19,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from ledgerlens.operators import ledger
 from ledgerlens.session import materialize
-from ledgerlens.plans.ingest_jobs import ingest_archive, read_if_present
+from ledgerlens.plans.ingest_jobs import ingest_archive
 
 # A transaction counts towards its hour when it first lands before the hour's end plus
 # this allowance; later first landings are reported as late.
@@ -35,9 +38,12 @@ def landed_stream(spark: SparkSession, source: str, schema: StructType,
     return reader.parquet(source)
 
 
-def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> None:
-    """Process everything landed so far in micro-batches, then stop (restartable)."""
-    query = (stream.writeStream.foreachBatch(handler)
+def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
+    """Process everything landed so far in micro-batches, then stop (restartable).
+
+    With mode "update", an aggregated stream hands over the groups that a batch touched.
+    """
+    query = (stream.writeStream.foreachBatch(handler).outputMode(mode)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -55,11 +61,9 @@ def _batch_dir(root: str, table: str, batch_id: int) -> str:
     return f"{root}/{table}/batch_id={batch_id}"
 
 
-def _earlier_batches(spark: SparkSession, root: str, table: str, batch_id: int) -> DataFrame | None:
-    df = read_if_present(spark, f"{root}/{table}")
-    if df is None:
-        return None
-    return df.filter(F.col("batch_id") < batch_id)
+def write_batch(rows: DataFrame, root: str, table: str, batch_id: int) -> None:
+    """Write a batch's rows of a state table, replacing what an interrupted try left."""
+    rows.write.mode("overwrite").parquet(_batch_dir(root, table, batch_id))
 
 
 # ---------------------------------------------------------------- block files
@@ -87,52 +91,36 @@ def hourly_stats_stream(spark: SparkSession, tx_source: str, outputs: DataFrame,
                         tx_schema: StructType, max_files_per_trigger: int | None = None) -> None:
     """Maintain hourly statistics as transactions land; ``outputs`` is a static table.
 
-    A transaction is placed when first seen; since files land in landed_at order, the first
-    sighting carries its earliest landing. It counts when that landing is before its hour's
-    end plus two hours, and is reported as late otherwise. A second landing changes nothing.
+    The state store keeps each transaction's earliest landing. A batch writes the transactions it
+    brings with their values; a second landing writes the same row again.
     """
     values = (outputs.select("tx_hash", "output_index", "value")
               .dropDuplicates(["tx_hash", "output_index"])
               .groupBy("tx_hash").agg(F.sum("value").alias("tx_value")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        firsts = batch.groupBy("tx_hash").agg(F.min("landed_at").alias("landed_at"),
-                                              F.first("ts").alias("ts"))
-        seen = _earlier_batches(spark, state_dir, "seen", batch_id)
-        if seen is not None:
-            # Probe the stored sightings with this batch's keys, then drop the ones found.
-            known = rows_with_keys(seen.select("tx_hash"), firsts, "tx_hash")
-            firsts = firsts.join(known, "tx_hash", "left_anti")
-        firsts = materialize(firsts, "first_landings")
-        firsts.select("tx_hash", "ts", "landed_at").write.mode("overwrite").parquet(
-            _batch_dir(state_dir, "seen", batch_id))
-        bucket = F.date_trunc("hour", "ts")
-        counted = F.col("landed_at") < bucket + F.expr(LATE_ALLOWANCE) + F.expr("INTERVAL 1 HOUR")
-        placed = (firsts.join(values, "tx_hash", "left")
-                  .select(bucket.alias("bucket"), counted.alias("counted"),
-                          F.coalesce("tx_value", F.lit(0)).cast("long").alias("tx_value")))
-        partial = placed.groupBy("bucket").agg(
-            F.count_if(F.col("counted")).alias("num_tx"),
-            F.sum(F.when(F.col("counted"), F.col("tx_value").cast("decimal(38,0)"))).alias("sum_value"),
-            F.max(F.when(F.col("counted"), F.col("tx_value"))).alias("max_tx_value"),
-            F.min(F.when(F.col("counted"), F.col("tx_value"))).alias("min_tx_value"),
-            F.count_if(~F.col("counted")).alias("late_tx"))
-        partial.write.mode("overwrite").parquet(_batch_dir(state_dir, "partials", batch_id))
+        placed = batch.join(values, "tx_hash", "left").withColumn("tx_value", F.coalesce("tx_value", F.lit(0)).cast("long"))
+        write_batch(placed, state_dir, "placed", batch_id)
 
-    run_until_caught_up(landed_stream(spark, tx_source, tx_schema, max_files_per_trigger),
-                        handle, f"{state_dir}/_checkpoint")
+    firsts = (landed_stream(spark, tx_source, tx_schema, max_files_per_trigger)
+              .groupBy("tx_hash").agg(F.min("landed_at").alias("landed_at"), F.min("ts").alias("ts")))
+    run_until_caught_up(firsts, handle, f"{state_dir}/_checkpoint", "update")
 
 
 def hourly_stats_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The hourly statistics table from the per-batch partial aggregates."""
-    partials = spark.read.parquet(f"{state_dir}/partials")
-    n = F.sum("num_tx")
-    return partials.groupBy("bucket").agg(
-        n.cast("long").alias("num_tx"),
-        (F.sum("sum_value").cast("double") / n.cast("double")).alias("mean_tx_value"),
-        F.max("max_tx_value").alias("max_tx_value"),
-        F.min("min_tx_value").alias("min_tx_value"),
-        F.sum("late_tx").cast("long").alias("late_tx"))
+    """Statistics per hour; a transaction counts if it landed before its hour's end plus two hours, else it is late."""
+    placed = (spark.read.parquet(f"{state_dir}/placed").groupBy("tx_hash")
+              .agg(F.min("landed_at").alias("landed_at"), F.min("ts").alias("ts"), F.max("tx_value").alias("tx_value")))
+    bucket = F.date_trunc("hour", "ts")
+    in_time = F.col("landed_at") < bucket + F.expr(LATE_ALLOWANCE) + F.expr("INTERVAL 1 HOUR")
+    placed = placed.select(bucket.alias("bucket"), in_time.alias("in_time"),
+                           F.when(in_time, F.col("tx_value")).alias("counted_value"))
+    n = F.count_if("in_time")
+    total = F.sum(F.col("counted_value").cast("decimal(38,0)")).cast("double")
+    return placed.groupBy("bucket").agg(
+        n.alias("num_tx"), F.when(n > 0, total / n).alias("mean_tx_value"),
+        F.max("counted_value").alias("max_tx_value"), F.min("counted_value").alias("min_tx_value"),
+        F.count_if(~F.col("in_time")).alias("late_tx"))
 
 
 # ---------------------------------------------------------------- first payments
@@ -150,7 +138,7 @@ def new_payees_stream(spark: SparkSession, tx_source: str, outputs: DataFrame, s
         landed = batch.select("tx_hash", "ts").dropDuplicates(["tx_hash"])
         firsts = (landed.join(outs, "tx_hash")
                   .groupBy("address").agg(F.min("ts").alias("first_paid")))
-        firsts.write.mode("overwrite").parquet(_batch_dir(state_dir, "first_paid", batch_id))
+        write_batch(firsts, state_dir, "first_paid", batch_id)
 
     run_until_caught_up(landed_stream(spark, tx_source, tx_schema, max_files_per_trigger),
                         handle, f"{state_dir}/_checkpoint")
@@ -182,11 +170,9 @@ def flow_stream(spark: SparkSession, tx_source: str, inputs: DataFrame, outputs:
     def handle(batch: DataFrame, batch_id: int) -> None:
         landed = materialize(batch.select("tx_hash", "ts").dropDuplicates(["tx_hash"]), "landed_tx")
         keys = landed.select("tx_hash")
-        landed.write.mode("overwrite").parquet(_batch_dir(state_dir, "tx", batch_id))
-        ins_all.join(keys, "tx_hash", "left_semi").write.mode("overwrite").parquet(
-            _batch_dir(state_dir, "inputs", batch_id))
-        outs_all.join(keys, "tx_hash", "left_semi").write.mode("overwrite").parquet(
-            _batch_dir(state_dir, "outputs", batch_id))
+        write_batch(landed, state_dir, "tx", batch_id)
+        write_batch(ins_all.join(keys, "tx_hash", "left_semi"), state_dir, "inputs", batch_id)
+        write_batch(outs_all.join(keys, "tx_hash", "left_semi"), state_dir, "outputs", batch_id)
 
         upto = F.col("batch_id") <= batch_id
         tx = spark.read.parquet(f"{state_dir}/tx").filter(upto).drop("batch_id")
@@ -195,14 +181,14 @@ def flow_stream(spark: SparkSession, tx_source: str, inputs: DataFrame, outputs:
         spenders = rows_with_keys(ins, keys.withColumnRenamed("tx_hash", "prev_tx_hash"),
                                   "prev_tx_hash").select("tx_hash")
         affected = materialize(keys.unionByName(spenders).distinct(), "affected_tx")
-        affected.write.mode("overwrite").parquet(_batch_dir(state_dir, "affected", batch_id))
+        write_batch(affected, state_dir, "affected", batch_id)
         affected_ins = materialize(rows_with_keys(ins, affected, "tx_hash"), "affected_inputs")
         # Only the outputs the affected transactions spend or create take part.
         needed = affected_ins.select(F.col("prev_tx_hash").alias("tx_hash")).unionByName(affected)
         flows = ledger.attribute_flows(
             rows_with_keys(tx, affected, "tx_hash"), affected_ins,
             rows_with_keys(outs, needed, "tx_hash"))
-        flows.write.mode("overwrite").parquet(_batch_dir(state_dir, "flows", batch_id))
+        write_batch(flows, state_dir, "flows", batch_id)
 
     run_until_caught_up(landed_stream(spark, tx_source, tx_schema, max_files_per_trigger),
                         handle, f"{state_dir}/_checkpoint")
@@ -221,50 +207,28 @@ def flow_result(spark: SparkSession, state_dir: str) -> DataFrame:
 TX_MERGE_COLUMNS = ("block_height", "block_hash", "ts", "version", "lock_time", "segwit")
 
 
-def merge_transactions(spark: SparkSession, batch: DataFrame, target: str) -> None:
+def merge_stream(spark: SparkSession, tx_source: str, target: str, tx_schema: StructType,
+                 max_files_per_trigger: int | None = None) -> None:
     """Merge landed transaction rows into the table at ``target`` keyed by tx_hash.
 
-    A new tx_hash is inserted; a known one takes the incoming values when the incoming
-    landed_at is later; first_landed_at keeps the earliest landing. Applying the same rows
-    again changes nothing. Each merge writes a new snapshot and then records it in the
-    table's log, so readers only ever see complete snapshots.
+    The state store holds the row of each transaction's latest landing (of two at the same time, the
+    larger in column order) and its earliest landing. A batch writes the merged rows of the
+    transactions it brings, so applying the same rows again changes nothing.
     """
-    row = F.struct(*[F.col(c) for c in TX_MERGE_COLUMNS])
-    incoming = batch.groupBy("tx_hash").agg(
-        F.max_by(row, F.col("landed_at")).alias("row"),
-        F.max("landed_at").alias("landed_at"),
-        F.min("landed_at").alias("first_landed_at"))
-    incoming = incoming.select("tx_hash", "row.*", "landed_at", "first_landed_at")
-    current, version = read_merged(spark, target)
-    if current is None:
-        merged = incoming
-    else:
-        a, b = current.alias("a"), incoming.alias("b")
-        take_b = F.col("a.tx_hash").isNull() | (F.col("b.landed_at") > F.col("a.landed_at"))
-        cols = [F.coalesce("a.tx_hash", "b.tx_hash").alias("tx_hash")]
-        for c in TX_MERGE_COLUMNS + ("landed_at",):
-            cols.append(F.when(take_b, F.col(f"b.{c}")).otherwise(F.col(f"a.{c}")).alias(c))
-        cols.append(F.least("a.first_landed_at", "b.first_landed_at").alias("first_landed_at"))
-        merged = a.join(b, F.col("a.tx_hash") == F.col("b.tx_hash"), "full_outer").select(*cols)
-    nxt = version + 1
-    merged.write.mode("overwrite").parquet(f"{target}/snapshots/version={nxt}")
-    spark.createDataFrame([(nxt,)], "version long").write.mode("append").parquet(f"{target}/_log")
-
-
-def read_merged(spark: SparkSession, target: str):
-    """(latest committed snapshot or None, its version or 0)."""
-    log = read_if_present(spark, f"{target}/_log")
-    if log is None:
-        return None, 0
-    version = log.agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{target}/snapshots/version={version}"), version
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, target, "merged", batch_id)
 
+    landed = landed_stream(spark, tx_source, tx_schema, max_files_per_trigger)
+    run_until_caught_up(_latest_landing(landed.withColumn("first_landed_at", F.col("landed_at"))), handle,
+                        f"{target}/_checkpoint", "update")
 
-def merge_stream(spark: SparkSession, tx_source: str, target: str, tx_schema: StructType,
-                 max_files_per_trigger: int | None = None) -> None:
-    """Merge every landed batch of transaction rows into ``target``."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_transactions(spark, batch, target)
 
-    run_until_caught_up(landed_stream(spark, tx_source, tx_schema, max_files_per_trigger),
-                        handle, f"{target}/_checkpoint")
+def _latest_landing(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy("tx_hash").agg(F.max(F.struct("landed_at", *TX_MERGE_COLUMNS)).alias("row"),
+                                        F.min("first_landed_at").alias("first_landed_at"))
+            .select("tx_hash", "row.*", "first_landed_at"))
+
+
+def read_merged(spark: SparkSession, target: str) -> DataFrame:
+    """The merged table: one row per transaction."""
+    return _latest_landing(spark.read.parquet(f"{target}/merged"))

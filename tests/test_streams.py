@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from conftest import assert_same_rows, duckdb_frame
 from ledgerlens.operators import ledger
+from ledgerlens.session import apply_recommended_conf
 from ledgerlens.streaming import landing_streams as S
 
 
@@ -75,21 +79,46 @@ SELECT date_trunc('hour', first_paid) AS bucket, count(*) AS new_payees FROM f G
     assert_same_rows(S.new_payees_result(spark, state), want)
 
 
-def test_merge_stream_is_idempotent(spark, landing, tmp_path):
-    folder, root = landing
-    target = str(tmp_path / "merged")
-    schema = spark.read.parquet(f"{folder}/ledger_tx.parquet").schema
-    S.merge_stream(spark, str(root / "ledger_tx"), target, schema, 1)
-    # Applying a batch again changes nothing.
-    S.merge_transactions(spark, spark.read.parquet(str(root / "ledger_tx" / "part-001.parquet")), target)
-    merged, _ = S.read_merged(spark, target)
-    want = duckdb_frame(folder, """
+MERGED_SQL = """
 SELECT tx_hash, arg_max(block_height, landed_at) AS block_height, arg_max(block_hash, landed_at) AS block_hash,
        arg_max(ts, landed_at) AT TIME ZONE 'UTC' AS ts, arg_max(version, landed_at) AS version,
        arg_max(lock_time, landed_at) AS lock_time, arg_max(segwit, landed_at) AS segwit,
        max(landed_at) AT TIME ZONE 'UTC' AS landed_at, min(landed_at) AT TIME ZONE 'UTC' AS first_landed_at
-FROM ledger_tx GROUP BY tx_hash""")
-    assert_same_rows(merged.select(*want.columns), want)
+FROM ledger_tx GROUP BY tx_hash"""
+
+
+def test_merge_stream_stopped_in_a_batch_resumes(spark, landing, tmp_path, monkeypatch):
+    """The job breaks off after writing its second batch; more files land before it runs again."""
+    folder, root = landing
+    apply_recommended_conf(spark)
+    landed, target = tmp_path / "landed", str(tmp_path / "merged")
+    landed.mkdir()
+    parts = sorted((root / "ledger_tx").glob("*.parquet"))
+    for part in parts[:2]:
+        shutil.copy(part, landed)
+    schema = spark.read.parquet(f"{folder}/ledger_tx.parquet").schema
+    write = S.write_batch
+
+    def write_and_stop(rows, where, table, batch_id):
+        write(rows, where, table, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("stopped by the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(S, "write_batch", write_and_stop)
+        with pytest.raises(StreamingQueryException):
+            S.merge_stream(spark, str(landed), target, schema, 1)
+    for part in parts[2:]:
+        shutil.copy(part, landed)
+    S.merge_stream(spark, str(landed), target, schema, 1)
+    # The same rows landing again in another file change nothing.
+    shutil.copy(parts[1], landed / "again.parquet")
+    S.merge_stream(spark, str(landed), target, schema, 1)
+    want = duckdb_frame(folder, MERGED_SQL)
+    assert_same_rows(S.read_merged(spark, target).select(*want.columns), want)
+    # A batch writes the transactions it brings, not those that landed before.
+    brought = spark.read.parquet(str(parts[1])).select("tx_hash").distinct().count()
+    assert spark.read.parquet(f"{target}/merged").filter("batch_id = 4").count() == brought
 
 
 def test_block_stream_matches_batch_ingest(spark, data_root, tmp_path):
