@@ -57,3 +57,30 @@ def train_feed_models(rows: DataFrame, train_share: float = 0.9) -> DataFrame:
     return (sizes.join(metrics, "venue", "left")
             .select(F.col("venue").alias("file"), F.array_join("features", ",").alias("features"), "n_train", "n_test",
                     "rmse", "mse", "mae", "r2", "explained_variance"))
+
+
+def pooled_price_model(table: DataFrame, train_share: float = 0.9) -> DataFrame:
+    """One model of the next close for all feeds together against one of its own per feed.
+
+    ``table`` is a training table. Prices enter as ratios to the close, so feeds in different currencies
+    can share a model. Rows with a missing value or a close that is not above 0 are left out. Errors are
+    in the feed's own currency, next to those of the close as forecast; without a unique fit they are null.
+    """
+    ratios = [F.col(c) / F.col("close") for c in ("open", "high", "low")]
+    rows = ordered_split(number_rows(table.dropna().filter(F.col("close") > 0)), train_share)
+    rows = materialize(rows.select("venue", "symbol", "ts", "split", "close", "future_price", F.lit("all").alias("feeds"),
+                                   F.array(*ratios, "volume").alias("x"), (F.col("future_price") / F.col("close")).alias("label")),
+                       "pooled_rows")
+    train = rows.filter("split = 'train'")
+    own = fit_least_squares(train, "venue", F.col("x"), "label").withColumnRenamed("coefficients", "own")
+    pooled = fit_least_squares(train, "feeds", F.col("x"), "label").withColumnRenamed("coefficients", "pooled")
+
+    def rmse(forecast):
+        return F.sqrt(F.avg(F.when(F.col("split") == "test", F.pow(forecast - F.col("future_price"), F.lit(2)))))
+
+    return (rows.join(own, "venue", "left").join(pooled, "feeds", "left").groupBy("venue")
+            .agg(F.max_by("symbol", "ts").alias("symbol"), F.count_if(F.col("split") == "train").alias("n_train"),
+                 F.count_if(F.col("split") == "test").alias("n_test"),
+                 rmse(predicted(F.col("pooled"), F.col("x")) * F.col("close")).alias("pooled_rmse"),
+                 rmse(predicted(F.col("own"), F.col("x")) * F.col("close")).alias("own_rmse"),
+                 rmse(F.col("close")).alias("naive_rmse")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import balances, features, graph, ledger, tracing, wallets
+from ledgerlens.operators import balances, features, graph, ledger, peeling, tracing, wallets
 from ledgerlens.session import run_folder
 from ledgerlens.sources import exports
 from ledgerlens.sources.landing import read_landed
@@ -224,6 +224,12 @@ def trace_funds(spark: SparkSession, folder: str) -> DataFrame:
     return tracing.trace_funds(ins, outs, tracing.busiest_receiver(outs))
 
 
+def peel_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """Chains of transactions that each split one payment off and hand on the rest."""
+    _, ins, outs = landed_ledger(spark, folder)
+    return peeling.peel_chains(ins, outs)
+
+
 def address_balance_history(spark: SparkSession, folder: str) -> DataFrame:
     """Per address and UTC day: value received and spent, their difference and the balance."""
     return balances.balance_history(balances.address_movements(*landed_ledger(spark, folder)))

@@ -134,6 +134,11 @@ def forecast_next_close(spark: SparkSession, folder: str) -> DataFrame:
     return prices.forecast_next_close(bars(spark, folder))
 
 
+def pooled_price_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed: errors of a model shared by all feeds, of the feed's own and of the naive forecast."""
+    return feed_models.pooled_price_model(prices.training_table(bars(spark, folder)), TRAIN_SHARE)
+
+
 # ---------------------------------------------------------------- folders of CSV files
 
 def process_price_files(spark: SparkSession, path: str) -> DataFrame:

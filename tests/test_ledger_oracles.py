@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duckdb_frame
-from ledgerlens.operators import balances, features, graph, ledger, quality, tracing
+from ledgerlens.operators import balances, features, graph, ledger, peeling, quality, tracing
 from ledgerlens.plans import ledger_jobs as jobs
 
 CASES = [
@@ -37,6 +37,7 @@ CASES = [
     (jobs.wide_transaction_fanout, ledger.WIDE_TRANSACTION_FANOUT_SQL),
     (jobs.key_frequencies, graph.KEY_FREQUENCIES_SQL),
     (jobs.trace_funds, tracing.TRACE_FUNDS_SQL),
+    (jobs.peel_chains, peeling.PEEL_CHAINS_SQL),
     (jobs.address_balance_history, balances.ADDRESS_BALANCE_HISTORY_SQL),
     (jobs.ledger_day_rollup, features.LEDGER_DAY_ROLLUP_SQL),
     (jobs.validate_ledger_landing, quality.VALIDATE_LEDGER_LANDING_SQL),

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from ledgerlens.operators import balances, graph, ledger, tracing, wallets
+from ledgerlens.operators import balances, graph, ledger, peeling, tracing, wallets
 from ledgerlens.plans import ledger_jobs as jobs
 from test_flow_properties import ledgers
 
@@ -139,3 +139,14 @@ def test_transactions_survive_csv(spark, data_root):
     assert got.select("tx_hash", "tx_value").exceptAll(values.select("tx_hash", "tx_value")).count() == 0
     assert got.groupBy().sum("num_inputs").first()[0] == ins.select("tx_hash", "input_index").distinct().join(
         tx, "tx_hash", "left_semi").count()
+
+
+def test_a_long_peeling_chain(spark):
+    """37 peels in a row, a tie among them; spending a peeled payment starts a chain of its own."""
+    ins = [(f"t{i}", 0, f"t{i - 1}", 0) for i in range(37)] + [("side", 0, "t5", 1), ("after", 0, "side", 0)] * 2
+    outs = [(t, k, v, None if k else t) for t in {r[0] for r in ins} for k, v in ((0, 50), (1, 50 if t == "t9" else 3))]
+    ins = spark.createDataFrame(ins, "tx_hash string, input_index int, prev_tx_hash string, prev_output_index long")
+    outs = spark.createDataFrame(outs, "tx_hash string, output_index int, value long, address string")
+    got = {r.tx_hash: (r.chain, r.position, r.chain_length)
+           for r in peeling.peel_chains(ins.selectExpr("*", "timestamp'2024-03-05' ts"), outs).collect()}
+    assert got == {f"t{i}": ("t0", i + 1, 37) for i in range(37)} | {"side": ("side", 1, 2), "after": ("side", 2, 2)}

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import prices
 from ledgerlens.operators.least_squares import fit_least_squares
 from ledgerlens.plans import price_jobs as jobs
 from ledgerlens.sources import price_files
@@ -85,3 +86,23 @@ def test_feed_models_use_the_columns_of_their_own_file(spark, tmp_path):
     assert {f: r[:3] for f, r in got.items()} == {f: r[:3] for f, r in want.items()}
     assert got["c.csv"][3] is None
     assert np.allclose([got[f][3] for f in ("a.csv", "b.csv")], [want[f][3] for f in ("a.csv", "b.csv")])
+
+
+def test_pooled_model_of_every_feed(spark, sf001):
+    """Both fits by numpy over the same rows."""
+    rows = prices.training_table(jobs.bars(spark, sf001)).dropna().toPandas().sort_values(["venue", "ts"])
+    x = np.column_stack([np.ones(len(rows)), *(rows[c] / rows["close"] for c in ("open", "high", "low")), rows["volume"]])
+    y, venue = (rows["future_price"] / rows["close"]).to_numpy(), rows["venue"].to_numpy()
+    number, size = rows.groupby("venue").cumcount() + 1, rows.groupby("venue")["ts"].transform("size")
+    train = (number < np.round(size * 0.9)).to_numpy()
+    pooled = np.linalg.lstsq(x[train], y[train], rcond=None)[0]
+    got = {r.venue: r for r in jobs.pooled_price_model(spark, sf001).collect()}
+    assert set(got) == set(venue)
+    for name, r in got.items():
+        mine = venue == name
+        own = np.linalg.lstsq(x[mine & train], y[mine & train], rcond=None)[0]
+        test = mine & ~train
+        close, actual = rows["close"].to_numpy()[test], rows["future_price"].to_numpy()[test]
+        errors = [np.sqrt(np.mean((f - actual) ** 2)) for f in (x[test] @ pooled * close, x[test] @ own * close, close)]
+        assert (r.n_train, r.n_test) == ((mine & train).sum(), test.sum())
+        assert np.allclose([r.pooled_rmse, r.own_rmse, r.naive_rmse], errors, rtol=1e-6)
