@@ -88,16 +88,17 @@ def test_feed_models_use_the_columns_of_their_own_file(spark, tmp_path):
     assert np.allclose([got[f][3] for f in ("a.csv", "b.csv")], [want[f][3] for f in ("a.csv", "b.csv")])
 
 
-def test_pooled_model_of_every_feed(spark, sf001):
-    """Both fits by numpy over the same rows."""
-    rows = prices.training_table(jobs.bars(spark, sf001)).dropna().toPandas().sort_values(["venue", "ts"])
+def test_pooled_model_of_every_feed(spark, data_root):
+    """Both fits by numpy over the same rows, of several feeds."""
+    folder = str(data_root / "sf0.1")
+    rows = prices.training_table(jobs.bars(spark, folder)).dropna().toPandas().sort_values(["venue", "ts"])
     x = np.column_stack([np.ones(len(rows)), *(rows[c] / rows["close"] for c in ("open", "high", "low")), rows["volume"]])
     y, venue = (rows["future_price"] / rows["close"]).to_numpy(), rows["venue"].to_numpy()
     number, size = rows.groupby("venue").cumcount() + 1, rows.groupby("venue")["ts"].transform("size")
     train = (number < np.round(size * 0.9)).to_numpy()
     pooled = np.linalg.lstsq(x[train], y[train], rcond=None)[0]
-    got = {r.venue: r for r in jobs.pooled_price_model(spark, sf001).collect()}
-    assert set(got) == set(venue)
+    got = {r.venue: r for r in jobs.pooled_price_model(spark, folder).collect()}
+    assert set(got) == set(venue) and len(got) > 1
     for name, r in got.items():
         mine = venue == name
         own = np.linalg.lstsq(x[mine & train], y[mine & train], rcond=None)[0]
