@@ -173,11 +173,10 @@ def attribute_flows(transactions: DataFrame, inputs: DataFrame, outputs: DataFra
     output sum to its value, so no fee is attributed. inputs_complete tells whether every
     input of the transaction resolved.
 
-    Plan: inputs, paid outputs and transaction rows are stacked into one relation; a
-    grouped aggregate over tx_hash gives each transaction its counts, S and ts, and is
-    joined back to the stacked rows. That joined relation is written once (below the
-    shared checkpoint folder): both sides of the pairing read it, so the resolution
-    and aggregation run once, and the flows' lineage starts there.
+    Plan: inputs, paid outputs and transaction rows are stacked into one relation and shuffled
+    once by tx_hash; a window over each transaction adds its counts, S and ts. That relation is
+    written once (below the shared checkpoint folder): both sides of the pairing read it, so the
+    resolution runs once, and the flows' lineage starts there.
 
     A transaction yields (resolved inputs) x (paid outputs) rows. The pairing joins on
     (tx_hash, slice): a transaction wider than ``flow_rows_per_slice`` rows deals its
@@ -188,20 +187,24 @@ def attribute_flows(transactions: DataFrame, inputs: DataFrame, outputs: DataFra
     stacked = transaction_sides(transactions, inputs, outputs)
     is_in, is_out = F.col("side") == "in", F.col("side") == "out"
     resolved_in = is_in & F.col("amount").isNotNull()
-    # Per-transaction counts, S and ts as a grouped aggregate (partial aggregation before
-    # the shuffle), joined back on tx_hash. The size of a block bounds a transaction's rows.
-    n_resolved, n_paid = F.count_if(resolved_in), F.count_if(is_out)
-    stats = stacked.groupBy("tx_hash").agg(
-        F.max("ts").alias("tx_ts"),
-        F.sum(F.when(resolved_in, F.col("amount"))).alias("s"),
-        (F.count_if(is_in) == n_resolved).alias("complete"),
+    # The size of a block bounds the rows of a transaction's window.
+    whole = Window.partitionBy("tx_hash")
+    counted = stacked.repartition("tx_hash").select(
+        "tx_hash", "side", "idx", "amount", "addr",
+        F.max("ts").over(whole).alias("tx_ts"),
+        F.sum(F.when(resolved_in, F.col("amount"))).over(whole).alias("s"),
+        F.count_if(is_in).over(whole).alias("n_inputs"),
+        F.count_if(resolved_in).over(whole).alias("n_resolved"),
+        F.count_if(is_out).over(whole).alias("n_paid"),
+        F.max(F.col("side") == "tx").over(whole).alias("landed"))
+    n_resolved, n_paid = F.col("n_resolved"), F.col("n_paid")
+    live = materialize(counted.filter((F.col("side") != "tx") & F.col("landed") & (F.col("s") > 0)).select(
+        "tx_hash", "side", "idx", "amount", "addr", "tx_ts", "s",
+        (F.col("n_inputs") == n_resolved).alias("complete"),
         F.least(F.greatest(n_resolved, n_paid),
                 F.greatest(F.lit(1), F.ceil(n_resolved * n_paid / F.lit(flow_rows_per_slice))))
         .cast("int").alias("slices"),
-        (n_resolved >= n_paid).alias("deal_inputs"),
-        (F.count_if(F.col("side") == "tx") > 0).alias("landed"))
-    joined = stacked.filter(F.col("side") != "tx").drop("ts").join(stats, "tx_hash")
-    live = materialize(joined.filter(F.col("landed") & (F.col("s") > 0)), "flow_sides")
+        (n_resolved >= n_paid).alias("deal_inputs")), "flow_sides")
     shared = ["tx_ts", "s", "complete"]
     # The larger side of each transaction is dealt round-robin into its slices and the
     # smaller side is copied into every slice.

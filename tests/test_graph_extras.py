@@ -7,10 +7,11 @@ import math
 import pandas as pd
 
 from conftest import duckdb_frame
-from ledgerlens.operators import graph
+from ledgerlens.operators import components, graph
 from ledgerlens.operators.components import connected_components
 from ledgerlens.operators.ledger import FLOW_ATTRIBUTION_SQL, TRANSACTION_FEES_SQL
 from ledgerlens.plans import ledger_jobs as jobs
+from ledgerlens.session import materialize
 
 
 def _union_find_components(pairs):
@@ -48,6 +49,19 @@ def test_components_on_small_graph(spark):
                    "x": ("x", 3), "y": ("x", 3), "z": ("x", 3)}
 
 
+def test_component_rounds_move_numbers_and_stop_at_stars(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "materialize", lambda df, label: written.append((label, df.dtypes)) or materialize(df, label))
+    star = spark.createDataFrame([("b", "a"), ("a", "c"), ("d", "a")], "src string, dst string")
+    path = spark.createDataFrame([("a", "c"), ("c", "b"), ("b", "d")], "src string, dst string")
+    assert {r["component"] for r in connected_components(path).collect()} == {"a"}
+    pairs = [types for label, types in written if label == "component_pairs"]
+    assert len(pairs) > 1 and all(kind == "bigint" for types in pairs for _, kind in types)
+    written.clear()
+    assert {r["component_size"] for r in connected_components(star.selectExpr("ascii(src) + 0L src", "ascii(dst) + 0L dst")).collect()} == {4}
+    assert not [label for label, _ in written if label == "component_pairs"]
+
+
 def test_components_match_union_find(spark, data_root):
     folder = str(data_root / "odd")
     flows = duckdb_frame(folder, FLOW_ATTRIBUTION_SQL).dropna(subset=["payer", "payee"])
