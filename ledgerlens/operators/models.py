@@ -180,14 +180,16 @@ def fit_and_report(rows: DataFrame, spec: ModelSpec, feature_cols, split_col: st
     """Tune on the 'train' rows, score the 'test' rows, and return (report, predictions).
 
     The report is one row: model, best_params, n_train, n_test and the five metrics.
-    Both sides of the split are cached because tuning reads the training rows many times;
-    the training rows are released once the winner is refitted. Tuning starts thousands of small
+    The rows are cached before they are split, so that what they come from runs once for both sides;
+    all but the test rows are released once the winner is refitted. Tuning starts thousands of small
     jobs, so the rows are spread over no more tasks than their number is worth.
     """
-    cached = rows.filter(F.col(split_col) == "train").cache()
-    test = rows.filter(F.col(split_col) == "test").cache()
-    n_train = cached.count()
-    train = cached.coalesce(max(1, n_train // ROWS_PER_TASK))
+    cached = rows.cache()
+    train = cached.filter(F.col(split_col) == "train")
+    test = cached.filter(F.col(split_col) == "test").cache()
+    n_train = train.count()
+    test.count()
+    train = train.coalesce(max(1, n_train // ROWS_PER_TASK))
     model, best = (tune_boosted if spec is GBT else tune_model)(train, spec, feature_cols)
     cached.unpersist()
     predictions = model.transform(test).drop("features")

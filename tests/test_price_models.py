@@ -35,6 +35,21 @@ def test_tuned_models(spark, sf001, job, name):
         assert {p.split("=")[0] for p in report["best_params"].split(", ")} == {"maxIter", "maxDepth", "stepSize"}
 
 
+def test_model_rows_are_built_once(spark):
+    built = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            built.add(len(batch))
+            yield batch
+
+    rows = (spark.range(200).mapInPandas(count, "id long")
+            .selectExpr("double(id) x", "2D * id + 1 future_price", "if(id < 150, 'train', 'test') split"))
+    spec = models.ModelSpec("linear", models._linear, (("regParam", (0.0, 0.1)),))
+    report = models.fit_and_report(rows, spec, ["x"])[0].first()
+    assert (report["n_train"], report["n_test"], built.value) == (150, 50, 200)
+
+
 def test_predictions_cover_the_held_out_bars(spark, sf001):
     rows = jobs.price_predictions(spark, sf001)
     held_out = jobs.model_rows(spark, sf001).filter("split = 'test'").select("venue", "id", "ts", "future_price")
