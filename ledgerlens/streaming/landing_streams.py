@@ -167,27 +167,32 @@ def flow_stream(spark: SparkSession, tx_source: str, inputs: DataFrame, outputs:
     ins_all = inputs.select("tx_hash", "input_index", "prev_tx_hash", "prev_output_index", "ts")
     outs_all = outputs.select("tx_hash", "output_index", "value", "address")
 
+    def written(table: str, batch_id: int) -> DataFrame:
+        return spark.read.parquet(_batch_dir(state_dir, table, batch_id))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        landed = materialize(batch.select("tx_hash", "ts").dropDuplicates(["tx_hash"]), "landed_tx")
-        keys = landed.select("tx_hash")
-        write_batch(landed, state_dir, "tx", batch_id)
+        write_batch(batch.select("tx_hash", "ts").dropDuplicates(["tx_hash"]), state_dir, "tx", batch_id)
+        tx = written("tx", batch_id)
+        keys = tx.select("tx_hash")
         write_batch(ins_all.join(keys, "tx_hash", "left_semi"), state_dir, "inputs", batch_id)
         write_batch(outs_all.join(keys, "tx_hash", "left_semi"), state_dir, "outputs", batch_id)
-
-        upto = F.col("batch_id") <= batch_id
-        tx = spark.read.parquet(f"{state_dir}/tx").filter(upto).drop("batch_id")
-        ins = spark.read.parquet(f"{state_dir}/inputs").filter(upto).drop("batch_id")
-        outs = spark.read.parquet(f"{state_dir}/outputs").filter(upto).drop("batch_id")
-        spenders = rows_with_keys(ins, keys.withColumnRenamed("tx_hash", "prev_tx_hash"),
-                                  "prev_tx_hash").select("tx_hash")
-        affected = materialize(keys.unionByName(spenders).distinct(), "affected_tx")
-        write_batch(affected, state_dir, "affected", batch_id)
-        affected_ins = materialize(rows_with_keys(ins, affected, "tx_hash"), "affected_inputs")
-        # Only the outputs the affected transactions spend or create take part.
-        needed = affected_ins.select(F.col("prev_tx_hash").alias("tx_hash")).unionByName(affected)
-        flows = ledger.attribute_flows(
-            rows_with_keys(tx, affected, "tx_hash"), affected_ins,
-            rows_with_keys(outs, needed, "tx_hash"))
+        ins, outs = written("inputs", batch_id), written("outputs", batch_id)
+        if not batch_id:
+            write_batch(keys, state_dir, "affected", batch_id)
+        else:
+            # All rows of this batch take part; of earlier ones only the transactions that spend
+            # an output landed now, and the outputs that affected transactions spend or create.
+            earlier = lambda table: (spark.read.parquet(f"{state_dir}/{table}")
+                                     .filter(F.col("batch_id") < batch_id).drop("batch_id"))
+            spenders = rows_with_keys(earlier("inputs"), keys.withColumnRenamed("tx_hash", "prev_tx_hash"),
+                                      "prev_tx_hash").select("tx_hash")
+            write_batch(keys.unionByName(spenders).distinct(), state_dir, "affected", batch_id)
+            affected = written("affected", batch_id)
+            ins = materialize(ins.unionByName(rows_with_keys(earlier("inputs"), affected, "tx_hash")), "affected_inputs")
+            needed = ins.select(F.col("prev_tx_hash").alias("tx_hash")).unionByName(affected)
+            tx = tx.unionByName(rows_with_keys(earlier("tx"), affected, "tx_hash"))
+            outs = outs.unionByName(rows_with_keys(earlier("outputs"), needed, "tx_hash"))
+        flows = ledger.attribute_flows(tx, ins, outs)
         write_batch(flows, state_dir, "flows", batch_id)
 
     run_until_caught_up(landed_stream(spark, tx_source, tx_schema, max_files_per_trigger),
@@ -195,10 +200,14 @@ def flow_stream(spark: SparkSession, tx_source: str, inputs: DataFrame, outputs:
 
 
 def flow_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Each transaction's flows from the last batch that recomputed it."""
-    latest = (spark.read.parquet(f"{state_dir}/affected")
-              .groupBy("tx_hash").agg(F.max("batch_id").alias("batch_id")))
-    flows = spark.read.parquet(f"{state_dir}/flows")
+    """Each transaction's flows from the last batch that recomputed it.
+
+    Flows of a single batch replace none, so they are read without a shuffle.
+    """
+    flows, affected = (spark.read.parquet(f"{state_dir}/{table}") for table in ("flows", "affected"))
+    if affected.select("batch_id").distinct().count() < 2:
+        return flows.drop("batch_id")
+    latest = affected.groupBy("tx_hash").agg(F.max("batch_id").alias("batch_id"))
     return flows.join(latest, ["tx_hash", "batch_id"], "left_semi").drop("batch_id")
 
 

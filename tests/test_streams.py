@@ -43,6 +43,16 @@ def test_flow_stream_equals_batch_flows(spark, landing, tmp_path):
     assert_same_rows(S.flow_result(spark, state), duckdb_frame(folder, ledger.FLOW_ATTRIBUTION_SQL))
 
 
+def test_flows_of_one_batch_are_read_without_a_shuffle(spark, landing, tmp_path):
+    folder, root = landing
+    state = str(tmp_path / "flows")
+    inputs, outputs, tx = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("tx_inputs", "tx_outputs", "ledger_tx"))
+    S.flow_stream(spark, str(root / "ledger_tx"), inputs, outputs, state, tx.schema)
+    result = S.flow_result(spark, state)
+    assert "Exchange" not in result._jdf.queryExecution().toString()
+    assert_same_rows(result, duckdb_frame(folder, ledger.FLOW_ATTRIBUTION_SQL))
+
+
 def test_hourly_stats_stream(spark, landing, tmp_path):
     folder, root = landing
     state = str(tmp_path / "stats")
