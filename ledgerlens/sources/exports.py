@@ -75,11 +75,15 @@ EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": Fals
               "emptyValue": "", "quoteAll": True, "escape": '"'}
 
 
+# A text with line breaks cannot be split, so one task reads a whole file; this keeps each near 50 MB.
+FLOWS_PER_FILE = 250_000
+
+
 def write_flows_csv(flows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Headerless CSV of payer, payee, value, tx_hash, time, in that order."""
     out = flows.select("payer", "payee", "value", "tx_hash",
                        F.date_format("ts", FLOW_TIME_FORMAT).alias("time"))
-    out.write.mode(mode).options(header=False, **EXACT_TEXT).csv(path)
+    out.write.mode(mode).options(header=False, maxRecordsPerFile=FLOWS_PER_FILE, **EXACT_TEXT).csv(path)
 
 
 def read_flows_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -29,6 +29,15 @@ def test_flow_csv_keeps_address_text_exactly(spark, tmp_path):
     assert [back[i] for i in range(len(texts))] == texts
 
 
+def test_flow_csv_of_one_task_spans_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "FLOWS_PER_FILE", 10)
+    flows = spark.range(35).coalesce(1).selectExpr("'a' payer", "'b' payee", "1.5D value", "string(id) tx_hash",
+                                                   "timestamp'2024-01-01' ts")
+    exports.write_flows_csv(flows, str(tmp_path / "flows"))
+    assert len(list((tmp_path / "flows").glob("part-*.csv"))) == 4
+    assert exports.read_flows_csv(spark, str(tmp_path / "flows")).select("tx_hash").distinct().count() == 35
+
+
 def test_ledger_parquet_by_day(spark, tmp_path):
     df = spark.createDataFrame([("a", datetime(2024, 1, 1, 5)), ("b", datetime(2024, 1, 2, 5))],
                                "tx_hash string, ts timestamp")
